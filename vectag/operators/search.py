@@ -185,7 +185,9 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     plan_df = F.broadcast(spark.createDataFrame(
         plan_rows, "cluster_id int, item_buckets int, query_buckets int"))
 
-    q_cols = [F.col(query_id).alias("query_id"), F.col("vec").alias("qvec"), "cluster_id"]
+    # Fresh column identities: both sides may derive from the same items table.
+    q_cols = [F.col(query_id).alias("query_id"), F.col("vec").alias("qvec"),
+              F.col("cluster_id").cast("int").alias("cluster_id")]
     if exclude_col:
         q_cols.append(F.col(exclude_col).cast("long").alias("exclude_id"))
     q = (
@@ -195,7 +197,8 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
         .drop("item_buckets", "query_buckets")
     )
     it = (
-        items.select("id", "vec", "tags", "cluster_id", tag_key("tags").alias("tag_key"))
+        items.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("tags").alias("tags"),
+                     F.col("cluster_id").cast("int").alias("cluster_id"), tag_key("tags").alias("tag_key"))
         .join(plan_df, "cluster_id")
         .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", "vec"), F.col("item_buckets")).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("query_buckets") - 1)))

@@ -16,6 +16,8 @@ from vectag.operators.assign import silhouette_scores
 from vectag.operators.search import ClusterIndex, build_index
 from vectag.operators.training import TrainingResult, kmeans
 from vectag.plans import catalog
+from vectag.session import new_scratch_path
+from vectag.sources import index_store
 
 STANDARD_ROUNDS = 3
 
@@ -69,3 +71,32 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("a") * F.col("a")).alias("rss"),
         F.avg("silhouette").alias("silhouette"),
     )
+
+
+def save_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Store the standard index in a new folder; returns the stored centroid rows."""
+    path = path or new_scratch_path(spark, "index")
+    index_store.save_index(standard_index(spark, folder), path)
+    return spark.read.schema(index_store.CENTROIDS_SCHEMA).parquet(f"{path}/centroids")
+
+
+def load_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Save the standard index, then read its items back from the folder alone."""
+    path = path or new_scratch_path(spark, "index")
+    index_store.save_index(standard_index(spark, folder), path)
+    return index_store.load_index(spark, path).items.select("id", "cluster_id", "distance", "tags")
+
+
+def recommend_from_saved_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Answer the query table from a stored index, reading only the probed clusters."""
+    from vectag.operators.aggregates import rank_tags, tag_frequencies
+    if path is None:
+        path = new_scratch_path(spark, "index")
+        index_store.save_index(standard_index(spark, folder), path)
+    stored = index_store.load_index(spark, path)
+    routes = search.route_queries(catalog.queries(spark, folder), stored, 1)
+    probed = [r["cluster_id"] for r in routes.select("cluster_id").distinct().collect()]
+    pruned = ClusterIndex(stored.centroids, stored.sizes,
+                          stored.items.where(F.col("cluster_id").isin(probed)), stored.metric)
+    neighbours = search.nearest_items(routes, pruned, 4)
+    return aggregates.rank_tags(aggregates.tag_frequencies(neighbours))

@@ -10,38 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectag.operators import aggregates, search
-from vectag.operators.search import ClusterIndex
+from vectag.operators.recommend import N_NEIGHBOURS, N_PROBES, recommend
 from vectag.plans import catalog
 from vectag.plans.index import standard_index
 from vectag.sources.tables import read_table
 
-N_NEIGHBOURS = 4
-N_PROBES = 3
-# Largest table of central items (k x n rows) joined by broadcast.
-_BROADCAST_ROWS = 1_000_000
-
-
-def recommend(queries: DataFrame, index: ClusterIndex, n: int = N_NEIGHBOURS, n_probe: int = 1,
-              rank_by: str = "query", query_id: str = "query_id") -> DataFrame:
-    """Route, find neighbours and vote: ``query_id, rank, tag, freq``.
-
-    ``rank_by="query"`` ranks the members of the probed clusters by distance to the
-    query. ``rank_by="centroid"`` uses the n members nearest each cluster's centroid,
-    so all queries routed to one cluster share their answer.
-    """
-    routes = search.route_queries(queries, index, n_probe)
-    if rank_by == "query":
-        neighbours = search.nearest_items(routes, index, n, query_id)
-    elif rank_by == "centroid":
-        central = search.central_items(index, n)
-        if index.centroids.k * n <= _BROADCAST_ROWS:
-            central = F.broadcast(central)
-        neighbours = routes.select(query_id, "cluster_id").join(central, "cluster_id")
-    else:
-        raise ValueError("rank_by must be 'query' or 'centroid'")
-    return aggregates.rank_tags(aggregates.tag_frequencies(neighbours, query_id), query_id)
-
-
 def _neighbours(spark: SparkSession, folder: str, n_probe: int = 1) -> DataFrame:
     idx = standard_index(spark, folder)
     routes = search.route_queries(catalog.queries(spark, folder), idx, n_probe)
