@@ -177,6 +177,9 @@ class _Silhouette(_Kernel):
 _INT = T.IntegerType()
 _DBL = T.DoubleType()
 
+# Most partial-total rows collected without a shuffle.
+DIRECT_PARTIAL_ROWS = 2_000_000
+
 
 def assign_clusters(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
                     metric: str = "euclidean", keep: list[str] | None = None) -> DataFrame:
@@ -297,17 +300,20 @@ def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     partial = df.select(vec_col).mapInArrow(
         _PartialSums(bc, centroids.dim, metric, vec_col), schema
     )
-    totals = partial.groupBy("cluster_id", "pos").agg(F.sum("value").alias("value"))
-    table = totals.toArrow()
-    bc.unpersist(blocking=False)
     k, d = centroids.k, centroids.dim
+    # With few partial rows (tasks x k x (d + 2)) the driver adds them up itself and the
+    # shuffle is skipped; otherwise Spark sums them per (cluster, position) first.
+    if df.rdd.getNumPartitions() * k * (d + 2) > DIRECT_PARTIAL_ROWS:
+        partial = partial.groupBy("cluster_id", "pos").agg(F.sum("value").alias("value"))
+    table = partial.toArrow()
+    bc.unpersist(blocking=False)
     counts, sums, rss = np.zeros(k), np.zeros((k, d)), np.zeros(k)
     cids = table.column("cluster_id").to_numpy()
     poss = table.column("pos").to_numpy()
     vals = table.column("value").to_numpy()
     row = np.searchsorted(centroids.ids, cids)
     vec_part = poss >= 0
-    sums[row[vec_part], poss[vec_part]] = vals[vec_part]
-    counts[row[poss == -1]] = vals[poss == -1]
-    rss[row[poss == -2]] = vals[poss == -2]
+    np.add.at(sums, (row[vec_part], poss[vec_part]), vals[vec_part])
+    np.add.at(counts, row[poss == -1], vals[poss == -1])
+    np.add.at(rss, row[poss == -2], vals[poss == -2])
     return ClusterStats(centroids.ids.copy(), counts.astype(np.int64), sums, rss)

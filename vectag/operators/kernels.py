@@ -1,10 +1,12 @@
 """NumPy kernels that run inside Spark tasks (``mapInArrow`` and grouped ``applyInPandas``).
 
-The same distance as the expression functions in ``vectag.functions``: the squared (or
-absolute) differences are summed left to right over the elements, then the square root is
-taken. Summing in element order, vectorised across all pairs at once, keeps the results
-equal to the JVM expressions to the last bit while running far faster than per-row
-array expressions.
+Distances match the expression functions in ``vectag.functions`` bit for bit: the
+squared (or absolute) differences are summed left to right over the elements, then the
+square root is taken. Doing that for every pair is bound by memory traffic, so Euclidean
+searches first run a matrix-product pass (``|x|^2 - 2 x.c + |c|^2``) to find, for every
+row, the columns that can be among its nearest; everything within a proven rounding
+margin of the cut-off is then recomputed exactly in element order. The result is the
+same as computing every pair exactly, ties included.
 
 Ties on distance go to the highest cluster id: centroids are held in descending id
 order and the first minimum wins.
@@ -75,21 +77,77 @@ def _blocks(n: int, k: int):
         yield start, min(n, start + step)
 
 
+def _sq_norms(m: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", m, m)
+
+
+def _approx_sq(x: np.ndarray, c: np.ndarray, xn: np.ndarray, cn: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances through one matrix product (fast, slightly inexact)."""
+    d2 = x @ c.T
+    d2 *= -2.0
+    d2 += xn[:, None]
+    d2 += cn[None, :]
+    return d2
+
+
+def _margin(xn: np.ndarray, cn_max: float) -> np.ndarray:
+    """Bound on twice the rounding error of :func:`_approx_sq`, with a wide safety factor.
+
+    The matrix-product form errs by at most about (d + 2) * 2^-53 * (|x|^2 + |c|^2);
+    anything within this margin of a cut-off is recomputed exactly.
+    """
+    return 1e-9 * (xn + cn_max) + 1e-300
+
+
+def exact_pairs(x: np.ndarray, c: np.ndarray, xi: np.ndarray, ci: np.ndarray,
+                metric: str = "euclidean") -> np.ndarray:
+    """Exact distances of the pairs (x[xi], c[ci]), summed in element order."""
+    acc = np.zeros(len(xi))
+    for j in range(x.shape[1]):
+        diff = x[xi, j] - c[ci, j]
+        if metric == "euclidean":
+            acc += diff * diff
+        else:
+            acc += np.abs(diff)
+    return np.sqrt(acc) if metric == "euclidean" else acc
+
+
+def _candidates(x: np.ndarray, c: np.ndarray, m: int, exclude: np.ndarray | None = None):
+    """Pairs that can be among each row's ``m`` nearest columns, with exact distances.
+
+    A matrix-product pass finds each row's m-th smallest approximate squared distance;
+    every column within the rounding margin of it is kept and recomputed exactly, so
+    the exact m nearest (and all exact ties) are always among the candidates.
+    """
+    xn, cn = _sq_norms(x), _sq_norms(c)
+    cn_max = float(cn.max()) if len(cn) else 0.0
+    rows, cols = [], []
+    for s, e in _blocks(x.shape[0], c.shape[0]):
+        d2 = _approx_sq(x[s:e], c, xn[s:e], cn)
+        if exclude is not None:
+            d2[exclude[s:e]] = np.inf
+        k = c.shape[0]
+        if m < k:
+            cut = np.partition(d2, m - 1, axis=1)[:, m - 1]
+        else:
+            cut = np.max(np.where(np.isfinite(d2), d2, -np.inf), axis=1)
+        keep = (d2 <= (cut + _margin(xn[s:e], cn_max))[:, None]) & np.isfinite(d2)
+        r, col = np.nonzero(keep)
+        rows.append(r + s)
+        cols.append(col)
+    xi = np.concatenate(rows) if rows else np.zeros(0, dtype=np.int64)
+    ci = np.concatenate(cols) if cols else np.zeros(0, dtype=np.int64)
+    return xi, ci, exact_pairs(x, c, xi, ci)
+
+
 def nearest(x: np.ndarray, c_desc: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
     """Index (into ``c_desc``) and distance of each row's nearest centroid.
 
-    ``c_desc`` must be ordered by descending cluster id so that ``argmin`` (first
-    minimum) gives the highest cluster id among equally distant centroids.
+    ``c_desc`` must be ordered by descending cluster id so that the first minimum gives
+    the highest cluster id among equally distant centroids.
     """
-    n = x.shape[0]
-    idx = np.zeros(n, dtype=np.int64)
-    dist = np.zeros(n)
-    for s, e in _blocks(n, c_desc.shape[0]):
-        dm = distance_matrix(x[s:e], c_desc, metric)
-        i = np.argmin(dm, axis=1)
-        idx[s:e] = i
-        dist[s:e] = dm[np.arange(e - s), i]
-    return idx, dist
+    idx, dist = nearest_m(x, c_desc, 1, metric)
+    return idx[:, 0], dist[:, 0]
 
 
 def nearest_m(
@@ -98,6 +156,15 @@ def nearest_m(
     """The ``m`` nearest centroids of each row, nearest first (ties: higher id first)."""
     n = x.shape[0]
     m = min(m, c_desc.shape[0])
+    if n == 0 or m == 0:
+        return np.zeros((n, m), dtype=np.int64), np.zeros((n, m))
+    if metric == "euclidean":
+        xi, ci, d = _candidates(x, c_desc, m)
+        order = np.lexsort((ci, d, xi))
+        xi, ci, d = xi[order], ci[order], d[order]
+        start = np.searchsorted(xi, np.arange(n))
+        pick = start[:, None] + np.arange(m)[None, :]
+        return ci[pick], d[pick]
     idx = np.zeros((n, m), dtype=np.int64)
     dist = np.zeros((n, m))
     for s, e in _blocks(n, c_desc.shape[0]):
@@ -122,11 +189,16 @@ def top_n_pairs(
     other keys exactly. With ``q_exclude``, items whose id equals the query's excluded
     id are never candidates.
     """
-    qi_out, xi_out, d_out = [], [], []
     nq, ni = q.shape[0], x.shape[0]
     if nq == 0 or ni == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
+    if metric == "euclidean":
+        excl = None
+        if q_exclude is not None:
+            excl = q_exclude[:, None] == x_ids[None, :]
+        return _candidates(q, x, min(n, ni), excl)
+    qi_out, xi_out, d_out = [], [], []
     for s, e in _blocks(nq, ni):
         dm = distance_matrix(q[s:e], x, metric)
         if q_exclude is not None:

@@ -30,8 +30,11 @@ from vectag.operators.assign import assign_clusters, nearest_clusters
 from vectag.operators.model import Centroids
 from vectag.session import ship_package
 
+# Most items and queries one search task holds, and the distance pairs it aims at.
 ITEM_BUCKET_ROWS = 50_000
 QUERY_BUCKET_ROWS = 20_000
+PAIRS_PER_TASK = 4_000_000
+_MIN_ITEM_BUCKET_ROWS = 1_000
 
 
 @dataclass
@@ -175,13 +178,20 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     if item_counts is None:
         item_counts = {r["cluster_id"]: r["count"]
                        for r in items.groupBy("cluster_id").count().collect()}
-    query_counts = routes.groupBy("cluster_id").count().collect()
-    plan = {}
-    for cid, cnt in item_counts.items():
-        plan.setdefault(cid, [1, 1])[0] = max(1, math.ceil(cnt / item_bucket_rows))
-    for r in query_counts:
-        plan.setdefault(r["cluster_id"], [1, 1])[1] = max(1, math.ceil(r["count"] / query_bucket_rows))
-    plan_rows = [(int(c), int(i), int(q)) for c, (i, q) in plan.items() if c is not None]
+    query_counts = {r["cluster_id"]: r["count"]
+                    for r in routes.groupBy("cluster_id").count().collect()
+                    if r["cluster_id"] is not None}
+    # Only clusters that some query probes are searched; their items are split so that a
+    # task holds at most a bucket of queries and of items and about PAIRS_PER_TASK pairs.
+    plan_rows = []
+    for cid, nq in query_counts.items():
+        ni = int(item_counts.get(cid, 0))
+        if ni == 0:
+            continue
+        qb = max(1, math.ceil(nq / query_bucket_rows))
+        q_rows = math.ceil(nq / qb)
+        item_rows = min(item_bucket_rows, max(_MIN_ITEM_BUCKET_ROWS, PAIRS_PER_TASK // q_rows))
+        plan_rows.append((int(cid), max(1, math.ceil(ni / item_rows)), qb))
     plan_df = F.broadcast(spark.createDataFrame(
         plan_rows, "cluster_id int, item_buckets int, query_buckets int"))
 
