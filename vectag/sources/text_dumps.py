@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Numbering needs each file's lines in order, so files are read whole
     (``wholetext``) and split; this suits dumps of moderate file size.
     """
-    whole = spark.read.option("wholetext", "true").text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.split("value", "\n").alias("parts"))
     lines = whole.select("file", F.size("parts").alias("n"),
                          F.posexplode("parts").alias("pos", "line"))

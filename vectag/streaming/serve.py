@@ -30,7 +30,7 @@ RECOMMENDATION_SCHEMA = "rank int, tag string, freq bigint, batch_id bigint"
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they appear."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}*.parquet")
