@@ -1,0 +1,289 @@
+"""Reference SQL (DuckDB dialect) stating what the catalog jobs return.
+
+Each constant is a complete query over views named like the tables (``photo_features``,
+``photo_tags``, ``query_photos``, ``initial_centroids``, ...). They are plain, brute-force
+statements of the results (every item against every centroid, training rounds unrolled
+one after another), used by the tests to check the distributed jobs on small tables.
+"""
+
+from __future__ import annotations
+
+_DIM = 64
+
+
+def _valid(col: str = "vec") -> str:
+    return (f"({col} IS NOT NULL AND len({col}) = {_DIM} AND "
+            f"list_bool_and(list_transform({col}, lambda x: x IS NOT NULL AND isfinite(x))))")
+
+
+FEATURES = f"""feats AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, photo_id, vec, crawl_tag, crawled_at
+  FROM photo_features WHERE {_valid()})"""
+
+ITEMS = f"""items AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, f.photo_id AS id, f.vec,
+         coalesce(t.tags, []::VARCHAR[]) AS tags
+  FROM photo_features f JOIN photo_tags t ON f.photo_id = t.photo_id
+  WHERE {_valid('f.vec')})"""
+
+QUERIES = f"""queries AS MATERIALIZED (
+  SELECT query_id, any_value(vec) AS vec FROM query_photos WHERE {_valid()} GROUP BY query_id)"""
+
+
+def _assign(name: str, rows: str, centroids: str, key: str = "rid") -> str:
+    """Nearest centroid of every row: least distance, highest cluster id on ties."""
+    return f"""{name} AS (
+  SELECT {key}, cluster_id, distance FROM (
+    SELECT r.{key}, c.cluster_id, list_distance(r.vec, c.centroid) AS distance,
+           row_number() OVER (PARTITION BY r.{key}
+                              ORDER BY list_distance(r.vec, c.centroid), c.cluster_id DESC) AS rn
+    FROM {rows} r, {centroids} c)
+  WHERE rn = 1)"""
+
+
+def _means(name: str, assigned: str, rows: str) -> str:
+    """Element-wise mean vector of every cluster with members."""
+    return f"""{name} AS (
+  SELECT cluster_id, list(v ORDER BY pos) AS centroid, max(n) AS weight FROM (
+    SELECT cluster_id, pos, avg(x) AS v, count(*) AS n FROM (
+      SELECT a.cluster_id, unnest(range(1, {_DIM} + 1)) AS pos, unnest(r.vec) AS x
+      FROM {assigned} a JOIN {rows} r USING (rid))
+    GROUP BY cluster_id, pos)
+  GROUP BY cluster_id)"""
+
+
+def _standard_index_ctes(rounds: int = 3) -> str:
+    parts = [ITEMS, "c0 AS (SELECT cluster_id, centroid FROM initial_centroids)"]
+    for r in range(rounds):
+        parts.append(_assign(f"a{r}", "items", f"c{r}"))
+        parts.append(_means(f"c{r + 1}", f"a{r}", "items"))
+    parts.append(_assign("fin", "items", f"c{rounds}"))
+    parts.append("""idx AS (
+  SELECT i.rid, i.id, i.vec, i.tags, f.cluster_id, f.distance,
+         array_to_string(i.tags, ' ') AS tag_key
+  FROM items i JOIN fin f USING (rid))""")
+    parts.append(f"""live AS (
+  SELECT c.cluster_id, c.centroid FROM c{rounds} c
+  WHERE c.cluster_id IN (SELECT DISTINCT cluster_id FROM fin))""")
+    return ",\n".join(parts)
+
+
+# Items assigned to the centroids of three Lloyd rounds from the initial centroids.
+STANDARD_INDEX = _standard_index_ctes(3)
+
+# Each query's four nearest members of its nearest non-empty cluster.
+NEIGHBOURS = f"""{QUERIES},
+{_assign('routes', 'queries', 'live', 'query_id')},
+nb AS (
+  SELECT * FROM (
+    SELECT q.query_id, x.id, x.tags, x.tag_key, list_distance(q.vec, x.vec) AS distance,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, x.vec), x.id, x.tag_key) AS rank
+    FROM queries q JOIN routes r USING (query_id) JOIN idx x ON x.cluster_id = r.cluster_id)
+  WHERE rank <= 4)"""
+
+_VOTE = """votes AS (
+  SELECT query_id, tag, count(*) AS freq FROM (SELECT query_id, unnest(tags) AS tag FROM nb)
+  GROUP BY query_id, tag)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY freq DESC, tag) AS INTEGER)
+       AS rank, tag, freq
+FROM votes"""
+
+ASSIGN_CLUSTERS_SQL = f"""WITH {FEATURES},
+{_assign('a', 'feats', 'initial_centroids')}
+SELECT f.photo_id, f.crawled_at, a.cluster_id, a.distance FROM feats f JOIN a USING (rid)"""
+
+CLUSTER_MEANS_SQL = f"""WITH {FEATURES},
+{_assign('a', 'feats', 'initial_centroids')},
+{_means('m', 'a', 'feats')}
+SELECT cluster_id, centroid, weight FROM m"""
+
+CLUSTER_RSS_SQL = f"""WITH {FEATURES},
+{_assign('a', 'feats', 'initial_centroids')}
+SELECT cluster_id, count(*) AS size, sum(distance * distance) AS rss FROM a GROUP BY ROLLUP (cluster_id)"""
+
+EUCLIDEAN_DISTANCE_SQL = f"""WITH {QUERIES}
+SELECT q.query_id, c.cluster_id, list_distance(q.vec, c.centroid) AS distance
+FROM queries q, initial_centroids c"""
+
+MANHATTAN_DISTANCE_SQL = f"""WITH {QUERIES}
+SELECT q.query_id, c.cluster_id,
+       list_sum(list_transform(range(1, {_DIM} + 1), lambda i: abs(q.vec[i] - c.centroid[i]))) AS distance
+FROM queries q, initial_centroids c"""
+
+COSINE_SIMILARITY_SQL = f"""WITH {QUERIES}
+SELECT q.query_id, c.cluster_id,
+       CASE WHEN list_sum(list_transform(q.vec, lambda x: x * x)) = 0
+              OR list_sum(list_transform(c.centroid, lambda x: x * x)) = 0 THEN NULL
+            ELSE list_cosine_similarity(q.vec, c.centroid) END AS cosine
+FROM queries q, initial_centroids c"""
+
+VECTOR_ADD_SQL = f"""WITH {FEATURES}
+SELECT crawl_tag, list(s ORDER BY pos) AS total, max(n) AS n_rows FROM (
+  SELECT crawl_tag, pos, sum(x) AS s, count(*) AS n FROM (
+    SELECT crawl_tag, unnest(range(1, {_DIM} + 1)) AS pos, unnest(vec) AS x FROM feats)
+  GROUP BY crawl_tag, pos)
+GROUP BY crawl_tag"""
+
+VECTOR_SCALE_SQL = f"""WITH {QUERIES}
+SELECT query_id, list_transform(vec, lambda x: x * 0.5) AS vec FROM queries"""
+
+DISTINCT_VECTORS_SQL = f"""WITH {FEATURES}
+SELECT list_transform(vec, lambda x: x + 0.0) AS vec, min(photo_id) AS first_id, count(*) AS copies
+FROM feats GROUP BY list_transform(vec, lambda x: x + 0.0)"""
+
+VALIDATE_VECTORS_SQL = f"""SELECT photo_id, crawled_at,
+  CASE WHEN vec IS NULL THEN 'null'
+       WHEN len(vec) <> {_DIM} THEN 'dimension'
+       WHEN list_bool_or(list_transform(vec, lambda x: x IS NULL)) THEN 'null_element'
+       ELSE 'non_finite' END AS reason
+FROM photo_features WHERE NOT {_valid()}"""
+
+JOIN_ITEMS_SQL = f"WITH {ITEMS} SELECT id, vec, tags FROM items"
+
+PROJECT_VECTORS_SQL = f"WITH {ITEMS} SELECT id, vec FROM items"
+
+LOOKUP_ITEMS_SQL = f"""WITH {ITEMS}
+SELECT id, vec, tags FROM items
+WHERE id IN (SELECT photo_id FROM photo_features WHERE crawl_tag = 'boat')"""
+
+ESTIMATE_K_SQL = f"""WITH {ITEMS}
+SELECT count(*) AS n, CAST(greatest(1, floor(sqrt(count(*) // 2))) AS INTEGER) AS k FROM items"""
+
+SAMPLE_BATCH_SQL = f"""WITH {ITEMS}
+SELECT id, vec FROM items ORDER BY md5('42:1:' || CAST(id AS VARCHAR)), id, vec LIMIT 1000"""
+
+INIT_CENTROIDS_SQL = f"""WITH {ITEMS},
+k AS (SELECT greatest(1, floor(sqrt(count(*) // 2))) AS k FROM items)
+SELECT CAST(row_number() OVER (ORDER BY md5('42:' || CAST(id AS VARCHAR)), id, vec) - 1 AS INTEGER)
+       AS cluster_id, vec AS centroid
+FROM items
+QUALIFY row_number() OVER (ORDER BY md5('42:' || CAST(id AS VARCHAR)), id, vec) <= (SELECT k FROM k)"""
+
+READ_MEDIA_SQL = """SELECT path AS uri, content, CASE WHEN length = 0 THEN 'empty' END AS error
+FROM media_files
+WHERE lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg' OR lower(path) LIKE '%.png'"""
+
+RESOLVE_IMAGE_REQUESTS_SQL = """WITH r AS (
+  SELECT request_id, trim(image_ref, ' \t\n\r') AS ref FROM image_requests),
+c AS (
+  SELECT request_id,
+         CASE WHEN ref IS NULL OR ref = '' THEN NULL
+              WHEN lower(ref) LIKE 'http://%' OR lower(ref) LIKE 'https://%' THEN ref
+              WHEN ref LIKE '/%' THEN 'file:' || ref ELSE ref END AS uri,
+         CASE WHEN ref IS NULL OR ref = '' THEN 'invalid'
+              WHEN lower(ref) LIKE 'http://%' OR lower(ref) LIKE 'https://%' THEN 'remote'
+              ELSE 'local' END AS kind
+  FROM r)
+SELECT c.request_id, c.uri,
+       CASE WHEN c.kind <> 'local' THEN c.kind WHEN m.path IS NOT NULL THEN 'found' ELSE 'missing' END
+         AS status,
+       CASE WHEN c.kind = 'local' THEN m.length END AS length
+FROM c LEFT JOIN media_files m ON c.uri = m.path"""
+
+KMEANS_FIXED_SQL = f"""WITH {STANDARD_INDEX}
+SELECT c.cluster_id, c.centroid, count(f.rid) AS size
+FROM c3 c LEFT JOIN fin f ON f.cluster_id = c.cluster_id GROUP BY c.cluster_id, c.centroid"""
+
+CLUSTER_LISTS_SQL = f"""WITH {STANDARD_INDEX}
+SELECT cluster_id, count(*) AS size, list(id ORDER BY id) AS ids FROM idx GROUP BY cluster_id"""
+
+CLUSTER_MEMBERS_SQL = f"""WITH {STANDARD_INDEX}
+SELECT id, cluster_id, tags FROM idx WHERE cluster_id IN (0, 1, 2)"""
+
+CENTRAL_ITEMS_SQL = f"""WITH {STANDARD_INDEX}
+SELECT cluster_id, CAST(rank AS INTEGER) AS rank, id, distance, tags FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY round(distance, 9), id, tag_key)
+         AS rank FROM idx)
+WHERE rank <= 4"""
+
+CLUSTER_TAG_PROFILES_SQL = f"""WITH {STANDARD_INDEX},
+votes AS (
+  SELECT cluster_id, tag, count(*) AS freq FROM (SELECT cluster_id, unnest(tags) AS tag FROM idx)
+  GROUP BY cluster_id, tag)
+SELECT * FROM (
+  SELECT cluster_id,
+         CAST(row_number() OVER (PARTITION BY cluster_id ORDER BY freq DESC, tag) AS INTEGER) AS rank,
+         tag, freq FROM votes)
+WHERE rank <= 10"""
+
+ROUTE_QUERIES_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES},
+{_assign('routes', 'queries', 'live', 'query_id')}
+SELECT query_id, cluster_id, distance FROM routes"""
+
+ROUTE_QUERIES_MULTI_PROBE_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES}
+SELECT * FROM (
+  SELECT q.query_id,
+         CAST(row_number() OVER (PARTITION BY q.query_id
+                                 ORDER BY list_distance(q.vec, c.centroid), c.cluster_id DESC)
+              AS INTEGER) AS probe,
+         c.cluster_id, list_distance(q.vec, c.centroid) AS distance
+  FROM queries q, live c)
+WHERE probe <= 3"""
+
+CANDIDATE_ITEMS_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES},
+{_assign('routes', 'queries', 'live', 'query_id')}
+SELECT q.query_id, x.id, x.cluster_id, list_distance(x.vec, q.vec) AS distance
+FROM queries q JOIN routes r USING (query_id) JOIN idx x ON x.cluster_id = r.cluster_id"""
+
+NEAREST_ITEMS_SQL = f"""WITH {STANDARD_INDEX}, {NEIGHBOURS}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance, tags FROM nb"""
+
+NEIGHBOUR_IDS_SQL = f"""WITH {STANDARD_INDEX}, {NEIGHBOURS}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id FROM nb"""
+
+NEAREST_ITEM_TAGS_SQL = f"""WITH {STANDARD_INDEX}, {NEIGHBOURS}
+SELECT query_id, CAST(pos AS INTEGER) AS pos, tags[pos] AS tag FROM (
+  SELECT query_id, tags, unnest(range(1, len(tags) + 1)) AS pos FROM nb WHERE rank = 1)"""
+
+TAG_FREQUENCIES_SQL = f"""WITH {STANDARD_INDEX}, {NEIGHBOURS}
+SELECT query_id, tag, count(*) AS freq FROM (SELECT query_id, unnest(tags) AS tag FROM nb)
+GROUP BY query_id, tag"""
+
+RECOMMEND_TAGS_SQL = f"""WITH {STANDARD_INDEX}, {NEIGHBOURS},
+{_VOTE}"""
+
+EXACT_NEAREST_ITEMS_SQL = f"""WITH {ITEMS}, {QUERIES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance, tags FROM (
+  SELECT q.query_id, i.id, i.tags, list_distance(q.vec, i.vec) AS distance,
+         row_number() OVER (PARTITION BY q.query_id
+                            ORDER BY list_distance(q.vec, i.vec), i.id, array_to_string(i.tags, ' '))
+           AS rank
+  FROM queries q, items i)
+WHERE rank <= 4"""
+
+# Query name -> reference SQL.
+ORACLES = {
+    "assign_clusters": ASSIGN_CLUSTERS_SQL,
+    "cluster_means": CLUSTER_MEANS_SQL,
+    "cluster_rss": CLUSTER_RSS_SQL,
+    "euclidean_distance": EUCLIDEAN_DISTANCE_SQL,
+    "manhattan_distance": MANHATTAN_DISTANCE_SQL,
+    "cosine_similarity": COSINE_SIMILARITY_SQL,
+    "vector_add": VECTOR_ADD_SQL,
+    "vector_scale": VECTOR_SCALE_SQL,
+    "distinct_vectors": DISTINCT_VECTORS_SQL,
+    "validate_vectors": VALIDATE_VECTORS_SQL,
+    "join_items": JOIN_ITEMS_SQL,
+    "project_vectors": PROJECT_VECTORS_SQL,
+    "lookup_items": LOOKUP_ITEMS_SQL,
+    "estimate_k": ESTIMATE_K_SQL,
+    "sample_batch": SAMPLE_BATCH_SQL,
+    "init_centroids": INIT_CENTROIDS_SQL,
+    "read_media": READ_MEDIA_SQL,
+    "resolve_image_requests": RESOLVE_IMAGE_REQUESTS_SQL,
+    "kmeans_fixed": KMEANS_FIXED_SQL,
+    "cluster_lists": CLUSTER_LISTS_SQL,
+    "cluster_members": CLUSTER_MEMBERS_SQL,
+    "central_items": CENTRAL_ITEMS_SQL,
+    "cluster_tag_profiles": CLUSTER_TAG_PROFILES_SQL,
+    "route_queries": ROUTE_QUERIES_SQL,
+    "route_queries_multi_probe": ROUTE_QUERIES_MULTI_PROBE_SQL,
+    "candidate_items": CANDIDATE_ITEMS_SQL,
+    "nearest_items": NEAREST_ITEMS_SQL,
+    "neighbour_ids": NEIGHBOUR_IDS_SQL,
+    "nearest_item_tags": NEAREST_ITEM_TAGS_SQL,
+    "tag_frequencies": TAG_FREQUENCIES_SQL,
+    "recommend_tags": RECOMMEND_TAGS_SQL,
+    "exact_nearest_items": EXACT_NEAREST_ITEMS_SQL,
+}

@@ -17,6 +17,8 @@ from vectag.session import ship_package
 
 # File name endings read as images (compared case-insensitively).
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png")
+# Characters trimmed from both ends of an image reference.
+WHITESPACE = " \t\n\r\f\v"
 
 MEDIA_SCHEMA = T.StructType([
     T.StructField("uri", T.StringType()),
@@ -53,12 +55,12 @@ def resolve_image_requests(requests: DataFrame, listing: DataFrame,
                            ref_col: str = "image_ref") -> DataFrame:
     """Classify each request's image reference: ``request_id, uri, status, length``.
 
-    The reference is trimmed. Null or empty is ``invalid``; ``http://`` or ``https://``
+    The reference is trimmed of white space. Null or empty is ``invalid``; ``http://`` or ``https://``
     (any case) is ``remote``; otherwise it is a local path (a leading ``/`` gets a
     ``file:`` prefix) that is ``found`` when a listed file has exactly that path,
     else ``missing``. Only the listing's path and length are read.
     """
-    ref = F.trim(F.col(ref_col))
+    ref = F.trim(F.col(ref_col), F.lit(WHITESPACE))
     is_invalid = ref.isNull() | (ref == "")
     is_remote = F.lower(ref).startswith("http://") | F.lower(ref).startswith("https://")
     uri = (
