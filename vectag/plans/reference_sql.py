@@ -30,13 +30,18 @@ QUERIES = f"""queries AS MATERIALIZED (
   SELECT query_id, any_value(vec) AS vec FROM query_photos WHERE {_valid()} GROUP BY query_id)"""
 
 
-def _assign(name: str, rows: str, centroids: str, key: str = "rid") -> str:
+def _manhattan(a: str, b: str) -> str:
+    return f"list_sum(list_transform(range(1, {_DIM} + 1), lambda i: abs({a}[i] - {b}[i])))"
+
+
+def _assign(name: str, rows: str, centroids: str, key: str = "rid", metric: str = "euclidean") -> str:
     """Nearest centroid of every row: least distance, highest cluster id on ties."""
+    dist = ("list_distance(r.vec, c.centroid)" if metric == "euclidean"
+            else _manhattan("r.vec", "c.centroid"))
     return f"""{name} AS (
   SELECT {key}, cluster_id, distance FROM (
-    SELECT r.{key}, c.cluster_id, list_distance(r.vec, c.centroid) AS distance,
-           row_number() OVER (PARTITION BY r.{key}
-                              ORDER BY list_distance(r.vec, c.centroid), c.cluster_id DESC) AS rn
+    SELECT r.{key}, c.cluster_id, {dist} AS distance,
+           row_number() OVER (PARTITION BY r.{key} ORDER BY {dist}, c.cluster_id DESC) AS rn
     FROM {rows} r, {centroids} c)
   WHERE rn = 1)"""
 
@@ -52,12 +57,12 @@ def _means(name: str, assigned: str, rows: str) -> str:
   GROUP BY cluster_id)"""
 
 
-def _standard_index_ctes(rounds: int = 3) -> str:
+def _standard_index_ctes(rounds: int = 3, metric: str = "euclidean") -> str:
     parts = [ITEMS, "c0 AS (SELECT cluster_id, centroid FROM initial_centroids)"]
     for r in range(rounds):
-        parts.append(_assign(f"a{r}", "items", f"c{r}"))
+        parts.append(_assign(f"a{r}", "items", f"c{r}", metric=metric))
         parts.append(_means(f"c{r + 1}", f"a{r}", "items"))
-    parts.append(_assign("fin", "items", f"c{rounds}"))
+    parts.append(_assign("fin", "items", f"c{rounds}", metric=metric))
     parts.append("""idx AS (
   SELECT i.rid, i.id, i.vec, i.tags, f.cluster_id, f.distance,
          array_to_string(i.tags, ' ') AS tag_key
@@ -252,6 +257,177 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance, tags FROM (
   FROM queries q, items i)
 WHERE rank <= 4"""
 
+def _silhouette(rows: str, live: str, key: str = "rid") -> str:
+    """a and b: distances to the nearest and second-nearest centroid of ``live``."""
+    return f"""ranked AS (
+  SELECT r.{key}, c.cluster_id, list_distance(r.vec, c.centroid) AS d,
+         row_number() OVER (PARTITION BY r.{key}
+                            ORDER BY list_distance(r.vec, c.centroid), c.cluster_id DESC) AS rn
+  FROM {rows} r, {live} c),
+sil AS (
+  SELECT {key}, max(CASE WHEN rn = 1 THEN cluster_id END) AS cluster_id,
+         max(CASE WHEN rn = 1 THEN d END) AS a, max(CASE WHEN rn = 2 THEN d END) AS b
+  FROM ranked WHERE rn <= 2 GROUP BY {key}),
+scored AS (
+  SELECT {key}, cluster_id, a,
+         CASE WHEN b IS NULL OR greatest(a, b) = 0 THEN NULL ELSE (b - a) / greatest(a, b) END
+           AS silhouette
+  FROM sil)"""
+
+
+_FEATURE_SILHOUETTE = f"""{FEATURES},
+{_assign('a0', 'feats', 'initial_centroids')},
+live0 AS (SELECT * FROM initial_centroids WHERE cluster_id IN (SELECT cluster_id FROM a0)),
+{_silhouette('feats', 'live0')}"""
+
+POINT_SILHOUETTE_SQL = f"""WITH {_FEATURE_SILHOUETTE}
+SELECT f.photo_id, f.crawled_at, s.cluster_id, s.silhouette FROM feats f JOIN scored s USING (rid)"""
+
+MEAN_SILHOUETTE_SQL = f"""WITH {_FEATURE_SILHOUETTE}
+SELECT count(*) AS n, avg(silhouette) AS silhouette,
+       CASE WHEN avg(silhouette) IS NULL THEN NULL WHEN avg(silhouette) <= 0 THEN 'poor'
+            WHEN avg(silhouette) <= 0.5 THEN 'fair' ELSE 'good' END AS band
+FROM scored"""
+
+CENTROID_SIMILARITY_SQL = f"""WITH {FEATURES},
+{_assign('a', 'feats', 'initial_centroids')},
+{_means('m', 'a', 'feats')},
+p AS (
+  SELECT c.cluster_id,
+         CASE WHEN list_sum(list_transform(c.centroid, lambda x: x * x)) = 0
+                OR list_sum(list_transform(m.centroid, lambda x: x * x)) = 0 THEN NULL
+              ELSE list_cosine_similarity(c.centroid, m.centroid) END AS cosine
+  FROM initial_centroids c JOIN m USING (cluster_id))
+SELECT cluster_id, cosine, coalesce(cosine < 0.8, false) AS below FROM p"""
+
+VECTOR_DIVIDE_SQL = f"""WITH {FEATURES}
+SELECT crawl_tag, list(s / n ORDER BY pos) AS mean FROM (
+  SELECT crawl_tag, pos, sum(x) AS s, count(*) AS n FROM (
+    SELECT crawl_tag, unnest(range(1, {_DIM} + 1)) AS pos, unnest(vec) AS x FROM feats)
+  GROUP BY crawl_tag, pos)
+GROUP BY crawl_tag"""
+
+CENTROID_RESIDUALS_SQL = f"""WITH {FEATURES},
+{_assign('a', 'feats', 'initial_centroids')}
+SELECT f.photo_id, f.crawled_at, a.cluster_id,
+       list_transform(range(1, {_DIM} + 1), lambda i: f.vec[i] - c.centroid[i]) AS residual
+FROM feats f JOIN a USING (rid) JOIN initial_centroids c ON c.cluster_id = a.cluster_id"""
+
+CLUSTER_SUMMARY_SQL = f"""WITH {STANDARD_INDEX},
+{_silhouette('items', 'live')}
+SELECT cluster_id, count(*) AS size, sum(a * a) AS rss, avg(silhouette) AS silhouette
+FROM scored GROUP BY cluster_id"""
+
+RECOMMEND_TAGS_CENTROID_RANK_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES},
+{_assign('routes', 'queries', 'live', 'query_id')},
+central AS (
+  SELECT * FROM (
+    SELECT cluster_id, id, tags,
+           row_number() OVER (PARTITION BY cluster_id ORDER BY round(distance, 9), id, tag_key) AS rank
+    FROM idx)
+  WHERE rank <= 4),
+nb AS (SELECT r.query_id, c.tags FROM routes r JOIN central c USING (cluster_id)),
+{_VOTE}"""
+
+RECOMMEND_TAGS_MULTI_PROBE_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES},
+probes AS (
+  SELECT query_id, cluster_id FROM (
+    SELECT q.query_id, c.cluster_id,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, c.centroid), c.cluster_id DESC) AS probe
+    FROM queries q, live c)
+  WHERE probe <= 3),
+nb AS (
+  SELECT * FROM (
+    SELECT q.query_id, x.tags,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, x.vec), x.id, x.tag_key) AS rank
+    FROM queries q JOIN probes p USING (query_id) JOIN idx x ON x.cluster_id = p.cluster_id)
+  WHERE rank <= 4),
+{_VOTE}"""
+
+RECOMMEND_TAGS_EXACT_SQL = f"""WITH {ITEMS}, {QUERIES},
+nb AS (
+  SELECT * FROM (
+    SELECT q.query_id, i.tags,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, i.vec), i.id, array_to_string(i.tags, ' '))
+             AS rank
+    FROM queries q, items i)
+  WHERE rank <= 4),
+{_VOTE}"""
+
+RECOMMEND_FOR_UNTAGGED_PHOTOS_SQL = f"""WITH {STANDARD_INDEX},
+untagged AS MATERIALIZED (
+  SELECT photo_id AS query_id, arg_max(vec, crawled_at) AS vec FROM photo_features
+  WHERE {_valid()} AND photo_id NOT IN (SELECT photo_id FROM photo_tags)
+  GROUP BY photo_id),
+{_assign('routes', 'untagged', 'live', 'query_id')},
+nb AS (
+  SELECT * FROM (
+    SELECT q.query_id, x.tags,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, x.vec), x.id, x.tag_key) AS rank
+    FROM untagged q JOIN routes r USING (query_id) JOIN idx x ON x.cluster_id = r.cluster_id)
+  WHERE rank <= 4),
+votes AS (
+  SELECT query_id, tag, count(*) AS freq FROM (SELECT query_id, unnest(tags) AS tag FROM nb)
+  GROUP BY query_id, tag)
+SELECT query_id AS photo_id,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY freq DESC, tag) AS INTEGER) AS rank,
+       tag, freq
+FROM votes"""
+
+KMEANS_MANHATTAN_SQL = f"""WITH {_standard_index_ctes(3, "manhattan")}
+SELECT c.cluster_id, c.centroid, count(f.rid) AS size
+FROM c3 c LEFT JOIN fin f ON f.cluster_id = c.cluster_id GROUP BY c.cluster_id, c.centroid"""
+
+
+def _minibatch_ctes(rounds: int, update: str) -> str:
+    """Mini-batch rounds of 1,000 items (seed 42) from the initial centroids."""
+    parts = [ITEMS, "m0 AS (SELECT cluster_id, centroid, CAST(0 AS BIGINT) AS weight FROM initial_centroids)"]
+    for r in range(1, rounds + 1):
+        parts.append(f"""b{r} AS (
+  SELECT rid, vec FROM items ORDER BY md5('42:{r}:' || CAST(id AS VARCHAR)), id, vec LIMIT 1000)""")
+        parts.append(_assign(f"ba{r}", f"b{r}", f"m{r - 1}"))
+        parts.append(f"""bs{r} AS (
+  SELECT cluster_id, list(s ORDER BY pos) AS s, max(n) AS m FROM (
+    SELECT cluster_id, pos, sum(x) AS s, count(*) AS n FROM (
+      SELECT a.cluster_id, unnest(range(1, {_DIM} + 1)) AS pos, unnest(b.vec) AS x
+      FROM ba{r} a JOIN b{r} b USING (rid))
+    GROUP BY cluster_id, pos)
+  GROUP BY cluster_id)""")
+        if update == "running":
+            new = (f"list_transform(range(1, {_DIM} + 1), lambda i: "
+                   f"(c.weight * c.centroid[i] + s.s[i]) / (c.weight + s.m))")
+            weight = "c.weight + coalesce(s.m, 0)"
+        else:
+            new = f"list_transform(range(1, {_DIM} + 1), lambda i: s.s[i] / s.m)"
+            weight = "coalesce(s.m, 0)"
+        parts.append(f"""m{r} AS (
+  SELECT c.cluster_id, CASE WHEN s.m IS NULL THEN c.centroid ELSE {new} END AS centroid,
+         CAST({weight} AS BIGINT) AS weight
+  FROM m{r - 1} c LEFT JOIN bs{r} s USING (cluster_id))""")
+    return ",\n".join(parts)
+
+
+MINIBATCH_UPDATE_RUNNING_SQL = f"""WITH {_minibatch_ctes(2, "running")}
+SELECT cluster_id, centroid, weight FROM m2"""
+
+MINIBATCH_UPDATE_BATCH_MEAN_SQL = f"""WITH {_minibatch_ctes(2, "batch_mean")}
+SELECT cluster_id, centroid, weight FROM m2"""
+
+MINIBATCH_FIXED_SQL = f"""WITH {_minibatch_ctes(10, "running")}
+SELECT cluster_id, centroid, weight FROM m10"""
+
+READ_TAG_LINES_SQL = """WITH l AS (
+  SELECT list_filter(string_split(regexp_replace(line, '\r$', ''), ' '), lambda f: f <> '') AS fields,
+         regexp_replace(line, '\r$', '') AS text
+  FROM tag_lines)
+SELECT CAST(fields[1] AS BIGINT) AS id, fields[2:] AS tags FROM l
+WHERE text <> '' AND len(fields) > 0 AND regexp_full_match(fields[1], '-?[0-9]+')
+  AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL"""
+
 # Query name -> reference SQL.
 ORACLES = {
     "assign_clusters": ASSIGN_CLUSTERS_SQL,
@@ -286,4 +462,19 @@ ORACLES = {
     "tag_frequencies": TAG_FREQUENCIES_SQL,
     "recommend_tags": RECOMMEND_TAGS_SQL,
     "exact_nearest_items": EXACT_NEAREST_ITEMS_SQL,
+    "point_silhouette": POINT_SILHOUETTE_SQL,
+    "mean_silhouette": MEAN_SILHOUETTE_SQL,
+    "centroid_similarity": CENTROID_SIMILARITY_SQL,
+    "vector_divide": VECTOR_DIVIDE_SQL,
+    "centroid_residuals": CENTROID_RESIDUALS_SQL,
+    "cluster_summary": CLUSTER_SUMMARY_SQL,
+    "recommend_tags_centroid_rank": RECOMMEND_TAGS_CENTROID_RANK_SQL,
+    "recommend_tags_multi_probe": RECOMMEND_TAGS_MULTI_PROBE_SQL,
+    "recommend_tags_exact": RECOMMEND_TAGS_EXACT_SQL,
+    "recommend_for_untagged_photos": RECOMMEND_FOR_UNTAGGED_PHOTOS_SQL,
+    "kmeans_manhattan": KMEANS_MANHATTAN_SQL,
+    "minibatch_update_running": MINIBATCH_UPDATE_RUNNING_SQL,
+    "minibatch_update_batch_mean": MINIBATCH_UPDATE_BATCH_MEAN_SQL,
+    "minibatch_fixed": MINIBATCH_FIXED_SQL,
+    "read_tag_lines": READ_TAG_LINES_SQL,
 }
