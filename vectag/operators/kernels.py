@@ -112,20 +112,22 @@ def exact_pairs(x: np.ndarray, c: np.ndarray, xi: np.ndarray, ci: np.ndarray,
     return np.sqrt(acc) if metric == "euclidean" else acc
 
 
-def _candidates(x: np.ndarray, c: np.ndarray, m: int, exclude: np.ndarray | None = None):
+def _candidates(x: np.ndarray, c: np.ndarray, m: int, x_exclude: np.ndarray | None = None,
+                c_ids: np.ndarray | None = None):
     """Pairs that can be among each row's ``m`` nearest columns, with exact distances.
 
     A matrix-product pass finds each row's m-th smallest approximate squared distance;
     every column within the rounding margin of it is kept and recomputed exactly, so
-    the exact m nearest (and all exact ties) are always among the candidates.
+    the exact m nearest (and all exact ties) are always among the candidates. With
+    ``x_exclude``, columns whose id (``c_ids``) equals the row's value are skipped.
     """
     xn, cn = _sq_norms(x), _sq_norms(c)
     cn_max = float(cn.max()) if len(cn) else 0.0
     rows, cols = [], []
     for s, e in _blocks(x.shape[0], c.shape[0]):
         d2 = _approx_sq(x[s:e], c, xn[s:e], cn)
-        if exclude is not None:
-            d2[exclude[s:e]] = np.inf
+        if x_exclude is not None:
+            d2[x_exclude[s:e, None] == c_ids[None, :]] = np.inf
         k = c.shape[0]
         if m < k:
             cut = np.partition(d2, m - 1, axis=1)[:, m - 1]
@@ -194,10 +196,7 @@ def top_n_pairs(
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
     if metric == "euclidean":
-        excl = None
-        if q_exclude is not None:
-            excl = q_exclude[:, None] == x_ids[None, :]
-        return _candidates(q, x, min(n, ni), excl)
+        return _candidates(q, x, min(n, ni), q_exclude, x_ids)
     qi_out, xi_out, d_out = [], [], []
     for s, e in _blocks(nq, ni):
         dm = distance_matrix(q[s:e], x, metric)

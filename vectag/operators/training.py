@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vectag.operators import kernels
 from vectag.operators.assign import ClusterStats, assign_clusters, cluster_stats
 from vectag.operators.model import Centroids
 from vectag.operators.sampling import estimate_k, init_centroids, sample_batches
@@ -77,6 +78,34 @@ class TrainingResult:
         return spark.createDataFrame(rows, schema)
 
 
+# Most batch values (rows x dimension, over the rounds drawn together) folded on the driver.
+LOCAL_BATCH_VALUES = 8_000_000
+
+
+def _collect_batches(batches: DataFrame, rounds: list[int], rows: int, dim: int):
+    """The drawn batches as NumPy matrices per round, when they are small enough.
+
+    Their size is bounded by ``batch_size x rounds x dim`` (not by the data), so
+    folding them on the driver saves one Spark job per round; larger batches stay
+    distributed.
+    """
+    if rows * len(rounds) * dim > LOCAL_BATCH_VALUES:
+        return None
+    table = batches.select("round", "vec").toArrow()
+    rnd = table.column("round").to_numpy()
+    mat, _ok = kernels.list_to_matrix(table.column("vec"), dim)
+    return {r: mat[rnd == r] for r in rounds}
+
+
+def _local_stats(x: np.ndarray, centroids: Centroids, metric: str) -> ClusterStats:
+    """Per-centroid totals of one batch, with the same kernel the tasks use."""
+    _ids, c_desc = centroids.descending()
+    idx, dist = kernels.nearest(x, c_desc, metric)
+    counts, sums, rss = kernels.partial_sums(idx, x, dist, centroids.k)
+    # Back from descending to ascending id order.
+    return ClusterStats(centroids.ids.copy(), counts[::-1].astype(np.int64), sums[::-1], rss[::-1])
+
+
 def _min_cosine(old: Centroids, new: Centroids) -> float | None:
     """Least cosine between old and new values of centroids present in both; None if
     no pair has a defined cosine (a zero vector gives no value)."""
@@ -205,9 +234,10 @@ def minibatch_kmeans(vectors: DataFrame, init: Centroids, batch_size: int, seed:
     """Mini-batch k-means: each round samples ``batch_size`` rows (seeded by round,
     counting from 1), assigns them and folds them into the centroids with ``update``.
 
-    Batches are drawn ahead, ten rounds per scan, and kept until used. The RSS rule
-    needs a full pass per round; the other rules touch the full input only for the
-    final sizes.
+    Batches are drawn ahead, ten rounds per scan, and kept until used; small batches
+    (see ``LOCAL_BATCH_VALUES``) are folded on the driver, larger ones by a distributed
+    pass each. The RSS rule needs a full pass per round; the other rules touch the full
+    input only for the final sizes.
     """
     rule = _rule(iterations, rss_tolerance)
     limit = iterations if rule == "fixed" else max_iterations
@@ -216,7 +246,7 @@ def minibatch_kmeans(vectors: DataFrame, init: Centroids, batch_size: int, seed:
         current = init
         prev_rss = float("inf")
         history, converged, r = [], rule == "fixed", 0
-        batches, drawn = None, []
+        batches, drawn, local = None, [], None
         stats = None
         for r in range(1, limit + 1):
             if r not in drawn:
@@ -224,8 +254,11 @@ def minibatch_kmeans(vectors: DataFrame, init: Centroids, batch_size: int, seed:
                     batches.unpersist()
                 drawn = list(range(r, min(limit, r + 9) + 1))
                 batches = sample_batches(data, batch_size, seed, drawn, n)
-            batch = batches.where(F.col("round") == r)
-            bstats = cluster_stats(batch, current, "vec", metric)
+                local = _collect_batches(batches, drawn, min(batch_size, n), current.dim)
+            if local is not None:
+                bstats = _local_stats(local[r], current, metric)
+            else:
+                bstats = cluster_stats(batches.where(F.col("round") == r), current, "vec", metric)
             new = minibatch_update(current, bstats, update)
             rss = None
             if rule == "rss":

@@ -131,8 +131,8 @@ def validate_vectors(spark: SparkSession, folder: str, clean_path: str | None =
                      quarantine_path: str | None = None) -> DataFrame:
     """Split the catalog into a clean table and a quarantine with the reason.
 
-    Both tables are written (one scan feeds both through a cached tag column); the
-    quarantine is returned: ``photo_id, crawled_at, reason``.
+    Both tables are written, each by a scan that computes the reason inside the scan's
+    projection; the quarantine is returned: ``photo_id, crawled_at, reason``.
     """
     feats = read_table(spark, folder, "photo_features")
     tagged = feats.withColumn("reason", vector_reject_reason("vec", catalog.DIM))

@@ -59,9 +59,12 @@ def save_index(index: ClusterIndex, path: str, rows_per_file: int = ROWS_PER_FIL
         .join(plan, "cluster_id")
         .withColumn("part", F.pmod(F.xxhash64("id", "tags"), F.col("files")))
     )
-    n_parts = max(1, sum(f for _, f in files))
+    # Several small clusters share a write task; a large cluster spreads over many.
+    n_files = max(1, sum(f for _, f in files))
+    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_files, max(shuffle_parts, math.ceil(n_files / 8)))
     (
-        items.repartition(n_parts, "cluster_id", "part")
+        items.repartition(n_tasks, "cluster_id", "part")
         .select("id", "vec", "tags", "distance", "cluster_id")
         .write.mode("errorifexists").partitionBy("cluster_id").parquet(f"{base}/items")
     )

@@ -39,13 +39,24 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1
     )
 
 
-def _batch_writer(sink: str, answer: Callable[[DataFrame], DataFrame],
-                  errors_sink: str | None = None,
-                  errors: Callable[[DataFrame], DataFrame] | None = None):
+def _batch_writer(sink: str, answer: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]],
+                  errors_sink: str | None = None):
+    """Write each micro-batch's answers (and errors) to its own ``batch_id=N`` folder.
+
+    When ``answer`` returns two tables (answers, errors) the batch is cached for the
+    two writes so its rows are read once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        if errors_sink and errors:
-            errors(batch).write.mode("overwrite").parquet(f"{errors_sink}/batch_id={batch_id}")
+        if errors_sink is None:
+            answer(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            return
+        batch = batch.persist()
+        try:
+            answers, errors = answer(batch)
+            answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            errors.write.mode("overwrite").parquet(f"{errors_sink}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -75,12 +86,9 @@ def serve_image_requests(requests: DataFrame, listing: DataFrame, index: Cluster
     ``errors_sink``.
     """
     def answer(b):
-        return recommend_for_requests(b, listing, index, encoder_factory, n)[0]
-
-    def errors(b):
-        return recommend_for_requests(b, listing, index, encoder_factory, n)[1]
+        return recommend_for_requests(b, listing, index, encoder_factory, n)
 
-    writer = _batch_writer(sink, answer, errors_sink, errors)
+    writer = _batch_writer(sink, answer, errors_sink)
     q = requests.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
