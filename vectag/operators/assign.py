@@ -8,14 +8,16 @@ Rows whose vector is null or of the wrong length get null results.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectag.operators import kernels
+from vectag.operators import kernels, model
+from vectag.operators.aggregates import sum_vectors_by
 from vectag.operators.model import Centroids
 from vectag.session import ship_package
 
@@ -181,14 +183,66 @@ _DBL = T.DoubleType()
 DIRECT_PARTIAL_ROWS = 2_000_000
 
 
+def _fits(centroids: Centroids) -> bool:
+    return centroids.nbytes <= model.MAX_BROADCAST_BYTES
+
+
+def _centroid_blocks(centroids: Centroids) -> list[Centroids]:
+    """Contiguous slices of the centroid set, each small enough to broadcast."""
+    per = max(1, model.MAX_BROADCAST_BYTES // (centroids.dim * 8 + 8))
+    blocks = []
+    for start in range(0, centroids.k, per):
+        mask = np.zeros(centroids.k, dtype=bool)
+        mask[start:start + per] = True
+        blocks.append(centroids.subset(mask))
+    return blocks
+
+
+_PROBE_FIELDS = [T.StructField("probe", _INT), T.StructField("cluster_id", _INT),
+                 T.StructField("distance", _DBL)]
+
+
+def _blocked_nearest(df: DataFrame, centroids: Centroids, m: int, vec_col: str,
+                     metric: str) -> DataFrame:
+    """The ``m`` nearest centroids of every distinct vector, for centroid sets too large to
+    broadcast: ``_v, probe, cluster_id, distance``.
+
+    Distinct vectors are scored against one broadcast block at a time; each block gives
+    at most m candidates per vector and a per-vector ranking of the ``m x blocks``
+    candidates keeps the best m. Equal vectors get equal results, so callers join the
+    result back on the vector.
+    """
+    vecs = df.select(F.col(vec_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    parts = [
+        _arrow_map(vecs, "_v", ["_v"], _PROBE_FIELDS,
+                   _NearestM(block.broadcast(df.sparkSession), block.dim, metric, m), drop_vec=False)
+        for block in _centroid_blocks(centroids)
+    ]
+    cands = reduce(DataFrame.unionByName, parts).where(F.col("cluster_id").isNotNull())
+    w = Window.partitionBy("_v").orderBy(F.col("distance"), F.col("cluster_id").desc())
+    return cands.withColumn("probe", F.row_number().over(w)).where(F.col("probe") <= m)
+
+
+def _join_back(df: DataFrame, per_vector: DataFrame, vec_col: str, keep: list[str],
+               new_cols: list[str]) -> DataFrame:
+    out = [c for c in keep if c != vec_col] + ([vec_col] if vec_col in keep else [])
+    joined = df.select(*list(dict.fromkeys(keep + [vec_col]))).join(
+        per_vector, F.col(vec_col) == F.col("_v"), "left")
+    return joined.select(*out, *new_cols)
+
+
 def assign_clusters(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
                     metric: str = "euclidean", keep: list[str] | None = None) -> DataFrame:
     """Every row with its nearest centroid: adds ``cluster_id`` and ``distance``.
 
-    Ties go to the highest cluster id. The centroids are broadcast; rows stay where
-    they are, so the job costs one pass and no shuffle.
+    Ties go to the highest cluster id. The centroids are broadcast after a size check;
+    rows stay where they are, so the job costs one pass and no shuffle. A centroid set
+    too large to broadcast is scored block by block over the distinct vectors instead.
     """
     keep = keep if keep is not None else df.columns
+    if not _fits(centroids):
+        best = _blocked_nearest(df, centroids, 1, vec_col, metric).drop("probe")
+        return _join_back(df, best, vec_col, keep, ["cluster_id", "distance"])
     bc = centroids.broadcast(df.sparkSession)
     return _arrow_map(df, vec_col, keep,
                       [T.StructField("cluster_id", _INT), T.StructField("distance", _DBL)],
@@ -200,10 +254,11 @@ def nearest_clusters(df: DataFrame, centroids: Centroids, m: int, vec_col: str =
     """The ``m`` nearest centroids of every row, one row each: adds ``probe`` (1 = nearest),
     ``cluster_id`` and ``distance``. Equal distances put the higher cluster id first."""
     keep = keep if keep is not None else df.columns
+    if not _fits(centroids):
+        best = _blocked_nearest(df, centroids, m, vec_col, metric)
+        return _join_back(df, best, vec_col, keep, ["probe", "cluster_id", "distance"])
     bc = centroids.broadcast(df.sparkSession)
-    fields = [T.StructField("probe", _INT), T.StructField("cluster_id", _INT),
-              T.StructField("distance", _DBL)]
-    return _arrow_map(df, vec_col, keep, fields, _NearestM(bc, centroids.dim, metric, m),
+    return _arrow_map(df, vec_col, keep, _PROBE_FIELDS, _NearestM(bc, centroids.dim, metric, m),
                       drop_vec=vec_col not in keep)
 
 
@@ -212,10 +267,14 @@ def centroid_measures(df: DataFrame, centroids: Centroids, measure: str, vec_col
     """One row per input row and centroid with ``cluster_id`` and ``value``: the Euclidean
     or Manhattan distance, or the cosine similarity (null for an all-zero vector)."""
     keep = keep if keep is not None else [c for c in df.columns if c != vec_col]
-    bc = centroids.broadcast(df.sparkSession)
     fields = [T.StructField("cluster_id", _INT), T.StructField("value", _DBL)]
-    return _arrow_map(df, vec_col, keep, fields, _AllCentroids(bc, centroids.dim, measure),
-                      drop_vec=vec_col not in keep)
+    blocks = [centroids] if _fits(centroids) else _centroid_blocks(centroids)
+    parts = [_arrow_map(df, vec_col, keep, fields,
+                        _AllCentroids(b.broadcast(df.sparkSession), b.dim, measure),
+                        drop_vec=vec_col not in keep) for b in blocks]
+    # A row without a usable vector appears once (from the first block), with nulls.
+    parts = parts[:1] + [p.where(F.col("cluster_id").isNotNull()) for p in parts[1:]]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def silhouette_scores(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
@@ -227,6 +286,19 @@ def silhouette_scores(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     both distances are 0. Pass only the non-empty centroids.
     """
     keep = keep if keep is not None else df.columns
+    if not _fits(centroids):
+        best = _blocked_nearest(df, centroids, 2, vec_col, metric)
+        per_vec = best.groupBy("_v").agg(
+            F.max(F.when(F.col("probe") == 1, F.col("cluster_id"))).alias("cluster_id"),
+            F.max(F.when(F.col("probe") == 1, F.col("distance"))).alias("a"),
+            F.max(F.when(F.col("probe") == 2, F.col("distance"))).alias("b"),
+        )
+        top = F.greatest("a", "b")
+        per_vec = per_vec.select(
+            "_v", "cluster_id", "a",
+            F.when(F.col("b").isNull() | (top == 0), F.lit(None))
+            .otherwise((F.col("b") - F.col("a")) / top).alias("silhouette"))
+        return _join_back(df, per_vec, vec_col, keep, ["cluster_id", "a", "silhouette"])
     bc = centroids.broadcast(df.sparkSession)
     fields = [T.StructField("cluster_id", _INT), T.StructField("a", _DBL),
               T.StructField("silhouette", _DBL)]
@@ -294,6 +366,8 @@ def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     """
     spark = df.sparkSession
     ship_package(spark)
+    if not _fits(centroids):
+        return _blocked_stats(df, centroids, vec_col, metric)
     bc = centroids.broadcast(spark)
     schema = T.StructType([T.StructField("cluster_id", _INT), T.StructField("pos", _INT),
                            T.StructField("value", _DBL)])
@@ -317,3 +391,21 @@ def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     np.add.at(counts, row[poss == -1], vals[poss == -1])
     np.add.at(rss, row[poss == -2], vals[poss == -2])
     return ClusterStats(centroids.ids.copy(), counts.astype(np.int64), sums, rss)
+
+
+def _blocked_stats(df: DataFrame, centroids: Centroids, vec_col: str, metric: str) -> ClusterStats:
+    """:func:`cluster_stats` for a centroid set too large to broadcast: rows are assigned
+    block by block and summed per cluster with Spark's partial aggregation."""
+    assigned = assign_clusters(df.select(vec_col), centroids, vec_col, metric)
+    assigned = assigned.where(F.col("cluster_id").isNotNull())
+    sums = sum_vectors_by(assigned, ["cluster_id"], vec_col, "total", "n_rows")
+    rss = assigned.groupBy("cluster_id").agg(F.sum(F.col("distance") * F.col("distance")).alias("rss"))
+    table = sums.join(rss, "cluster_id").toArrow()
+    k, d = centroids.k, centroids.dim
+    counts, sum_m, rss_v = np.zeros(k, dtype=np.int64), np.zeros((k, d)), np.zeros(k)
+    if table.num_rows:
+        row = np.searchsorted(centroids.ids, table.column("cluster_id").to_numpy())
+        counts[row] = table.column("n_rows").to_numpy()
+        sum_m[row] = kernels.list_to_matrix(table.column("total"), d)[0]
+        rss_v[row] = table.column("rss").to_numpy()
+    return ClusterStats(centroids.ids.copy(), counts, sum_m, rss_v)
