@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vectag.functions import euclidean_distance, manhattan_distance
 from vectag.operators import kernels, model
 from vectag.operators.aggregates import sum_vectors_by
 from vectag.operators.model import Centroids
@@ -198,6 +199,48 @@ def _centroid_blocks(centroids: Centroids) -> list[Centroids]:
     return blocks
 
 
+# Largest centroid set (k x dimension values) written into an expression plan for a
+# user-supplied metric.
+MAX_EXPRESSION_VALUES = 200_000
+
+
+def metric_expression(metric) -> callable:
+    """The column function for ``metric``: a built-in name or a user-supplied callable
+    ``(Column, Column) -> Column`` built from native expressions."""
+    if callable(metric):
+        return metric
+    return {"euclidean": euclidean_distance, "manhattan": manhattan_distance}[metric]
+
+
+def _expr_ranked(df: DataFrame, centroids: Centroids, vec_col: str, metric) -> DataFrame:
+    """Rows with ``_ranked``: every centroid as ``struct(d, neg_id)`` sorted by distance,
+    then higher cluster id, computed by a user-supplied metric expression.
+
+    The centroid set is written into the plan as a literal (its size is checked), so
+    the job stays a projection: no join and no shuffle.
+    """
+    if centroids.k * max(centroids.dim, 1) > MAX_EXPRESSION_VALUES:
+        raise ValueError("centroid set too large for an expression metric; choose a smaller k")
+    fn = metric_expression(metric)
+    lit_cents = F.array(*[
+        F.struct(F.lit(int(cid)).alias("cid"),
+                 F.array(*[F.lit(float(v)) for v in vec]).cast("array<double>").alias("c"))
+        for cid, vec in zip(centroids.ids, centroids.matrix)])
+    scored = F.transform(lit_cents, lambda c: F.struct(
+        F.coalesce(fn(F.col(vec_col), c["c"]), F.lit(float("inf"))).alias("d"),
+        (-c["cid"]).alias("neg_id")))
+    return df.withColumn("_ranked", F.array_sort(scored))
+
+
+def _expr_nearest(df: DataFrame, centroids: Centroids, m: int, vec_col: str, metric,
+                  keep: list[str]) -> DataFrame:
+    ranked = _expr_ranked(df.select(*list(dict.fromkeys(keep + [vec_col]))), centroids, vec_col, metric)
+    out = ranked.select(*keep, F.posexplode(F.slice("_ranked", 1, m)).alias("pos", "best"))
+    return out.select(*keep, (F.col("pos") + 1).cast("int").alias("probe"),
+                      (-F.col("best.neg_id")).cast("int").alias("cluster_id"),
+                      F.col("best.d").alias("distance"))
+
+
 _PROBE_FIELDS = [T.StructField("probe", _INT), T.StructField("cluster_id", _INT),
                  T.StructField("distance", _DBL)]
 
@@ -240,6 +283,8 @@ def assign_clusters(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     too large to broadcast is scored block by block over the distinct vectors instead.
     """
     keep = keep if keep is not None else df.columns
+    if callable(metric):
+        return _expr_nearest(df, centroids, 1, vec_col, metric, keep).drop("probe")
     if not _fits(centroids):
         best = _blocked_nearest(df, centroids, 1, vec_col, metric).drop("probe")
         return _join_back(df, best, vec_col, keep, ["cluster_id", "distance"])
@@ -254,6 +299,8 @@ def nearest_clusters(df: DataFrame, centroids: Centroids, m: int, vec_col: str =
     """The ``m`` nearest centroids of every row, one row each: adds ``probe`` (1 = nearest),
     ``cluster_id`` and ``distance``. Equal distances put the higher cluster id first."""
     keep = keep if keep is not None else df.columns
+    if callable(metric):
+        return _expr_nearest(df, centroids, m, vec_col, metric, keep)
     if not _fits(centroids):
         best = _blocked_nearest(df, centroids, m, vec_col, metric)
         return _join_back(df, best, vec_col, keep, ["probe", "cluster_id", "distance"])
@@ -286,6 +333,15 @@ def silhouette_scores(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     both distances are 0. Pass only the non-empty centroids.
     """
     keep = keep if keep is not None else df.columns
+    if callable(metric):
+        ranked = _expr_ranked(df.select(*list(dict.fromkeys(keep + [vec_col]))), centroids,
+                              vec_col, metric)
+        a, b = F.get(F.col("_ranked"), 0)["d"], F.get(F.col("_ranked"), 1)["d"]
+        top = F.greatest(a, b)
+        return ranked.select(
+            *keep, (-F.get(F.col("_ranked"), 0)["neg_id"]).cast("int").alias("cluster_id"),
+            a.alias("a"),
+            F.when(b.isNull() | (top == 0), F.lit(None)).otherwise((b - a) / top).alias("silhouette"))
     if not _fits(centroids):
         best = _blocked_nearest(df, centroids, 2, vec_col, metric)
         per_vec = best.groupBy("_v").agg(
@@ -366,7 +422,7 @@ def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     """
     spark = df.sparkSession
     ship_package(spark)
-    if not _fits(centroids):
+    if callable(metric) or not _fits(centroids):
         return _blocked_stats(df, centroids, vec_col, metric)
     bc = centroids.broadcast(spark)
     schema = T.StructType([T.StructField("cluster_id", _INT), T.StructField("pos", _INT),
@@ -393,9 +449,10 @@ def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
     return ClusterStats(centroids.ids.copy(), counts.astype(np.int64), sums, rss)
 
 
-def _blocked_stats(df: DataFrame, centroids: Centroids, vec_col: str, metric: str) -> ClusterStats:
-    """:func:`cluster_stats` for a centroid set too large to broadcast: rows are assigned
-    block by block and summed per cluster with Spark's partial aggregation."""
+def _blocked_stats(df: DataFrame, centroids: Centroids, vec_col: str, metric) -> ClusterStats:
+    """:func:`cluster_stats` by a Spark aggregation: for a user-supplied metric, or a
+    centroid set too large to broadcast (rows are then assigned block by block). Vectors
+    are summed per cluster with Spark's partial aggregation."""
     assigned = assign_clusters(df.select(vec_col), centroids, vec_col, metric)
     assigned = assigned.where(F.col("cluster_id").isNotNull())
     sums = sum_vectors_by(assigned, ["cluster_id"], vec_col, "total", "n_rows")

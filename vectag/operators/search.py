@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectag.functions import euclidean_distance, manhattan_distance, tag_key
+from vectag.functions import tag_key
 from vectag.operators import kernels
-from vectag.operators.assign import assign_clusters, nearest_clusters
+from vectag.operators.assign import assign_clusters, metric_expression, nearest_clusters
 from vectag.operators.model import Centroids
 from vectag.session import ship_package
 
@@ -89,7 +89,7 @@ def candidate_items(routes: DataFrame, index: ClusterIndex, query_id: str = "que
     The output has one row per (query, member) pair by definition, so it is an
     equi-join on ``cluster_id``; adaptive execution splits clusters that are skewed.
     """
-    dist = euclidean_distance if index.metric == "euclidean" else manhattan_distance
+    dist = metric_expression(index.metric)
     q = routes.select(query_id, F.col("vec").alias("qvec"), "cluster_id")
     return (
         q.join(index.items.select("id", "vec", "cluster_id"), "cluster_id")
@@ -171,6 +171,8 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     ``item_counts`` (items per cluster) sizes the item buckets; it is counted when not
     given. Queries per cluster are counted with one k-row aggregate.
     """
+    if callable(metric):
+        return _top_n_by_expression(routes, items, n, metric, query_id, exclude_col)
     spark = routes.sparkSession
     ship_package(spark)
     qid_type = routes.schema[query_id].dataType
@@ -228,6 +230,34 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     )
 
 
+def _top_n_by_expression(routes: DataFrame, items: DataFrame, n: int, metric, query_id: str,
+                         exclude_col: str | None) -> DataFrame:
+    """Top-n search with a user-supplied metric expression.
+
+    A metric written as a Spark expression cannot run in the vectorised kernel, so each
+    query meets every member of its clusters in an equi-join on ``cluster_id`` and the
+    per-query window keeps the best n (Spark applies the limit before the shuffle).
+    This is the slow path; the built-in metrics use the bucketed kernel.
+    """
+    q_cols = [F.col(query_id).alias("query_id"), F.col("vec").alias("qvec"),
+              F.col("cluster_id").cast("int").alias("cluster_id")]
+    if exclude_col:
+        q_cols.append(F.col(exclude_col).cast("long").alias("exclude_id"))
+    q = routes.select(*q_cols)
+    it = items.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("tags").alias("tags"),
+                      F.col("cluster_id").cast("int").alias("cluster_id"))
+    pairs = q.join(it, "cluster_id")
+    if exclude_col:
+        pairs = pairs.where(F.col("id") != F.col("exclude_id"))
+    pairs = pairs.select("query_id", "id", "tags", metric(F.col("vec"), F.col("qvec")).alias("distance"),
+                         tag_key("tags").alias("tag_key"))
+    w = Window.partitionBy("query_id").orderBy("distance", "id", "tag_key")
+    return (
+        pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        .select(F.col("query_id").alias(query_id), "rank", "id", "distance", "tags")
+    )
+
+
 def central_items(index: ClusterIndex, n: int = 4, decimals: int = 9) -> DataFrame:
     """The ``n`` members of every cluster nearest its centroid.
 

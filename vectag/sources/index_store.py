@@ -68,16 +68,18 @@ def save_index(index: ClusterIndex, path: str, rows_per_file: int = ROWS_PER_FIL
         .select("id", "vec", "tags", "distance", "cluster_id")
         .write.mode("errorifexists").partitionBy("cluster_id").parquet(f"{base}/items")
     )
-    meta = {"metric": index.metric, "dimension": int(index.centroids.dim), "k": int(index.centroids.k)}
+    metric = index.metric if isinstance(index.metric, str) else getattr(index.metric, "__name__", "custom")
+    meta = {"metric": metric, "dimension": int(index.centroids.dim), "k": int(index.centroids.k)}
     write_text_file(spark, f"{base}/_index.json", json.dumps(meta))
 
 
-def load_index(spark: SparkSession, path: str) -> ClusterIndex:
+def load_index(spark: SparkSession, path: str, metric=None) -> ClusterIndex:
     """Read an index folder written by :func:`save_index`.
 
     The items are read with their declared schema, so filtering on ``cluster_id``
     prunes to the matching folders. A folder without its metric or dimension entry is
-    rejected.
+    rejected. An index built with a user-supplied metric records only its name; pass
+    the same callable as ``metric`` to search it.
     """
     base = path.rstrip("/")
     text = read_text_file(spark, f"{base}/_index.json")
@@ -97,7 +99,11 @@ def load_index(spark: SparkSession, path: str) -> ClusterIndex:
     order = np.argsort(ids, kind="stable")
     items = spark.read.schema(ITEMS_SCHEMA).parquet(f"{base}/items").select(
         "id", "vec", "tags", "cluster_id", "distance")
-    return ClusterIndex(centroids, sizes[order], items, meta["metric"])
+    if metric is None:
+        if meta["metric"] not in ("euclidean", "manhattan"):
+            raise ValueError(f"index uses the metric {meta['metric']!r}; pass it as metric=")
+        metric = meta["metric"]
+    return ClusterIndex(centroids, sizes[order], items, metric)
 
 
 def load_index_items(spark: SparkSession, path: str, cluster_ids: list[int] | None = None) -> DataFrame:
