@@ -70,3 +70,18 @@ def test_fetch_media_records_errors(spark):
     assert set(out) == {"https://h.example/ok.jpg", "http://h.example/slow.jpg"}
     assert bytes(out["https://h.example/ok.jpg"]["content"]) == JPEG
     assert out["http://h.example/slow.jpg"]["error"].startswith("TimeoutError")
+
+
+def test_read_media_from_files(spark, tmp_path):
+    from vectag.sources.media import read_media
+
+    # Made-up files for the test.
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "a.JPG").write_bytes(JPEG)
+    (tmp_path / "b.png").write_bytes(PNG)
+    (tmp_path / "c.jpeg").write_bytes(b"")
+    (tmp_path / "notes.txt").write_bytes(b"text")
+    rows = {r["uri"].rsplit("/", 1)[-1]: (bytes(r["content"]), r["error"])
+            for r in read_media(spark, str(tmp_path)).collect()}
+    # Spark's file sources skip zero-length files, so the empty upload is not listed.
+    assert rows == {"a.JPG": (JPEG, None), "b.png": (PNG, None)}

@@ -46,7 +46,11 @@ def media_from_listing(listing: DataFrame) -> DataFrame:
 
 
 def read_media(spark: SparkSession, path: str) -> DataFrame:
-    """Image files under ``path`` (searched recursively) as ``uri, content, error``."""
+    """Image files under ``path`` (searched recursively) as ``uri, content, error``.
+
+    Spark's file sources skip zero-length files, so an empty upload is absent here; a
+    listing table that records it gets ``error = 'empty'`` from :func:`media_from_listing`.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return media_from_listing(listing)
 

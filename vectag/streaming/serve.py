@@ -61,15 +61,28 @@ def _batch_writer(sink: str, answer: Callable[[DataFrame], DataFrame | tuple[Dat
     return write
 
 
+def _dedup(rows: DataFrame, keys: list[str], time_col: str | None, lateness: str | None) -> DataFrame:
+    """Drop repeats of ``keys``. Without ``lateness`` the seen keys are kept for good, so
+    any late retry is caught; with it (e.g. ``"7 days"``) state older than the
+    watermark on ``time_col`` is dropped, which bounds the state on endless streams."""
+    if lateness is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(keys)
+
+
 def serve_recommendations(queries: DataFrame, index: ClusterIndex, sink: str, checkpoint: str,
                           dim: int, n: int = 4, query_id: str = "query_id",
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, time_col: str = "asked_at",
+                          lateness: str | None = None) -> StreamingQuery:
     """Answer a stream of query vectors against a fixed index.
 
     Rows with unusable vectors are skipped; a query id answered once is never answered
-    again. Answers ``query_id, rank, tag, freq`` are appended under ``sink``.
+    again (within ``lateness`` of the newest ``time_col`` when that is given). Answers
+    ``query_id, rank, tag, freq`` are appended under ``sink``.
     """
-    fresh = valid_vectors(queries, dim).select(query_id, "vec").dropDuplicates([query_id])
+    cols = [query_id, "vec"] + ([time_col] if lateness else [])
+    fresh = _dedup(valid_vectors(queries, dim).select(*cols), [query_id], time_col, lateness)
+    fresh = fresh.select(query_id, "vec")
     writer = _batch_writer(sink, lambda b: recommend(b, index, n, query_id=query_id))
     q = fresh.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
@@ -95,13 +108,15 @@ def serve_image_requests(requests: DataFrame, listing: DataFrame, index: Cluster
 
 
 def assign_stream(rows: DataFrame, index: ClusterIndex, sink: str, checkpoint: str, dim: int,
-                  keys: list[str], available_now: bool = True) -> StreamingQuery:
+                  keys: list[str], available_now: bool = True, time_col: str | None = None,
+                  lateness: str | None = None) -> StreamingQuery:
     """Assign a stream of vectors to the index's non-empty clusters.
 
-    Unusable vectors are skipped and a repeat of ``keys`` adds nothing. Output rows are
-    ``keys..., cluster_id, distance`` in a Parquet file sink under ``sink``.
+    Unusable vectors are skipped and a repeat of ``keys`` adds nothing (within
+    ``lateness`` on ``time_col`` when given). Output rows are ``keys..., cluster_id,
+    distance`` in a Parquet file sink under ``sink``.
     """
-    fresh = valid_vectors(rows, dim).dropDuplicates(keys)
+    fresh = _dedup(valid_vectors(rows, dim), keys, time_col, lateness)
     assigned = assign_clusters(fresh, index.non_empty(), "vec", index.metric, keep=keys)
     q = (
         assigned.writeStream.format("parquet").option("path", sink)
