@@ -212,7 +212,9 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
         items.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("tags").alias("tags"),
                      F.col("cluster_id").cast("int").alias("cluster_id"), tag_key("tags").alias("tag_key"))
         .join(plan_df, "cluster_id")
-        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", "vec"), F.col("item_buckets")).cast("int"))
+        # The row position joins the hash so that exact copies of one item spread too.
+        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", F.monotonically_increasing_id()),
+                                 F.col("item_buckets")).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("query_buckets") - 1)))
         .drop("item_buckets", "query_buckets")
     )
