@@ -88,3 +88,67 @@ def test_silhouette_grade(spark, folder):
         assert 0 <= row["silhouette"] <= 1
         assert row["band"] == ("poor" if row["silhouette"] <= 0 else
                                "fair" if row["silhouette"] <= 0.5 else "good")
+
+
+def test_train_index_from_text_matches_numpy(spark, folder):
+    from vectag.plans import text_import
+
+    feats = text_import.read_feature_lines(spark, folder).collect()
+    tags = text_import.read_tag_lines(spark, folder).collect()
+    by_id = {}
+    for t in tags:
+        by_id.setdefault(t["id"], []).append(t["tags"])
+    ids, vecs = [], []
+    for f in feats:
+        for _ in by_id.get(f["id"], []):
+            ids.append(f["id"])
+            vecs.append(f["vec"])
+    x = np.array(vecs, dtype=float)
+    _i, _x, _t, cids, c = _tables(folder)
+    fin_ids, fin_c, _, _, _ = _lloyd(x, cids, c, "cosine")
+    pick, dist = _nearest(x, fin_ids, fin_c)
+    want = sorted(zip(ids, fin_ids[pick].tolist(), np.round(dist, 9).tolist()))
+    got = training.train_index_from_text(spark, folder).select(
+        "id", "cluster_id", F.round("distance", 9)).collect()
+    assert sorted((r[0], r[1], r[2]) for r in got) == want
+
+
+def test_recommend_from_media_matches_numpy(spark, folder):
+    import duckdb
+
+    from vectag.operators.embed import HistogramEncoder
+
+    ids, x, tags, cids, c = _tables(folder)
+    fin_ids, fin_c, _, _, _ = _lloyd(x, cids, c, "fixed", rounds=3)
+    pick, _ = _nearest(x, fin_ids, fin_c)
+    live = sorted(set(pick.tolist()))
+    con = duckdb.connect()
+    reqs = con.execute(f"SELECT request_id, image_ref FROM read_parquet('{folder}/image_requests.parquet')").fetchall()
+    files = {p: bytes(b) for p, b in con.execute(
+        f"SELECT path, content FROM read_parquet('{folder}/media_files.parquet')").fetchall()}
+    encoder = HistogramEncoder()
+    want = []
+    for rid, ref in reqs:
+        ref = (ref or "").strip()
+        if not ref or ref.lower().startswith(("http://", "https://")):
+            continue
+        uri = "file:" + ref if ref.startswith("/") else ref
+        if uri not in files or not uri.lower().endswith((".jpg", ".jpeg", ".png")):
+            continue
+        vec, err = encoder.encode([files[uri]])[0]
+        if err:
+            continue
+        q = np.array(vec)
+        dq = np.sqrt(((fin_c[live] - q) ** 2).sum(axis=1))
+        best = max(j for j in range(len(live)) if dq[j] == dq.min())
+        members = [j for j in range(len(ids)) if pick[j] == live[best]]
+        d = np.sqrt(((x[members] - q) ** 2).sum(axis=1))
+        nb = sorted(zip(d, [ids[j] for j in members], [" ".join(tags[j]) for j in members], members))[:4]
+        freq = {}
+        for *_rest, j in nb:
+            for t in tags[j]:
+                freq[t] = freq.get(t, 0) + 1
+        ranked = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))
+        want += [(rid, rank, t, f) for rank, (t, f) in enumerate(ranked, 1)]
+    got = _rows(media.recommend_from_media(spark, folder), ["request_id", "rank", "tag", "freq"])
+    assert got == sorted(want)
