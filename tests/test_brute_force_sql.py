@@ -1,4 +1,4 @@
-"""Each job checked against its reference SQL (DuckDB) on the small and the odd tables."""
+"""Each job checked against its brute-force SQL (DuckDB) on the small and the odd tables."""
 
 import datetime as dt
 import math
@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from vectag.plans import index, media, recommend, reference_sql, text_import, training, vectors
+from vectag.plans import index, media, recommend, brute_force_sql, text_import, training, vectors
 
 MODULES = [index, media, recommend, text_import, training, vectors]
 TABLES = ["photo_features", "photo_tags", "query_photos", "initial_centroids", "media_files",
@@ -51,11 +51,11 @@ def _duck(folder, sql):
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
-@pytest.mark.parametrize("scale", os.environ.get("REFERENCE_SQL_SCALES", "sf0.001,odd").split(","))
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+@pytest.mark.parametrize("scale", os.environ.get("BRUTE_FORCE_SQL_SCALES", "sf0.001,odd").split(","))
+@pytest.mark.parametrize("name", sorted(brute_force_sql.SQL_BY_QUERY))
+def test_job_matches_brute_force_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
-    cols, want = _duck(folder, reference_sql.ORACLES[name])
+    cols, want = _duck(folder, brute_force_sql.SQL_BY_QUERY[name])
     df = _job(name)(spark, folder)
     assert df.columns == cols
     got = [tuple(_norm(x) for x in r) for r in df.collect()]

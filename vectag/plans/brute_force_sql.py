@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalog jobs return.
+"""Brute-force SQL (DuckDB dialect) stating what the catalog jobs return.
 
 Each constant is a complete query over views named like the tables (``photo_features``,
 ``photo_tags``, ``query_photos``, ``initial_centroids``, ...). They are plain, brute-force
@@ -429,7 +429,7 @@ WHERE text <> '' AND len(fields) > 0 AND regexp_full_match(fields[1], '-?[0-9]+'
   AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL"""
 
 # Query name -> reference SQL.
-ORACLES = {
+SQL_BY_QUERY = {
     "assign_clusters": ASSIGN_CLUSTERS_SQL,
     "cluster_means": CLUSTER_MEANS_SQL,
     "cluster_rss": CLUSTER_RSS_SQL,

@@ -59,10 +59,10 @@ def resolve_image_requests(requests: DataFrame, listing: DataFrame,
                            ref_col: str = "image_ref") -> DataFrame:
     """Classify each request's image reference: ``request_id, uri, status, length``.
 
-    The reference is trimmed of white space. Null or empty is ``invalid``; ``http://`` or ``https://``
-    (any case) is ``remote``; otherwise it is a local path (a leading ``/`` gets a
-    ``file:`` prefix) that is ``found`` when a listed file has exactly that path,
-    else ``missing``. Only the listing's path and length are read.
+    The image reference is trimmed of white space. Null or empty is ``invalid``;
+    ``http://`` or ``https://`` (any case) is ``remote``; otherwise it is a local path
+    (a leading ``/`` gets a ``file:`` prefix) that is ``found`` when a listed file has
+    exactly that path, else ``missing``. Only the listing's path and length are read.
     """
     ref = F.trim(F.col(ref_col), F.lit(WHITESPACE))
     is_invalid = ref.isNull() | (ref == "")
