@@ -46,14 +46,14 @@ def estimate_k_table(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_cut(keyed: DataFrame, size: int) -> str | None:
-    """Largest hash prefix needed so that ``prefix <= cut`` keeps at least ``size`` rows.
+def _histogram(keyed: DataFrame) -> list:
+    """Rows per hash prefix, in prefix order: one aggregation job, at most 65,536 rows."""
+    return keyed.groupBy(F.substring("h", 1, _PREFIX).alias("p")).count().orderBy("p").collect()
 
-    One aggregation job; the histogram has at most 65,536 rows. None means all rows.
-    """
-    hist = (
-        keyed.groupBy(F.substring("h", 1, _PREFIX).alias("p")).count().orderBy("p").collect()
-    )
+
+def _cut(hist: list, size: int) -> str | None:
+    """Largest hash prefix needed so that ``prefix <= cut`` keeps at least ``size`` rows;
+    None means all rows."""
     total = 0
     for row in hist:
         total += row["count"]
@@ -62,6 +62,10 @@ def _prefix_cut(keyed: DataFrame, size: int) -> str | None:
     return None
 
 
+def _prefix_cut(keyed: DataFrame, size: int) -> str | None:
+    return _cut(_histogram(keyed), size)
+
+
 def sample_batch(vectors: DataFrame, size: int, seed: int, round_: int | None = 1,
                  id_col: str = "id", vec_col: str = "vec") -> DataFrame:
     """Exact-size seeded sample without replacement (all rows if there are fewer).
@@ -75,18 +79,25 @@ def sample_batch(vectors: DataFrame, size: int, seed: int, round_: int | None =
     return keyed.orderBy("h", id_col, vec_col).limit(size).drop("h")
 
 
-def init_centroids(vectors: DataFrame, k: int, seed: int, id_col: str = "id",
+def init_centroids(vectors: DataFrame, k: int | None, seed: int, id_col: str = "id",
                    vec_col: str = "vec") -> Centroids:
-    """The first ``k`` rows in seeded order become centroids 0 to k-1, in that order."""
+    """The first ``k`` rows in seeded order become centroids 0 to k-1, in that order.
+
+    With ``k=None`` the heuristic k of the row count is used; the count comes from the
+    same hash histogram, so no separate counting job runs.
+    """
     keyed = vectors.withColumn("h", order_key(id_col, seed))
-    cut = _prefix_cut(keyed, k)
+    hist = _histogram(keyed)
+    if k is None:
+        k = estimate_k(sum(row["count"] for row in hist))
+    cut = _cut(hist, k)
     if cut is not None:
         keyed = keyed.where(F.substring("h", 1, _PREFIX) <= F.lit(cut))
     rows = keyed.orderBy("h", id_col, vec_col).limit(k).select(vec_col).collect()
     return Centroids(np.arange(len(rows)), np.array([r[0] for r in rows], dtype=np.float64))
 
 
-def init_centroids_table(vectors: DataFrame, k: int, seed: int, id_col: str = "id",
+def init_centroids_table(vectors: DataFrame, k: int | None, seed: int, id_col: str = "id",
                          vec_col: str = "vec") -> DataFrame:
     """:func:`init_centroids` as a table ``(cluster_id, centroid)``."""
     return init_centroids(vectors, k, seed, id_col, vec_col).to_dataframe(vectors.sparkSession)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from vectag.operators import kernels
 from vectag.operators.assign import ClusterStats, assign_clusters, cluster_stats
 from vectag.operators.model import Centroids
-from vectag.operators.sampling import estimate_k, init_centroids, sample_batches
+from vectag.operators.sampling import init_centroids, sample_batches
 
 
 @dataclass
@@ -298,8 +298,7 @@ def fit(vectors: DataFrame, method: str = "kmeans", k: int = 0, iterations: int
     src = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
     with _Persisted(src) as data:
         if init is None:
-            kk = k if k > 0 else estimate_k(data.count())
-            init = init_centroids(data, kk, seed)
+            init = init_centroids(data, k if k > 0 else None, seed)
         if method == "kmeans":
             return kmeans(data, init, iterations, rss_tolerance, min_cosine, max_iterations, metric)
         if method == "minibatch":

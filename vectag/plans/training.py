@@ -37,9 +37,7 @@ def estimate_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def init_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The heuristic-k seeded sample of items that starts default training."""
-    items = catalog.items(spark, folder)
-    k = sampling.estimate_k(items.count())
-    return sampling.init_centroids_table(items, k, SEED)
+    return sampling.init_centroids_table(catalog.items(spark, folder), None, SEED)
 
 
 def sample_batch(spark: SparkSession, folder: str) -> DataFrame:
