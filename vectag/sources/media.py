@@ -99,35 +99,41 @@ def urllib_fetcher(timeout: float) -> Callable[[str], bytes]:
     return fetch
 
 
+def _fetch_one(fetch, url: str) -> tuple[bytes | None, str | None]:
+    try:
+        data = fetch(url)
+        return data, ("empty" if len(data) == 0 else None)
+    except Exception as exc:  # every failure becomes this row's error
+        return None, f"{type(exc).__name__}: {exc}"[:500]
+
+
 class _Fetch:
-    def __init__(self, fetcher_factory, timeout):
+    def __init__(self, fetcher_factory, timeout, concurrency):
         self.fetcher_factory, self.timeout = fetcher_factory, timeout
+        self.concurrency = concurrency
 
     def __call__(self, batches):
+        from concurrent.futures import ThreadPoolExecutor
+
         fetch = (self.fetcher_factory or urllib_fetcher)(self.timeout)
-        for pdf in batches:
-            contents, errors = [], []
-            for url in pdf["uri"]:
-                try:
-                    data = fetch(url)
-                    contents.append(data)
-                    errors.append("empty" if len(data) == 0 else None)
-                except Exception as exc:  # every failure becomes this row's error
-                    contents.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            yield pd.DataFrame({"uri": pdf["uri"], "content": contents, "error": errors})
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            for pdf in batches:
+                results = list(pool.map(lambda u: _fetch_one(fetch, u), pdf["uri"]))
+                yield pd.DataFrame({"uri": pdf["uri"], "content": [r[0] for r in results],
+                                    "error": [r[1] for r in results]})
 
 
 def fetch_media(uris: DataFrame, fetcher_factory: Callable[[float], Callable[[str], bytes]] | None = None,
-                timeout: float = 10.0, uri_col: str = "uri") -> DataFrame:
+                timeout: float = 10.0, uri_col: str = "uri", concurrency: int = 16) -> DataFrame:
     """Download every distinct http(s) URI on the executors: ``uri, content, error``.
 
-    Each URL is fetched once however often it is requested. ``fetcher_factory(timeout)``
-    builds the download function once per task (the standard library by default); a
-    failure, timeout or empty body is recorded in ``error`` and never fails the job.
+    Each URL is fetched once however often it is requested, and each task keeps up to
+    ``concurrency`` downloads in flight. ``fetcher_factory(timeout)`` builds the
+    download function once per task (the standard library by default); a failure,
+    timeout or empty body is recorded in ``error`` and never fails the job.
     """
     ship_package(uris.sparkSession)
     distinct = uris.select(F.col(uri_col).alias("uri")).where(
         F.lower(F.col("uri")).startswith("http://") | F.lower(F.col("uri")).startswith("https://")
     ).distinct()
-    return distinct.mapInPandas(_Fetch(fetcher_factory, timeout), MEDIA_SCHEMA)
+    return distinct.mapInPandas(_Fetch(fetcher_factory, timeout, concurrency), MEDIA_SCHEMA)
