@@ -40,3 +40,16 @@ def test_read_lines_numbers_lines(spark, tmp_path):
     p.write_text("a\nb\r\n\nc\n")
     got = [(r["line_no"], r["line"]) for r in read_lines(spark, str(p)).orderBy("line_no").collect()]
     assert got == [(1, "a"), (2, "b\r"), (3, ""), (4, "c")]
+
+
+def test_read_dump_files(spark, tmp_path):
+    from vectag.sources.text_dumps import read_tags, read_vectors
+
+    # Made-up dump files for the test.
+    (tmp_path / "f.csv").write_text("id,a,b\n1,0.5,1\n2,x,1\n3.9,2,2,\n")
+    (tmp_path / "t.txt").write_text("1 sea  sun\nbad sea\n3\n")
+    vecs = read_vectors(spark, str(tmp_path / "f.csv"), dim=2)
+    assert sorted((r["id"], r["vec"]) for r in vecs.rows.collect()) == [(1, [0.5, 1.0]), (3, [2.0, 2.0])]
+    assert vecs.rejects.count() == 1
+    tags = read_tags(spark, str(tmp_path / "t.txt"))
+    assert sorted((r["id"], r["tags"]) for r in tags.rows.collect()) == [(1, ["sea", "sun"]), (3, [])]

@@ -126,3 +126,12 @@ def test_fit_dispatch_and_validation(items):
         fit(items, method="other", k=2, iterations=1)
     with pytest.raises(ValueError):
         fit(items, batch_size=0)
+
+
+def test_mean_silhouette_worked_example(items):
+    from vectag.operators.assign import mean_silhouette
+
+    res = kmeans(items, _init([1, 0], [10, 10]), iterations=1)
+    row = mean_silhouette(items, res.centroids).first()
+    assert row["n"] == 6 and row["k"] == 2 and row["band"] == "good"
+    assert round(row["silhouette"], 6) == 0.897269

@@ -362,6 +362,21 @@ def silhouette_scores(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
                       drop_vec=vec_col not in keep)
 
 
+def mean_silhouette(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
+                    metric: str = "euclidean") -> DataFrame:
+    """Mean simplified silhouette against the non-empty centroids, with its grade:
+    one row ``n, k, silhouette, band`` (``poor`` <= 0 < ``fair`` <= 0.5 < ``good``).
+
+    Runs one pass to find the non-empty centroids, then a lazy scoring pass.
+    """
+    live = centroids.subset(cluster_stats(df, centroids, vec_col, metric).counts > 0)
+    scored = silhouette_scores(df.select(vec_col), live, vec_col, metric, keep=[])
+    s = F.col("silhouette")
+    band = F.when(s.isNull(), F.lit(None)).when(s <= 0, "poor").when(s <= 0.5, "fair").otherwise("good")
+    return scored.agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette")).select(
+        "n", F.lit(live.k).cast("int").alias("k"), "silhouette", band.alias("band"))
+
+
 @dataclass
 class ClusterStats:
     """Per-centroid totals of one assignment pass."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vectag.operators import aggregates, search
 from vectag.operators.embed import HistogramEncoder, embed_media as embed
 from vectag.operators.search import ClusterIndex
+from vectag.sources import index_store
 from vectag.sources import media as media_src
 
 N_NEIGHBOURS = 4
@@ -67,3 +68,21 @@ def recommend_for_requests(requests: DataFrame, listing: DataFrame, index: Clust
         .where(F.col("error").isNotNull())
     )
     return recs, errors
+
+
+def recommend_from_saved(queries: DataFrame, path: str, n: int = N_NEIGHBOURS, n_probe: int = 1,
+                         query_id: str = "query_id", metric=None) -> DataFrame:
+    """Recommend from an index stored with ``save_index``, without retraining.
+
+    Queries are routed against the stored centroids first; the distinct probed cluster
+    ids (at most k) then become a partition filter, so only those clusters' item files
+    are read.
+    """
+    stored = index_store.load_index(queries.sparkSession, path, metric)
+    routes = search.route_queries(queries, stored, n_probe)
+    probed = [r["cluster_id"] for r in routes.select("cluster_id").distinct().collect()
+              if r["cluster_id"] is not None]
+    pruned = ClusterIndex(stored.centroids, stored.sizes, search.cluster_members(stored, probed),
+                          stored.metric)
+    neighbours = search.nearest_items(routes, pruned, n, query_id)
+    return aggregates.rank_tags(aggregates.tag_frequencies(neighbours, query_id), query_id)

@@ -76,6 +76,12 @@ def build_index(items: DataFrame, centroids: Centroids, sizes: np.ndarray,
     return ClusterIndex(centroids, np.asarray(sizes), assigned, metric)
 
 
+def cluster_members(index: ClusterIndex, cluster_ids) -> DataFrame:
+    """The items of the chosen clusters. On an index read from storage the filter reaches
+    the scan as a partition filter, so only those clusters' files are read."""
+    return index.items.where(F.col("cluster_id").isin([int(c) for c in cluster_ids]))
+
+
 def route_queries(queries: DataFrame, index: ClusterIndex, n_probe: int = 1,
                   vec_col: str = "vec") -> DataFrame:
     """Each query's ``n_probe`` nearest non-empty clusters: adds ``probe``, ``cluster_id``

@@ -15,6 +15,7 @@ from vectag.operators import aggregates, search
 from vectag.operators.assign import silhouette_scores
 from vectag.operators.search import ClusterIndex, build_index
 from vectag.operators.training import TrainingResult, kmeans
+from vectag.operators.recommend import recommend_from_saved
 from vectag.plans import catalog
 from vectag.session import new_scratch_path
 from vectag.sources import index_store
@@ -46,8 +47,7 @@ def cluster_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, folder: str, cluster_ids=(0, 1, 2)) -> DataFrame:
     """Items of the chosen clusters: ``id, cluster_id, tags``."""
-    idx = standard_index(spark, folder)
-    return idx.items.where(F.col("cluster_id").isin(list(cluster_ids))).select(
+    return search.cluster_members(standard_index(spark, folder), cluster_ids).select(
         "id", "cluster_id", "tags")
 
 
@@ -89,14 +89,7 @@ def load_index(spark: SparkSession, folder: str, path: str | None = None) -> Dat
 
 def recommend_from_saved_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Answer the query table from a stored index, reading only the probed clusters."""
-    from vectag.operators.aggregates import rank_tags, tag_frequencies
     if path is None:
         path = new_scratch_path(spark, "index")
         index_store.save_index(standard_index(spark, folder), path)
-    stored = index_store.load_index(spark, path)
-    routes = search.route_queries(catalog.queries(spark, folder), stored, 1)
-    probed = [r["cluster_id"] for r in routes.select("cluster_id").distinct().collect()]
-    pruned = ClusterIndex(stored.centroids, stored.sizes,
-                          stored.items.where(F.col("cluster_id").isin(probed)), stored.metric)
-    neighbours = search.nearest_items(routes, pruned, 4)
-    return aggregates.rank_tags(aggregates.tag_frequencies(neighbours))
+    return recommend_from_saved(catalog.queries(spark, folder), path, 4)

@@ -4,11 +4,9 @@ training a saved index."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vectag.operators import sampling
-from vectag.operators.assign import silhouette_scores
-from vectag.operators.aggregates import silhouette_band
+from vectag.operators.assign import mean_silhouette
 from vectag.operators.search import build_index
 from vectag.operators.training import (
     TrainingResult,
@@ -154,12 +152,7 @@ def train_index_with_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     items = catalog.items(spark, folder)
     res = fit_model(items, method="kmeans", seed=SEED, min_cosine=MIN_COSINE,
                     max_iterations=MAX_ITERATIONS)
-    live = res.centroids.subset(res.sizes > 0)
-    scored = silhouette_scores(items.select("vec"), live, keep=[])
-    return scored.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette")
-    ).select("n", F.lit(live.k).cast("int").alias("k"), "silhouette",
-             silhouette_band(F.col("silhouette")).alias("band"))
+    return mean_silhouette(items.select("vec"), res.centroids)
 
 
 def train_index_from_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -121,3 +121,13 @@ def parse_tag_lines(lines: DataFrame, on_error: str = "drop") -> Parsed:
     )
     rejects = staged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
     return Parsed(rows, rejects)
+
+
+def read_vectors(spark: SparkSession, path: str, dim: int | None = 64, on_error: str = "drop") -> Parsed:
+    """Feature dump files under ``path`` parsed into ``(id, vec)`` rows (and rejects)."""
+    return parse_feature_lines(read_lines(spark, path), dim, on_error)
+
+
+def read_tags(spark: SparkSession, path: str, on_error: str = "drop") -> Parsed:
+    """Tag dump files under ``path`` parsed into ``(id, tags)`` rows (and rejects)."""
+    return parse_tag_lines(read_lines(spark, path), on_error)
