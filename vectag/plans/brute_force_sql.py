@@ -428,7 +428,37 @@ SELECT CAST(fields[1] AS BIGINT) AS id, fields[2:] AS tags FROM l
 WHERE text <> '' AND len(fields) > 0 AND regexp_full_match(fields[1], '-?[0-9]+')
   AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL"""
 
-# Query name -> reference SQL.
+SEARCH_RECALL_SQL = f"""WITH {STANDARD_INDEX}, {QUERIES},
+exact AS (
+  SELECT DISTINCT query_id, id FROM (
+    SELECT q.query_id, i.id,
+           row_number() OVER (PARTITION BY q.query_id
+                              ORDER BY list_distance(q.vec, i.vec), i.id, array_to_string(i.tags, ' '))
+             AS rank
+    FROM queries q, items i)
+  WHERE rank <= 4),
+probes AS (
+  SELECT q.query_id, c.cluster_id,
+         row_number() OVER (PARTITION BY q.query_id
+                            ORDER BY list_distance(q.vec, c.centroid), c.cluster_id DESC) AS probe
+  FROM queries q, live c),
+ranked AS (
+  SELECT q.query_id, x.id, p.probe,
+         row_number() OVER (PARTITION BY q.query_id, p.probe <= 1
+                            ORDER BY list_distance(q.vec, x.vec), x.id, x.tag_key) AS rank1,
+         row_number() OVER (PARTITION BY q.query_id
+                            ORDER BY list_distance(q.vec, x.vec), x.id, x.tag_key) AS rank3
+  FROM queries q JOIN probes p USING (query_id) JOIN idx x ON x.cluster_id = p.cluster_id
+  WHERE p.probe <= 3),
+one AS (SELECT DISTINCT query_id, id FROM ranked WHERE probe = 1 AND rank1 <= 4),
+three AS (SELECT DISTINCT query_id, id FROM ranked WHERE rank3 <= 4),
+per_query AS (
+  SELECT e.query_id, count(o.id) / count(*) AS r1, count(t.id) / count(*) AS r3
+  FROM exact e LEFT JOIN one o USING (query_id, id) LEFT JOIN three t USING (query_id, id)
+  GROUP BY e.query_id)
+SELECT count(*) AS queries, avg(r1) AS recall_one_probe, avg(r3) AS recall_three_probes FROM per_query"""
+
+# Query name -> brute-force SQL.
 SQL_BY_QUERY = {
     "assign_clusters": ASSIGN_CLUSTERS_SQL,
     "cluster_means": CLUSTER_MEANS_SQL,
@@ -477,4 +507,5 @@ SQL_BY_QUERY = {
     "minibatch_update_batch_mean": MINIBATCH_UPDATE_BATCH_MEAN_SQL,
     "minibatch_fixed": MINIBATCH_FIXED_SQL,
     "read_tag_lines": READ_TAG_LINES_SQL,
+    "search_recall": SEARCH_RECALL_SQL,
 }

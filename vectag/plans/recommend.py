@@ -129,3 +129,31 @@ def recommend_for_untagged_photos(spark: SparkSession, folder: str) -> DataFrame
         .groupBy("photo_id").agg(F.max_by("vec", "crawled_at").alias("vec"))
     )
     return recommend(latest, idx, query_id="photo_id")
+
+
+def search_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the exact answer the indexed search finds.
+
+    For every query, the share of its exact four nearest catalog items (by distinct
+    item id) that the indexed search returns with one probe and with three probes;
+    one row: ``queries, recall_one_probe, recall_three_probes`` (means over queries).
+    """
+    idx = standard_index(spark, folder)
+    queries = catalog.queries(spark, folder)
+    exact = exact_neighbours(queries, catalog.items(spark, folder), catalog.DIM)
+    truth = exact.select("query_id", "id").distinct()
+    found = []
+    for probes in (1, N_PROBES):
+        nb = search.nearest_items(search.route_queries(queries, idx, probes), idx, N_NEIGHBOURS)
+        found.append(nb.select("query_id", "id").distinct().withColumn(f"hit{probes}", F.lit(1)))
+    per_query = (
+        truth.join(found[0], ["query_id", "id"], "left").join(found[1], ["query_id", "id"], "left")
+        .groupBy("query_id").agg(
+            (F.count("hit1") / F.count(F.lit(1))).alias("r1"),
+            (F.count(f"hit{N_PROBES}") / F.count(F.lit(1))).alias("r3"))
+    )
+    return per_query.agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.avg("r1").alias("recall_one_probe"),
+        F.avg("r3").alias("recall_three_probes"),
+    )
