@@ -16,8 +16,9 @@ TABLES = ["photo_features", "photo_tags", "query_photos", "initial_centroids", "
 
 def _job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and fn.__module__ == m.__name__:
+            return fn
     raise KeyError(name)
 
 
