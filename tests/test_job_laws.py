@@ -152,3 +152,33 @@ def test_recommend_from_media_matches_numpy(spark, folder):
         want += [(rid, rank, t, f) for rank, (t, f) in enumerate(ranked, 1)]
     got = _rows(media.recommend_from_media(spark, folder), ["request_id", "rank", "tag", "freq"])
     assert got == sorted(want)
+
+
+def test_image_request_errors_match_python(spark, folder):
+    import duckdb
+
+    from vectag.operators.embed import HistogramEncoder
+
+    con = duckdb.connect()
+    reqs = con.execute(f"SELECT request_id, image_ref FROM read_parquet('{folder}/image_requests.parquet')").fetchall()
+    files = {p: bytes(b) for p, b in con.execute(
+        f"SELECT path, content FROM read_parquet('{folder}/media_files.parquet')").fetchall()}
+    want = []
+    for rid, ref in reqs:
+        ref = (ref or "").strip(" \t\n\r\f\v")
+        if not ref:
+            want.append((rid, "invalid"))
+        elif ref.lower().startswith(("http://", "https://")):
+            want.append((rid, "remote"))
+        else:
+            uri = "file:" + ref if ref.startswith("/") else ref
+            if uri not in files:
+                want.append((rid, "missing"))
+            elif uri.lower().endswith((".jpg", ".jpeg", ".png")):
+                err = HistogramEncoder().encode([files[uri]])[0][1]
+                if err:
+                    want.append((rid, err))
+            else:
+                want.append((rid, "undecodable"))
+    got = _rows(media.image_request_errors(spark, folder), ["request_id", "error"])
+    assert got == sorted(want)

@@ -61,9 +61,12 @@ def recommend_for_requests(requests: DataFrame, listing: DataFrame, index: Clust
     good = vectors.where(F.col("vec").isNotNull()).select(F.col("uri"), "vec")
     answers = recommend(good, index, n, query_id="uri")
     recs = found.join(answers, "uri").select("request_id", "rank", "tag", "freq")
+    encoded = vectors.select("uri", F.col("error").alias("encode_error"), F.lit(True).alias("read"))
     errors = (
-        resolved.join(vectors.select("uri", F.col("error").alias("encode_error")), "uri", "left")
+        resolved.join(encoded, "uri", "left")
         .select("request_id", F.when(F.col("status") != "found", F.col("status"))
+                # A found file that is not an image is never encoded.
+                .when(F.col("read").isNull(), F.lit("undecodable"))
                 .otherwise(F.col("encode_error")).alias("error"))
         .where(F.col("error").isNotNull())
     )

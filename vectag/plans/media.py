@@ -43,3 +43,12 @@ def recommend_from_media(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "image_requests"), read_table(spark, folder, "media_files"),
         standard_index(spark, folder))
     return recs
+
+
+def image_request_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every image request that gets no recommendation, with why: ``invalid``, ``remote``,
+    ``missing``, ``empty`` or ``undecodable``: ``request_id, error``."""
+    _recs, errors = recommend_for_requests(
+        read_table(spark, folder, "image_requests"), read_table(spark, folder, "media_files"),
+        standard_index(spark, folder))
+    return errors

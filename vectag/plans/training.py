@@ -164,3 +164,12 @@ def train_index_from_text(spark: SparkSession, folder: str, path: str | None = N
     res = kmeans(items, catalog.initial_centroids(spark, folder), min_cosine=MIN_COSINE,
                  max_iterations=MAX_ITERATIONS)
     return _save_and_read(spark, items, res, path)
+
+
+def minibatch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-round progress of cosine-rule mini-batch training (running counts): iteration,
+    centroids kept, and the least cosine between a centroid's old and new value (RSS is
+    only computed by the RSS rule, so it is null here)."""
+    res = _minibatch(spark, folder, min_cosine=MIN_COSINE, max_iterations=MAX_ITERATIONS,
+                     update="running", final_sizes=False)
+    return res.history_table(spark)
