@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vectag.operators import aggregates, search
 from vectag.operators.embed import HistogramEncoder, embed_media as embed
 from vectag.operators.search import ClusterIndex
+from vectag.session import scratch_dir
 from vectag.sources import index_store
 from vectag.sources import media as media_src
 
@@ -50,14 +51,18 @@ def recommend_for_requests(requests: DataFrame, listing: DataFrame, index: Clust
     """Recommendations for image requests, and the requests that got none with why.
 
     Each request is resolved to a listed file; every distinct found file is read and
-    encoded once, routed and voted on; the answers go back to each request naming it.
+    encoded once (the vectors are checkpointed, so no file is encoded twice), routed and
+    voted on; the answers go back to each request naming it.
     Returns ``(request_id, rank, tag, freq)`` and ``(request_id, error)``.
     """
     resolved = media_src.resolve_image_requests(requests, listing)
     found = resolved.where(F.col("status") == "found").select("request_id", "uri")
     wanted = found.select(F.col("uri").alias("path")).distinct()
     files = media_src.media_from_listing(listing.join(wanted, "path", "left_semi"))
-    vectors = embed(files, encoder_factory)
+    # Encoding is the expensive step and its result feeds the search and the error
+    # table, so it runs once and is kept in the shared checkpoint folder.
+    scratch_dir(requests.sparkSession)
+    vectors = embed(files, encoder_factory).checkpoint(eager=True)
     good = vectors.where(F.col("vec").isNotNull()).select(F.col("uri"), "vec")
     answers = recommend(good, index, n, query_id="uri")
     recs = found.join(answers, "uri").select("request_id", "rank", "tag", "freq")
