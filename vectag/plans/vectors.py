@@ -14,6 +14,7 @@ from vectag.operators import aggregates
 from vectag.operators.assign import assign_clusters as assign, centroid_measures, cluster_stats
 from vectag.operators.assign import silhouette_scores
 from vectag.operators.items import lookup_items as lookup, project_vectors as project
+from vectag.operators.model import MAX_BROADCAST_BYTES
 from vectag.plans import catalog
 from vectag.session import new_scratch_path
 from vectag.sources.tables import read_table
@@ -110,7 +111,9 @@ def vector_scale(spark: SparkSession, folder: str) -> DataFrame:
 def centroid_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable vector minus its nearest initial centroid."""
     init = catalog.initial_centroids(spark, folder)
-    cents = F.broadcast(init.to_dataframe(spark))
+    cents = init.to_dataframe(spark)
+    if init.nbytes <= MAX_BROADCAST_BYTES:
+        cents = F.broadcast(cents)
     assigned = assign(catalog.valid_features(spark, folder), init)
     return assigned.join(cents, "cluster_id").select(
         "photo_id", "crawled_at", "cluster_id", vector_subtract("vec", "centroid").alias("residual"))
