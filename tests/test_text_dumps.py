@@ -53,3 +53,24 @@ def test_read_dump_files(spark, tmp_path):
     assert vecs.rejects.count() == 1
     tags = read_tags(spark, str(tmp_path / "t.txt"))
     assert sorted((r["id"], r["tags"]) for r in tags.rows.collect()) == [(1, ["sea", "sun"]), (3, [])]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    # Made-up text files, read in tiny splits so that each file spans several tasks.
+    texts = {"a.txt": "".join(f"line {i}\n" for i in range(1, 60)) + "\r\n\nlast",
+             "b.txt": "one\ntwo\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "37")
+    try:
+        got = sorted((r["file"].rsplit("/", 1)[-1], r["line_no"], r["line"])
+                     for r in read_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = []
+    for name, text in texts.items():
+        parts = text.split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        want += [(name, i + 1, line) for i, line in enumerate(parts)]
+    assert got == sorted(want)

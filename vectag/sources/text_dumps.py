@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
@@ -43,18 +43,30 @@ class Parsed:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``file, line_no, line`` rows (line numbers from 1 within each file).
+    """Text files as ``file, line_no, line`` rows, numbered from 1 within each file.
 
-    Numbering needs each file's lines in order, so files are read whole
-    (``wholetext``) and split; this suits dumps of moderate file size.
+    Files are read split by split like any text source (lines are cut at ``\n`` only,
+    so carriage returns stay for the parsers). A line's number is the count of lines
+    in the file's earlier splits plus its position in its own split: the per-split
+    counts are a small table (one row per split) summed in split order, and the
+    position comes from the row's id within its task, which rises by one per row.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.split("value", "\n").alias("parts"))
-    lines = whole.select("file", F.size("parts").alias("n"),
-                         F.posexplode("parts").alias("pos", "line"))
-    # A final newline leaves one empty element after it, which is not a line.
-    lines = lines.where((F.col("pos") < F.col("n") - 1) | (F.col("line") != ""))
-    return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("file", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"),
+    ).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return raw.join(blocks, ["file", "block"]).select(
+        "file",
+        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),
+        "line",
+    )
 
 
 def _strip_cr(line: Column) -> Column:
