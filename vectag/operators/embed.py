@@ -18,7 +18,6 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectag.session import ship_package
@@ -128,8 +127,3 @@ def embed_media(media: DataFrame, encoder_factory: Callable[[], object]) -> Data
     ship_package(media.sparkSession)
     cols = ["uri", "content"] + (["error"] if "error" in media.columns else [])
     return media.select(*cols).mapInPandas(_Embed(encoder_factory), EMBEDDING_SCHEMA)
-
-
-def with_vector_status(embedded: DataFrame) -> DataFrame:
-    """Embedded rows split by outcome: adds ``ok`` (vector present)."""
-    return embedded.withColumn("ok", F.col("vec").isNotNull())

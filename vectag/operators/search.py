@@ -114,9 +114,8 @@ _CAND_FIELDS = [
 class _GroupTopN:
     """Per (cluster, item bucket, query bucket) group: each query's best n items."""
 
-    def __init__(self, n: int, metric: str, dim: int, qid_type: T.DataType, has_exclude: bool):
-        self.n, self.metric, self.dim = n, metric, dim
-        self.qid_type, self.has_exclude = qid_type, has_exclude
+    def __init__(self, n: int, metric: str, dim: int, has_exclude: bool):
+        self.n, self.metric, self.dim, self.has_exclude = n, metric, dim, has_exclude
 
     def __call__(self, qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         cols = ["query_id", "id", "distance", "tags", "tag_key"]
@@ -228,7 +227,7 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     cands = (
         q.groupBy("cluster_id", "ib", "qb")
         .cogroup(it.groupBy("cluster_id", "ib", "qb"))
-        .applyInPandas(_as_function(_GroupTopN(n, metric, dim, qid_type, bool(exclude_col))),
+        .applyInPandas(_as_function(_GroupTopN(n, metric, dim, bool(exclude_col))),
                        out_schema)
     )
     w = Window.partitionBy("query_id").orderBy("distance", "id", "tag_key")
