@@ -85,3 +85,34 @@ def test_read_media_from_files(spark, tmp_path):
             for r in read_media(spark, str(tmp_path)).collect()}
     # Spark's file sources skip zero-length files, so the empty upload is not listed.
     assert rows == {"a.JPG": (JPEG, None), "b.png": (PNG, None)}
+
+
+def test_onnx_encoder_runs_on_executors(spark):
+    import functools
+    import os
+
+    import numpy as np
+    import onnxruntime
+
+    from vectag.operators.embed import OnnxEncoder
+
+    model = os.path.join(os.path.dirname(onnxruntime.__file__), "datasets", "sigmoid.onnx")
+
+    def decode(content):
+        # A made-up decoder for the test: the first 20 bytes as a 4 x 5 image.
+        if not content.startswith(b"\xff\xd8\xff"):
+            raise ValueError("not a JPEG")
+        return np.frombuffer(content[:20].ljust(20, b"\0"), dtype=np.uint8).reshape(4, 5) / 255.0
+
+    # Made-up file bytes: three JPEG-marked files (the sample model takes batches of 3),
+    # one junk file and one empty file.
+    files = [(f"f{i}.jpg", JPEG[:4] + bytes([i * 40]) * 30 + JPEG[-2:]) for i in range(3)]
+    files += [("junk.jpg", JUNK), ("empty.jpg", b"")]
+    media = spark.createDataFrame(files, "uri string, content binary").coalesce(1)
+    factory = functools.partial(OnnxEncoder, model, decode, None, 3)
+    out = {r["uri"]: r for r in embed_media(media, factory).collect()}
+    for uri, content in files[:3]:
+        x = np.frombuffer(content[:20], dtype=np.uint8).astype(np.float32) / 255.0
+        assert np.allclose(out[uri]["vec"], 1 / (1 + np.exp(-x)), atol=1e-6)
+    assert out["junk.jpg"]["vec"] is None and out["junk.jpg"]["error"].startswith("undecodable")
+    assert out["empty.jpg"]["error"] == "empty"

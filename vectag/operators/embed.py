@@ -67,7 +67,9 @@ class OnnxEncoder:
 
     ``decode(content) -> float32 array`` shaped as the model's input (without the batch
     axis) must be supplied, since image codecs are outside this library. The output
-    named ``output_name`` (the first by default) is flattened into the vector.
+    named ``output_name`` (the first by default) is flattened into the vector. Pass it
+    to :func:`embed_media` as ``functools.partial(OnnxEncoder, model_path, decode)`` so
+    that each task loads the model once.
     """
 
     def __init__(self, model_path: str, decode: Callable[[bytes], np.ndarray],
