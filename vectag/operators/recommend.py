@@ -91,6 +91,6 @@ def recommend_from_saved(queries: DataFrame, path: str, n: int = N_NEIGHBOURS, n
     probed = [r["cluster_id"] for r in routes.select("cluster_id").distinct().collect()
               if r["cluster_id"] is not None]
     pruned = ClusterIndex(stored.centroids, stored.sizes, search.cluster_members(stored, probed),
-                          stored.metric)
+                          stored.metric, clustered=True)
     neighbours = search.nearest_items(routes, pruned, n, query_id)
     return aggregates.rank_tags(aggregates.tag_frequencies(neighbours, query_id), query_id)

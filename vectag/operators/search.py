@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,9 @@ class ClusterIndex:
     sizes: np.ndarray
     items: DataFrame
     metric: str = "euclidean"
+    # True when the items are stored grouped by cluster (an index read from storage), so
+    # that a task's items come from one or a few clusters.
+    clustered: bool = False
 
     def non_empty(self) -> Centroids:
         """Centroids with at least one item: the only ones queries are routed to."""
@@ -160,7 +164,16 @@ def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
     query gets fewer than ``n`` rows when its clusters are smaller. With
     ``exclude_col``, items whose id equals that column's value are skipped. Output:
     ``query_id, rank, id, distance, tags``.
+
+    On an index stored grouped by cluster, a query side within ``MAX_QUERY_BROADCAST_BYTES``
+    is broadcast and the items are searched where they lie, without a shuffle; otherwise
+    queries and items meet in the bucketed co-grouped search.
     """
+    if index.clustered and not callable(index.metric):
+        plan = broadcast_plan(routes, index.centroids.dim, query_id, exclude_col)
+        if plan is not None:
+            return _top_n_broadcast(plan, routes, index.items, n, index.metric,
+                                    index.centroids.dim, query_id)
     return top_n_by_group(routes, index.items, n, index.metric, index.centroids.dim,
                           index.size_of(), query_id, exclude_col,
                           item_bucket_rows, query_bucket_rows)
@@ -237,6 +250,105 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     )
 
 
+# Largest routed query side (vectors and ids) broadcast for a search over stored items.
+MAX_QUERY_BROADCAST_BYTES = 256 << 20
+
+
+def broadcast_plan(routes: DataFrame, dim: int, query_id: str = "query_id",
+                   exclude_col: str | None = None):
+    """Routed queries grouped by cluster, ready to broadcast, or None when too many.
+
+    The size is checked with a count first; only a query side within
+    ``MAX_QUERY_BROADCAST_BYTES`` is collected.
+    """
+    per_row = dim * 8 + 64
+    if routes.count() * per_row > MAX_QUERY_BROADCAST_BYTES:
+        return None
+    cols = [F.col(query_id).alias("query_id"), F.col("vec"), F.col("cluster_id")]
+    if exclude_col:
+        cols.append(F.col(exclude_col).cast("long").alias("exclude_id"))
+    table = routes.select(*cols).where(F.col("cluster_id").isNotNull()).toArrow()
+    cids = table.column("cluster_id").to_numpy()
+    qids = np.array(table.column("query_id").to_pylist(), dtype=object)
+    mat, _ok = kernels.list_to_matrix(table.column("vec"), dim)
+    excl = table.column("exclude_id").to_numpy() if exclude_col else None
+    plan = {}
+    for cid in np.unique(cids):
+        rows = np.nonzero(cids == cid)[0]
+        plan[int(cid)] = (qids[rows], mat[rows], None if excl is None else excl[rows])
+    return plan
+
+
+class _BroadcastTopN:
+    """Per task: a running top-n (ties kept) of the task's items for every broadcast query
+    of the items' clusters, emitted once the task's items are consumed."""
+
+    def __init__(self, bc, n: int, metric: str, dim: int, qid_arrow_type):
+        self.bc, self.n, self.metric, self.dim = bc, n, metric, dim
+        self.qid_arrow_type = qid_arrow_type
+
+    def _prune(self, cand: pd.DataFrame) -> pd.DataFrame:
+        cand = cand.sort_values(["query_id", "distance"], kind="stable")
+        pos = cand.groupby("query_id", sort=False).cumcount()
+        nth = cand.loc[pos == self.n - 1, ["query_id", "distance"]].set_index("query_id")["distance"]
+        cut = cand["query_id"].map(nth)
+        return cand[cut.isna() | (cand["distance"] <= cut)]
+
+    def __call__(self, batches):
+        plan = self.bc.value
+        kept = None
+        for batch in batches:
+            cids = batch.column("cluster_id").to_numpy(zero_copy_only=False)
+            mat, _ok = kernels.list_to_matrix(batch.column("vec"), self.dim)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            keys = np.array(batch.column("tag_key").to_pylist(), dtype=object)
+            tags = np.array(batch.column("tags").to_pylist() + [None], dtype=object)[:-1]
+            parts = []
+            for cid in np.unique(cids):
+                if int(cid) not in plan:
+                    continue
+                qids, q, excl = plan[int(cid)]
+                rows = np.nonzero(cids == cid)[0]
+                qi, xi, dist = kernels.top_n_pairs(q, mat[rows], self.n, self.metric, excl,
+                                                   ids[rows] if excl is not None else None)
+                parts.append(pd.DataFrame({
+                    "query_id": qids[qi],
+                    "id": ids[rows][xi], "distance": dist, "tag_key": keys[rows][xi],
+                    "tags": tags[rows][xi]}))
+            if parts:
+                kept = self._prune(pd.concat(([kept] if kept is not None else []) + parts,
+                                             ignore_index=True))
+        if kept is None or len(kept) == 0:
+            return
+        yield pa.RecordBatch.from_pandas(
+            kept[["query_id", "id", "distance", "tags", "tag_key"]].reset_index(drop=True),
+            schema=pa.schema([("query_id", self.qid_arrow_type), ("id", pa.int64()),
+                              ("distance", pa.float64()), ("tags", pa.list_(pa.string())),
+                              ("tag_key", pa.string())]), preserve_index=False)
+
+
+def _top_n_broadcast(plan, routes: DataFrame, items: DataFrame, n: int, metric: str, dim: int,
+                     query_id: str) -> DataFrame:
+    """Top-n search with the routed queries broadcast: items stay where they are stored and
+    each task emits only its candidates; a per-query ranking merges the tasks."""
+    spark = routes.sparkSession
+    ship_package(spark)
+    qid_type = routes.schema[query_id].dataType
+    qid_arrow = pa.int64() if isinstance(qid_type, T.LongType) else (
+        pa.int32() if isinstance(qid_type, T.IntegerType) else pa.string())
+    bc = spark.sparkContext.broadcast(plan)
+    src = items.where(F.col("cluster_id").isin(list(plan))).select(
+        "id", "vec", "tags", F.col("cluster_id").cast("int").alias("cluster_id"),
+        tag_key("tags").alias("tag_key"))
+    out_schema = T.StructType([T.StructField("query_id", qid_type)] + _CAND_FIELDS)
+    cands = src.mapInArrow(_BroadcastTopN(bc, n, metric, dim, qid_arrow), out_schema)
+    w = Window.partitionBy("query_id").orderBy("distance", "id", "tag_key")
+    return (
+        cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        .select(F.col("query_id").alias(query_id), "rank", "id", "distance", "tags")
+    )
+
+
 def _top_n_by_expression(routes: DataFrame, items: DataFrame, n: int, metric, query_id: str,
                          exclude_col: str | None) -> DataFrame:
     """Top-n search with a user-supplied metric expression.

@@ -104,7 +104,7 @@ def load_index(spark: SparkSession, path: str, metric=None) -> ClusterIndex:
         if meta["metric"] not in ("euclidean", "manhattan"):
             raise ValueError(f"index uses the metric {meta['metric']!r}; pass it as metric=")
         metric = meta["metric"]
-    return ClusterIndex(centroids, sizes[order], items, metric)
+    return ClusterIndex(centroids, sizes[order], items, metric, clustered=True)
 
 
 def load_index_items(spark: SparkSession, path: str, cluster_ids: list[int] | None = None) -> DataFrame:
