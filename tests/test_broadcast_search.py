@@ -41,6 +41,14 @@ def test_broadcast_and_cogroup_agree(spark, tmp_path, monkeypatch):
     b = nearest_items(self_q, plain, 4, exclude_col="query_id")
     assert _rows(a) == _rows(b)
 
+    # The in-memory index (items not grouped by cluster) with the co-grouped search forced.
+    mem = build_index(items, res.centroids, res.sizes)
+    routes = route_queries(q, mem, 2)
+    broadcast = _rows(nearest_items(routes, mem, 5))
+    monkeypatch.setattr(search, "MAX_BROADCAST_CANDIDATES", 0)
+    assert _rows(nearest_items(routes, mem, 5)) == broadcast
+    monkeypatch.undo()
+
     # Beyond the size limit the co-grouped search is used.
     monkeypatch.setattr(search, "MAX_QUERY_BROADCAST_BYTES", 10)
     assert search.broadcast_plan(route_queries(q, stored, 1), 4) is None

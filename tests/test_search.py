@@ -54,7 +54,11 @@ def test_small_cluster_gives_fewer_neighbours(spark, index):
     assert _votes(recommend(q, index, 4)) == [("snow", 1)]
 
 
-def test_probing_every_cluster_equals_brute_force(spark):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_probing_every_cluster_equals_brute_force(spark, monkeypatch, in_place):
+    if not in_place:
+        # Force the bucketed co-grouped search, with tiny buckets.
+        monkeypatch.setattr(search, "MAX_BROADCAST_CANDIDATES", 0)
     rng = np.random.default_rng(7)
     n = 400
     vecs = rng.normal(size=(n, 3))

@@ -165,12 +165,17 @@ def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
     ``exclude_col``, items whose id equals that column's value are skipped. Output:
     ``query_id, rank, id, distance, tags``.
 
-    On an index stored grouped by cluster, a query side within ``MAX_QUERY_BROADCAST_BYTES``
-    is broadcast and the items are searched where they lie, without a shuffle; otherwise
-    queries and items meet in the bucketed co-grouped search.
+    A query side within ``MAX_QUERY_BROADCAST_BYTES`` is broadcast and the items are
+    searched where they lie, without a shuffle, when the candidates this emits stay
+    small: each item task emits at most n candidates (plus ties) per query of the
+    clusters it holds, so for items not grouped by cluster the bound is queries x item
+    tasks x n (``MAX_BROADCAST_CANDIDATES``). Otherwise queries and items meet in the
+    bucketed co-grouped search.
     """
-    if index.clustered and not callable(index.metric):
-        plan = broadcast_plan(routes, index.centroids.dim, query_id, exclude_col)
+    if not callable(index.metric):
+        tasks = 1 if index.clustered else index.items.rdd.getNumPartitions()
+        plan = broadcast_plan(routes, index.centroids.dim, query_id, exclude_col,
+                              MAX_BROADCAST_CANDIDATES // max(1, tasks * n))
         if plan is not None:
             return _top_n_broadcast(plan, routes, index.items, n, index.metric,
                                     index.centroids.dim, query_id)
@@ -250,19 +255,22 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     )
 
 
-# Largest routed query side (vectors and ids) broadcast for a search over stored items.
+# Largest routed query side (vectors and ids) broadcast for an in-place search.
 MAX_QUERY_BROADCAST_BYTES = 256 << 20
+# Most candidate rows an in-place search may emit before the final per-query ranking.
+MAX_BROADCAST_CANDIDATES = 50_000_000
 
 
 def broadcast_plan(routes: DataFrame, dim: int, query_id: str = "query_id",
-                   exclude_col: str | None = None):
+                   exclude_col: str | None = None, max_rows: int | None = None):
     """Routed queries grouped by cluster, ready to broadcast, or None when too many.
 
     The size is checked with a count first; only a query side within
-    ``MAX_QUERY_BROADCAST_BYTES`` is collected.
+    ``MAX_QUERY_BROADCAST_BYTES`` (and ``max_rows`` rows, when given) is collected.
     """
     per_row = dim * 8 + 64
-    if routes.count() * per_row > MAX_QUERY_BROADCAST_BYTES:
+    count = routes.count()
+    if count * per_row > MAX_QUERY_BROADCAST_BYTES or (max_rows is not None and count > max_rows):
         return None
     cols = [F.col(query_id).alias("query_id"), F.col("vec"), F.col("cluster_id")]
     if exclude_col:
@@ -329,8 +337,8 @@ class _BroadcastTopN:
 
 def _top_n_broadcast(plan, routes: DataFrame, items: DataFrame, n: int, metric: str, dim: int,
                      query_id: str) -> DataFrame:
-    """Top-n search with the routed queries broadcast: items stay where they are stored and
-    each task emits only its candidates; a per-query ranking merges the tasks."""
+    """Top-n search with the routed queries broadcast: items stay where they are and each
+    task emits only its candidates; a per-query ranking merges the tasks."""
     spark = routes.sparkSession
     ship_package(spark)
     qid_type = routes.schema[query_id].dataType
