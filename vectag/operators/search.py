@@ -172,15 +172,25 @@ def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
     tasks x n (``MAX_BROADCAST_CANDIDATES``). Otherwise queries and items meet in the
     bucketed co-grouped search.
     """
-    if not callable(index.metric):
-        tasks = 1 if index.clustered else index.items.rdd.getNumPartitions()
-        plan = broadcast_plan(routes, index.centroids.dim, query_id, exclude_col,
+    return search_groups(routes, index.items, n, index.metric, index.centroids.dim,
+                         index.size_of(), index.clustered, query_id, exclude_col,
+                         item_bucket_rows, query_bucket_rows)
+
+
+def search_groups(routes: DataFrame, items: DataFrame, n: int, metric, dim: int,
+                  item_counts: dict[int, int] | None = None, clustered: bool = False,
+                  query_id: str = "query_id", exclude_col: str | None = None,
+                  item_bucket_rows: int = ITEM_BUCKET_ROWS,
+                  query_bucket_rows: int = QUERY_BUCKET_ROWS) -> DataFrame:
+    """Exact top-n of queries against the items sharing their ``cluster_id``, choosing the
+    in-place broadcast search when its output is bounded, else the co-grouped grid."""
+    if not callable(metric):
+        tasks = 1 if clustered else items.rdd.getNumPartitions()
+        plan = broadcast_plan(routes, dim, query_id, exclude_col,
                               MAX_BROADCAST_CANDIDATES // max(1, tasks * n))
         if plan is not None:
-            return _top_n_broadcast(plan, routes, index.items, n, index.metric,
-                                    index.centroids.dim, query_id)
-    return top_n_by_group(routes, index.items, n, index.metric, index.centroids.dim,
-                          index.size_of(), query_id, exclude_col,
+            return _top_n_broadcast(plan, routes, items, n, metric, dim, query_id)
+    return top_n_by_group(routes, items, n, metric, dim, item_counts, query_id, exclude_col,
                           item_bucket_rows, query_bucket_rows)
 
 

@@ -83,14 +83,16 @@ def exact_neighbours(queries: DataFrame, items: DataFrame, dim: int, n: int = N_
                      query_id: str = "query_id") -> DataFrame:
     """Exact k-nearest-neighbour search over all items, without a cluster index.
 
-    The whole catalog is one search group, split into item and query buckets, so the
-    cost is queries x items distance computations spread over many tasks.
+    The whole catalog is one search group: with few queries they are broadcast and
+    every task ranks its own items; otherwise the group is split into item and query
+    buckets. Either way the cost is queries x items distance computations spread over
+    many tasks.
     """
     one = F.lit(0).cast("int").alias("cluster_id")
     routes = queries.select(query_id, "vec", one)
     cands = items.select("id", "vec", "tags", one)
     n_items = cands.count()
-    return search.top_n_by_group(routes, cands, n, "euclidean", dim, {0: n_items}, query_id)
+    return search.search_groups(routes, cands, n, "euclidean", dim, {0: n_items}, False, query_id)
 
 
 def exact_nearest_items(spark: SparkSession, folder: str) -> DataFrame:
