@@ -182,3 +182,21 @@ def test_image_request_errors_match_python(spark, folder):
                 want.append((rid, "undecodable"))
     got = _rows(media.image_request_errors(spark, folder), ["request_id", "error"])
     assert got == sorted(want)
+
+
+def test_tag_coverage_counts_leave_one_out_hits(spark, folder):
+    import duckdb
+
+    recs = recommend.recommend_tags_exclude_self(spark, folder).collect()
+    tags_of = {}
+    for r in recs:
+        tags_of.setdefault(r["query_id"], set()).add(r["tag"])
+    pairs = duckdb.connect().execute(
+        f"SELECT DISTINCT photo_id, crawl_tag FROM read_parquet('{folder}/photo_features.parquet')").fetchall()
+    want = {}
+    for pid, tag in pairs:
+        if pid in tags_of:
+            photos, hits = want.get(tag, (0, 0))
+            want[tag] = (photos + 1, hits + (tag in tags_of[pid]))
+    got = {r["crawl_tag"]: (r["photos"], r["hits"]) for r in recommend.tag_coverage(spark, folder).collect()}
+    assert got == want

@@ -159,3 +159,22 @@ def search_recall(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("r1").alias("recall_one_probe"),
         F.avg("r3").alias("recall_three_probes"),
     )
+
+
+def tag_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """A label-free quality measure of the recommender, per crawl tag.
+
+    Every catalog photo answered by :func:`recommend_tags_exclude_self` (its own item
+    left out) counts once per crawl tag it was found under; it is a hit when that crawl
+    tag is among its recommended hashtags. One row per crawl tag:
+    ``crawl_tag, photos, hits, coverage``.
+    """
+    recs = recommend_tags_exclude_self(spark, folder)
+    crawl = read_table(spark, folder, "photo_features").select(
+        F.col("photo_id").alias("query_id"), "crawl_tag").distinct()
+    answered = recs.select("query_id").distinct()
+    hits = recs.select("query_id", F.col("tag").alias("crawl_tag"), F.lit(1).alias("hit"))
+    per_photo = crawl.join(answered, "query_id").join(hits, ["query_id", "crawl_tag"], "left")
+    return per_photo.groupBy("crawl_tag").agg(
+        F.count(F.lit(1)).alias("photos"), F.count("hit").alias("hits"),
+    ).withColumn("coverage", F.col("hits") / F.col("photos"))
