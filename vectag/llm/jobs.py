@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.mixing import mix_sources
 from vectag.llm.pii import find_personal_data
+from vectag.llm.simhash import near_duplicates
 from vectag.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicate_exact(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near-duplicates it belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix of 150% of all words, weighted by source."""
     return mix_sources(read_table(spark, folder, "documents"))
