@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vectag.llm.common import remainder
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.mixing import mix_sources
 from vectag.llm.pii import find_personal_data
+from vectag.llm.quality import learn_quality, score_quality
 from vectag.llm.simhash import near_duplicates
+from vectag.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from vectag.sources.tables import read_table
 
 
+def toxic_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from three quarters of the labels; the rest is held out for measuring."""
+    return learn_lexicon(docs, labels.where(remainder(F.col("doc_id"), 4) != 2))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, and whether its label may be used to judge the score."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = toxic_lexicon(docs, read_table(spark, folder, "labels"))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", (remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy that stays of all texts equal to its own."""
     return deduplicate_exact(read_table(spark, folder, "documents"))
@@ -29,3 +46,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of the labels is held out for measuring."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = learn_quality(docs, labels.where(remainder(F.col("doc_id"), 5) != 0))
+    return score_quality(docs, model).select(
+        "doc_id", (remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
