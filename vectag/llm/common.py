@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,6 +52,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_chars: int = 4_0
             yield batch.slice(start)
 
 
+class Folding(dict):
+    """A table for ``str.translate`` that asks ``rule`` for each character once."""
+
+    def __init__(self, rule: Callable[[str], str | None]):
+        super().__init__()
+        self.rule = rule
+
+    def __missing__(self, code: int) -> str | None:
+        self[code] = self.rule(chr(code))
+        return self[code]
+
+
 def remainder(id_col: Column, divisor: int) -> Column:
     """CRC-32 of an identifier's decimal text modulo ``divisor``; splits rows into folds."""
     return F.pmod(F.crc32(id_col.cast("string").cast("binary")), F.lit(divisor))

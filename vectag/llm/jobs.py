@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vectag.llm.common import remainder
 from vectag.llm.exact_dedup import deduplicate_exact
+from vectag.llm.language import identify_languages, learn_languages
 from vectag.llm.mixing import mix_sources
 from vectag.llm.pii import find_personal_data
 from vectag.llm.quality import learn_quality, score_quality
@@ -38,6 +39,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = remainder(F.col("doc_id"), 5) == 0
+    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix of 150% of all words, weighted by source."""
     return mix_sources(read_table(spark, folder, "documents"))

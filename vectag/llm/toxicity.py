@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectag.llm.common import labelled_sample, map_arrow, slices, stored
+from vectag.llm.common import Folding, labelled_sample, map_arrow, slices, stored
 from vectag.llm.logistic import fit_logistic, probability
 from vectag.session import ship_package
 
@@ -44,18 +44,16 @@ LEAST_SHARE = 5e-5
 LEAST_RATIO = 6.0
 
 
-def _folded(code: int) -> str | None:
-    c = chr(code)
-    if 0xFF01 <= code <= 0xFF5E:  # full-width forms of ASCII
-        c = chr(code - 0xFEE0)
-    c = c.lower() if len(c.lower()) == 1 else c
-    c = c.translate(LOOKALIKES)
-    if code in INVISIBLE or 0x300 <= code < 0x370:  # or a combining mark
+def _folded(c: str) -> str | None:
+    if "\uff01" <= c <= "\uff5e":  # full-width forms of ASCII
+        c = chr(ord(c) - 0xFEE0)
+    if ord(c) in INVISIBLE or 0x300 <= ord(c) < 0x370:  # or a combining mark
         return None
+    c = c.lower().translate(LOOKALIKES)
     return c if c.isalpha() else " "
 
 
-FOLD = [_folded(code) for code in range(0x10000)]
+FOLD = Folding(_folded)
 
 
 def fold(text: str) -> str:
