@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_chars: int = 4_0
             yield batch.slice(start)
 
 
+def numbered(items: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The distinct items in order of appearance, and for every item its place among them."""
+    places = {item: place for place, item in enumerate(dict.fromkeys(items))}
+    return np.fromiter(map(places.__getitem__, items), np.int64, len(items)), list(places)
+
+
 class Folding(dict):
     """A table for ``str.translate`` that asks ``rule`` for each character once."""
 

@@ -9,6 +9,7 @@ from vectag.llm.common import remainder
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.language import identify_languages, learn_languages
 from vectag.llm.mixing import mix_sources
+from vectag.llm.pieces import encode_texts
 from vectag.llm.pii import find_personal_data
 from vectag.llm.quality import learn_quality, score_quality
 from vectag.llm.simhash import near_duplicates
@@ -57,6 +58,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return find_personal_data(read_table(spark, folder, "documents"))
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and the text that they decode to."""
+    return encode_texts(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document; a fifth of the labels is held out for measuring."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

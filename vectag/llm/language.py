@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectag.llm.common import Folding, map_arrow, slices
+from vectag.llm.common import Folding, map_arrow, numbered, slices
 
 UNKNOWN = "und"
 
@@ -108,8 +107,8 @@ class LanguageModel:
 
     def label(self, texts: list[list[str]]) -> np.ndarray:
         """Language probabilities of every word, for the words of all texts in order."""
-        ids, distinct = pd.factorize(np.array([w for words in texts for w in words], dtype=object))
-        scores = self.word_scores(list(distinct))
+        ids, distinct = numbered([w for words in texts for w in words])
+        scores = self.word_scores(distinct)
         weight = np.exp(np.maximum(scores - scores.max(1, keepdims=True, initial=-np.inf), -30))
         return marginals(weight[ids], np.array([len(words) for words in texts]), np.exp(self.start), np.exp(self.change))
 
@@ -142,14 +141,14 @@ def fit_languages(spans: list[tuple[str, list[str]]], steps: int = 50, rate: flo
     if not k:
         return model
     order = np.random.default_rng(seed).permutation(len(spans))
-    ids, distinct = pd.factorize(np.array([w for i in order for w in spans[i][1]], dtype=object))
+    ids, distinct = numbered([w for i in order for w in spans[i][1]])
     sizes = np.array([len(spans[i][1]) for i in order])
     truth = np.repeat([languages.index(spans[i][0]) for i in order], sizes)
     lengths = np.add.reduceat(sizes, np.arange(0, len(sizes), SPANS))
     begins = np.cumsum(lengths) - lengths
     inner = np.setdiff1d(np.arange(1, len(ids)), begins)  # words with another before them
 
-    rows, first = word_features(list(distinct))
+    rows, first = word_features(distinct)
     per_row = np.repeat(np.arange(len(distinct)), np.diff(np.append(first, len(rows))))
     known = np.eye(k)[truth]
     parts = [model.weights, model.start, model.change]
