@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectag.llm.chat import format_chats
 from vectag.llm.common import remainder
+from vectag.llm.cover_tree import largest_products
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.language import identify_languages, learn_languages
 from vectag.llm.mixing import mix_sources
@@ -17,6 +19,11 @@ from vectag.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from vectag.sources.tables import read_table
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation as a training text, without snapshots of longer ones."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def toxic_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The lexicon learned from three quarters of the labels; the rest is held out for measuring."""
     return learn_lexicon(docs, labels.where(remainder(F.col("doc_id"), 4) != 2))
@@ -69,3 +76,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(docs, labels.where(remainder(F.col("doc_id"), 5) != 0))
     return score_quality(docs, model).select(
         "doc_id", (remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar vectors for every hundredth, by products of 1024ths."""
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole.alias("embedding"))
+    return largest_products(vectors.where("vec_id % 100 = 0"), vectors).withColumn("score", F.col("score").cast("long"))
