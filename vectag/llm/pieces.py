@@ -144,6 +144,8 @@ class Pieces:
         that end at a place, the one that can follow the last piece before it belongs to the
         encoding; it is unique, so relaxing the edges by the place where they end finds it.
         """
+        if not units:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         text = "\0".join(units) + "\0"
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
         sizes = np.fromiter(map(len, units), np.int64, len(units))

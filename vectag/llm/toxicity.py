@@ -42,6 +42,8 @@ STEM_LETTERS = range(3, 11)
 LEAST_SHARE = 5e-5
 # ... and be this many times likelier there than in other texts.
 LEAST_RATIO = 6.0
+# ... by evidence (log-likelihood) that thousands of stems don't reach by chance.
+LEAST_EVIDENCE = 12.0
 
 
 def _folded(c: str) -> str | None:
@@ -105,8 +107,8 @@ def choose_stems(toxic: Counter, clean: Counter, toxic_words: int, clean_words:
     gains = []
     for stem, n in toxic.items():
         ratio = (n / toxic_words) / ((clean[stem] + 0.5) / max(clean_words, 1))
-        if ratio >= LEAST_RATIO:
-            weight = float(np.log(ratio))
+        weight = float(np.log(ratio))
+        if ratio >= LEAST_RATIO and n * (weight - 1 + 1 / ratio) >= LEAST_EVIDENCE:
             gains.append((n * weight * len(stem) ** 0.25, stem, weight))
     chosen: dict[str, float] = {}
     covered: set[str] = set()  # the chosen stems' own beginnings
