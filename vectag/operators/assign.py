@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,9 +181,6 @@ class _Silhouette(_Kernel):
 _INT = T.IntegerType()
 _DBL = T.DoubleType()
 
-# Most partial-total rows collected without a shuffle.
-DIRECT_PARTIAL_ROWS = 2_000_000
-
 
 def _fits(centroids: Centroids) -> bool:
     return centroids.nbytes <= model.MAX_BROADCAST_BYTES
@@ -199,11 +197,6 @@ def _centroid_blocks(centroids: Centroids) -> list[Centroids]:
     return blocks
 
 
-# Largest centroid set (k x dimension values) written into an expression plan for a
-# user-supplied metric.
-MAX_EXPRESSION_VALUES = 200_000
-
-
 def metric_expression(metric) -> callable:
     """The column function for ``metric``: a built-in name or a user-supplied callable
     ``(Column, Column) -> Column`` built from native expressions."""
@@ -216,20 +209,16 @@ def _expr_ranked(df: DataFrame, centroids: Centroids, vec_col: str, metric) -> D
     """Rows with ``_ranked``: every centroid as ``struct(d, neg_id)`` sorted by distance,
     then higher cluster id, computed by a user-supplied metric expression.
 
-    The centroid set is written into the plan as a literal (its size is checked), so
-    the job stays a projection: no join and no shuffle.
+    The centroids are one array, from a scalar subquery that Spark evaluates once, so the job
+    stays a projection without a join or shuffle, however many centroids there are.
     """
-    if centroids.k * max(centroids.dim, 1) > MAX_EXPRESSION_VALUES:
-        raise ValueError("centroid set too large for an expression metric; choose a smaller k")
     fn = metric_expression(metric)
-    lit_cents = F.array(*[
-        F.struct(F.lit(int(cid)).alias("cid"),
-                 F.array(*[F.lit(float(v)) for v in vec]).cast("array<double>").alias("c"))
-        for cid, vec in zip(centroids.ids, centroids.matrix)])
-    scored = F.transform(lit_cents, lambda c: F.struct(
-        F.coalesce(fn(F.col(vec_col), c["c"]), F.lit(float("inf"))).alias("d"),
-        (-c["cid"]).alias("neg_id")))
-    return df.withColumn("_ranked", F.array_sort(scored))
+    cents = centroids.to_dataframe(df.sparkSession).agg(
+        F.collect_list(F.struct("cluster_id", "centroid"))).scalar()
+    scored = F.transform("_centroids", lambda c: F.struct(
+        F.coalesce(fn(F.col(vec_col), c["centroid"]), F.lit(float("inf"))).alias("d"),
+        (-c["cluster_id"]).alias("neg_id")))
+    return df.withColumn("_centroids", cents).withColumn("_ranked", F.array_sort(scored)).drop("_centroids")
 
 
 def _expr_nearest(df: DataFrame, centroids: Centroids, m: int, vec_col: str, metric,
@@ -363,13 +352,15 @@ def silhouette_scores(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
 
 
 def mean_silhouette(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
-                    metric: str = "euclidean") -> DataFrame:
+                    metric: str = "euclidean", sizes: np.ndarray | None = None) -> DataFrame:
     """Mean simplified silhouette against the non-empty centroids, with its grade:
     one row ``n, k, silhouette, band`` (``poor`` <= 0 < ``fair`` <= 0.5 < ``good``).
 
-    Runs one pass to find the non-empty centroids, then a lazy scoring pass.
+    ``sizes`` are the centroids' member counts, found by a pass of their own if not given.
     """
-    live = centroids.subset(cluster_stats(df, centroids, vec_col, metric).counts > 0)
+    if sizes is None:
+        sizes = cluster_stats(df, centroids, vec_col, metric).counts
+    live = centroids.subset(sizes > 0)
     scored = silhouette_scores(df.select(vec_col), live, vec_col, metric, keep=[])
     s = F.col("silhouette")
     band = F.when(s.isNull(), F.lit(None)).when(s <= 0, "poor").when(s <= 0.5, "fair").otherwise("good")
@@ -395,73 +386,73 @@ class ClusterStats:
             return self.sums / self.counts[:, None]
 
 
-class _PartialSums:
+# Totals of one centroid's rows: squared distances, row count, then the vector sum.
+_TOTALS_SCHEMA = "cluster_id int, task int, totals array<double>"
+
+
+def _totals_batch(ids: np.ndarray, task: int, totals: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * totals.shape[1]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids.astype(np.int32)), pa.array(np.full(len(ids), task, dtype=np.int32)),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(totals.reshape(-1)))],
+        names=["cluster_id", "task", "totals"])
+
+
+class _TaskTotals:
+    """Fold a task's rows into one array of totals per centroid."""
+
     def __init__(self, bc, dim, metric, vec_col):
         self.bc, self.dim, self.metric, self.vec_col = bc, dim, metric, vec_col
 
     def __call__(self, batches):
         ids, c = self.bc.value
-        k, d = c.shape
-        counts = np.zeros(k)
-        sums = np.zeros((k, d))
-        rss = np.zeros(k)
+        totals = np.zeros((len(ids), self.dim + 2))
         for batch in batches:
             mat, _ok = kernels.list_to_matrix(batch.column(self.vec_col), self.dim)
-            if len(mat) == 0:
-                continue
-            idx, dist = kernels.nearest(mat, c, self.metric)
-            bc_, bs, br = kernels.partial_sums(idx, mat, dist, k)
-            counts += bc_
-            sums += bs
-            rss += br
-        live = np.nonzero(counts > 0)[0]
-        if len(live) == 0:
-            return
-        cid = np.repeat(ids[live].astype(np.int32), d + 2)
-        pos = np.tile(np.arange(-2, d, dtype=np.int32), len(live))
-        vals = np.concatenate(
-            [np.concatenate([[rss[i], counts[i]], sums[i]]) for i in live]
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cid), pa.array(pos), pa.array(vals)], names=["cluster_id", "pos", "value"]
-        )
+            if len(mat):
+                idx, dist = kernels.nearest(mat, c, self.metric)
+                counts, sums, rss = kernels.partial_sums(idx, mat, dist, len(ids))
+                totals += np.column_stack([rss, counts, sums])
+        live = totals[:, 1] > 0
+        yield _totals_batch(ids[live], TaskContext.get().partitionId(), totals[live])
+
+
+def _merge_totals(batches):
+    """Add up the totals of each centroid; a centroid's rows follow one another."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for cid, values in zip(batch.column("cluster_id").to_pylist(), batch.column("totals")):
+            values = values.values.to_numpy()
+            held[cid] = held[cid] + values if cid in held else values
+    if held:
+        yield _totals_batch(np.array(list(held)), 0, np.stack(list(held.values())))
 
 
 def cluster_stats(df: DataFrame, centroids: Centroids, vec_col: str = "vec",
                   metric: str = "euclidean") -> ClusterStats:
     """Assign every row and total count, vector sum and squared distance per centroid.
 
-    Each task folds its rows into k partial totals (a map-side combine in NumPy), so
-    only ``tasks x k`` small rows shuffle, whatever the data size or skew; the k final
-    totals are collected.
+    Each task folds its rows into one array per centroid it meets, so at most ``tasks x k``
+    rows shuffle, whatever the data size or skew. Spark brings the arrays of a centroid
+    together in task order, which makes the sums repeatable, and the k totals are collected.
     """
     spark = df.sparkSession
     ship_package(spark)
     if callable(metric) or not _fits(centroids):
         return _blocked_stats(df, centroids, vec_col, metric)
     bc = centroids.broadcast(spark)
-    schema = T.StructType([T.StructField("cluster_id", _INT), T.StructField("pos", _INT),
-                           T.StructField("value", _DBL)])
     partial = df.select(vec_col).mapInArrow(
-        _PartialSums(bc, centroids.dim, metric, vec_col), schema
+        _TaskTotals(bc, centroids.dim, metric, vec_col), _TOTALS_SCHEMA)
+    table = (
+        partial.repartition("cluster_id").sortWithinPartitions("cluster_id", "task")
+        .mapInArrow(_merge_totals, _TOTALS_SCHEMA).toArrow()
     )
-    k, d = centroids.k, centroids.dim
-    # With few partial rows (tasks x k x (d + 2)) the driver adds them up itself and the
-    # shuffle is skipped; otherwise Spark sums them per (cluster, position) first.
-    if df.rdd.getNumPartitions() * k * (d + 2) > DIRECT_PARTIAL_ROWS:
-        partial = partial.groupBy("cluster_id", "pos").agg(F.sum("value").alias("value"))
-    table = partial.toArrow()
     bc.unpersist(blocking=False)
-    counts, sums, rss = np.zeros(k), np.zeros((k, d)), np.zeros(k)
-    cids = table.column("cluster_id").to_numpy()
-    poss = table.column("pos").to_numpy()
-    vals = table.column("value").to_numpy()
-    row = np.searchsorted(centroids.ids, cids)
-    vec_part = poss >= 0
-    np.add.at(sums, (row[vec_part], poss[vec_part]), vals[vec_part])
-    np.add.at(counts, row[poss == -1], vals[poss == -1])
-    np.add.at(rss, row[poss == -2], vals[poss == -2])
-    return ClusterStats(centroids.ids.copy(), counts.astype(np.int64), sums, rss)
+    totals = np.zeros((centroids.k, centroids.dim + 2))
+    if table.num_rows:
+        row = np.searchsorted(centroids.ids, table.column("cluster_id").to_numpy())
+        totals[row] = kernels.list_to_matrix(table.column("totals"), centroids.dim + 2)[0]
+    return ClusterStats(centroids.ids.copy(), totals[:, 1].astype(np.int64), totals[:, 2:], totals[:, 0])
 
 
 def _blocked_stats(df: DataFrame, centroids: Centroids, vec_col: str, metric) -> ClusterStats:

@@ -17,6 +17,7 @@ keep them unchanged (``on_empty="keep"``). Cluster ids are never renumbered.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectag.operators import kernels
 from vectag.operators.assign import ClusterStats, assign_clusters, cluster_stats
 from vectag.operators.model import Centroids
 from vectag.operators.sampling import init_centroids, sample_batches
@@ -78,34 +78,6 @@ class TrainingResult:
         return spark.createDataFrame(rows, schema)
 
 
-# Most batch values (rows x dimension, over the rounds drawn together) folded on the driver.
-LOCAL_BATCH_VALUES = 8_000_000
-
-
-def _collect_batches(batches: DataFrame, rounds: list[int], rows: int, dim: int):
-    """The drawn batches as NumPy matrices per round, when they are small enough.
-
-    Their size is bounded by ``batch_size x rounds x dim`` (not by the data), so
-    folding them on the driver saves one Spark job per round; larger batches stay
-    distributed.
-    """
-    if rows * len(rounds) * dim > LOCAL_BATCH_VALUES:
-        return None
-    table = batches.select("round", "vec").toArrow()
-    rnd = table.column("round").to_numpy()
-    mat, _ok = kernels.list_to_matrix(table.column("vec"), dim)
-    return {r: mat[rnd == r] for r in rounds}
-
-
-def _local_stats(x: np.ndarray, centroids: Centroids, metric: str) -> ClusterStats:
-    """Per-centroid totals of one batch, with the same kernel the tasks use."""
-    _ids, c_desc = centroids.descending()
-    idx, dist = kernels.nearest(x, c_desc, metric)
-    counts, sums, rss = kernels.partial_sums(idx, x, dist, centroids.k)
-    # Back from descending to ascending id order.
-    return ClusterStats(centroids.ids.copy(), counts[::-1].astype(np.int64), sums[::-1], rss[::-1])
-
-
 def _min_cosine(old: Centroids, new: Centroids) -> float | None:
     """Least cosine between old and new values of centroids present in both; None if
     no pair has a defined cosine (a zero vector gives no value)."""
@@ -144,21 +116,14 @@ def _stop(rule: str, r: int, iterations: int, rss: float, prev: float, tol: floa
     return min_cos is None or min_cos >= threshold
 
 
-class _Persisted:
-    """Persist an input for the length of a training run unless it is cached already."""
-
-    def __init__(self, df: DataFrame):
-        self.df = df
-        self.owned = not df.is_cached
-
-    def __enter__(self) -> DataFrame:
-        if self.owned:
-            self.df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.df
-
-    def __exit__(self, *exc):
-        if self.owned:
-            self.df.unpersist()
+@contextmanager
+def _persisted(df: DataFrame):
+    """``df`` kept in memory, or on disk where that is short, for the length of a training run."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def lloyd_update(centroids: Centroids, stats: ClusterStats, on_empty: str = "drop") -> Centroids:
@@ -204,26 +169,31 @@ def kmeans(vectors: DataFrame, init: Centroids, iterations: int = 0, rss_toleran
     also yields the round's residual sum of squares and, after the last round, the
     final cluster sizes, so a run of r rounds costs r + 1 passes.
     """
+    with _persisted(vectors.select(F.col(vec_col).alias("vec"))) as data:
+        return _kmeans(data, init, iterations, rss_tolerance, min_cosine, max_iterations, metric, on_empty)
+
+
+def _kmeans(data, init, iterations, rss_tolerance, min_cosine, max_iterations, metric, on_empty="drop"):
+    """The rounds of :func:`kmeans` over cached vectors."""
     rule = _rule(iterations, rss_tolerance)
     limit = iterations if rule == "fixed" else max_iterations
-    with _Persisted(vectors.select(vec_col)) as data:
-        current = init
-        stats = cluster_stats(data, current, vec_col, metric)
-        prev_rss = float("inf")
-        history, converged, r = [], rule == "fixed", 0
-        for r in range(1, limit + 1):
-            new = lloyd_update(current, stats, on_empty)
-            new_stats = cluster_stats(data, new, vec_col, metric)
-            rss = float(new_stats.rss.sum())
-            min_cos = _min_cosine(current, new)
-            history.append({"iteration": r, "k": new.k, "rss": rss, "min_cosine": min_cos})
-            stop = _stop(rule, r, iterations, rss, prev_rss, rss_tolerance, min_cos, min_cosine)
-            current, stats, prev_rss = new, new_stats, rss
-            if stop:
-                converged = True
-                break
-        current = Centroids(current.ids, current.matrix, stats.counts)
-        return TrainingResult(current, stats.counts.copy(), r, converged, history)
+    current = init
+    stats = cluster_stats(data, current, "vec", metric)
+    prev_rss = float("inf")
+    history, converged, r = [], rule == "fixed", 0
+    for r in range(1, limit + 1):
+        new = lloyd_update(current, stats, on_empty)
+        new_stats = cluster_stats(data, new, "vec", metric)
+        rss = float(new_stats.rss.sum())
+        min_cos = _min_cosine(current, new)
+        history.append({"iteration": r, "k": new.k, "rss": rss, "min_cosine": min_cos})
+        stop = _stop(rule, r, iterations, rss, prev_rss, rss_tolerance, min_cos, min_cosine)
+        current, stats, prev_rss = new, new_stats, rss
+        if stop:
+            converged = True
+            break
+    current = Centroids(current.ids, current.matrix, stats.counts)
+    return TrainingResult(current, stats.counts.copy(), r, converged, history)
 
 
 def minibatch_kmeans(vectors: DataFrame, init: Centroids, batch_size: int, seed: int = 42,
@@ -234,53 +204,55 @@ def minibatch_kmeans(vectors: DataFrame, init: Centroids, batch_size: int, seed:
     """Mini-batch k-means: each round samples ``batch_size`` rows (seeded by round,
     counting from 1), assigns them and folds them into the centroids with ``update``.
 
-    Batches are drawn ahead, ten rounds per scan, and kept until used; small batches
-    (see ``LOCAL_BATCH_VALUES``) are folded on the driver, larger ones by a distributed
-    pass each. The RSS rule needs a full pass per round; the other rules touch the full
-    input only for the final sizes.
+    Batches are drawn ahead, ten rounds per scan, and kept until used. Each is assigned and
+    summed by a distributed pass. The RSS rule needs a full pass per round; the other rules
+    touch the full input only for the final sizes.
     """
+    with _persisted(vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))) as data:
+        return _minibatch_kmeans(data, init, batch_size, seed, iterations, rss_tolerance, min_cosine,
+                                 max_iterations, update, metric, final_sizes)
+
+
+def _minibatch_kmeans(data, init, batch_size, seed, iterations, rss_tolerance, min_cosine,
+                      max_iterations, update="running", metric="euclidean", final_sizes=True):
+    """The rounds of :func:`minibatch_kmeans` over cached rows."""
     rule = _rule(iterations, rss_tolerance)
     limit = iterations if rule == "fixed" else max_iterations
-    with _Persisted(vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))) as data:
-        n = data.count()
-        current = init
-        prev_rss = float("inf")
-        history, converged, r = [], rule == "fixed", 0
-        batches, drawn, local = None, [], None
-        stats = None
-        for r in range(1, limit + 1):
-            if r not in drawn:
-                if batches is not None:
-                    batches.unpersist()
-                drawn = list(range(r, min(limit, r + 9) + 1))
-                batches = sample_batches(data, batch_size, seed, drawn, n)
-                local = _collect_batches(batches, drawn, min(batch_size, n), current.dim)
-            if local is not None:
-                bstats = _local_stats(local[r], current, metric)
-            else:
-                bstats = cluster_stats(batches.where(F.col("round") == r), current, "vec", metric)
-            new = minibatch_update(current, bstats, update)
-            rss = None
-            if rule == "rss":
-                stats = cluster_stats(data, new, "vec", metric)
-                rss = float(stats.rss.sum())
-            min_cos = _min_cosine(current, new)
-            history.append({"iteration": r, "k": new.k, "rss": rss, "min_cosine": min_cos})
-            stop = _stop(rule, r, iterations, rss if rss is not None else 0.0, prev_rss,
-                         rss_tolerance, min_cos, min_cosine)
-            current = new
-            prev_rss = rss if rss is not None else prev_rss
-            if stop:
-                converged = True
-                break
-        if batches is not None:
-            batches.unpersist()
-        sizes = None
-        if final_sizes:
-            if stats is None or rule != "rss":
-                stats = cluster_stats(data, current, "vec", metric)
-            sizes = stats.counts.copy()
-        return TrainingResult(current, sizes, r, converged, history)
+    n = data.count()
+    current = init
+    prev_rss = float("inf")
+    history, converged, r = [], rule == "fixed", 0
+    batches, drawn = None, []
+    stats = None
+    for r in range(1, limit + 1):
+        if r not in drawn:
+            if batches is not None:
+                batches.unpersist()
+            drawn = list(range(r, min(limit, r + 9) + 1))
+            batches = sample_batches(data, batch_size, seed, drawn, n)
+        bstats = cluster_stats(batches.where(F.col("round") == r), current, "vec", metric)
+        new = minibatch_update(current, bstats, update)
+        rss = None
+        if rule == "rss":
+            stats = cluster_stats(data, new, "vec", metric)
+            rss = float(stats.rss.sum())
+        min_cos = _min_cosine(current, new)
+        history.append({"iteration": r, "k": new.k, "rss": rss, "min_cosine": min_cos})
+        stop = _stop(rule, r, iterations, rss if rss is not None else 0.0, prev_rss,
+                     rss_tolerance, min_cos, min_cosine)
+        current = new
+        prev_rss = rss if rss is not None else prev_rss
+        if stop:
+            converged = True
+            break
+    if batches is not None:
+        batches.unpersist()
+    sizes = None
+    if final_sizes:
+        if stats is None or rule != "rss":
+            stats = cluster_stats(data, current, "vec", metric)
+        sizes = stats.counts.copy()
+    return TrainingResult(current, sizes, r, converged, history)
 
 
 def fit(vectors: DataFrame, method: str = "kmeans", k: int = 0, iterations: int = 0,
@@ -296,14 +268,14 @@ def fit(vectors: DataFrame, method: str = "kmeans", k: int = 0, iterations: int
     if iterations < 0 or k < 0:
         raise ValueError("iterations and k must not be negative")
     src = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
-    with _Persisted(src) as data:
+    with _persisted(src) as data:
         if init is None:
             init = init_centroids(data, k if k > 0 else None, seed)
         if method == "kmeans":
-            return kmeans(data, init, iterations, rss_tolerance, min_cosine, max_iterations, metric)
+            return _kmeans(data.select("vec"), init, iterations, rss_tolerance, min_cosine, max_iterations, metric)
         if method == "minibatch":
-            return minibatch_kmeans(data, init, batch_size, seed, iterations, rss_tolerance,
-                                    min_cosine, max_iterations, "running", metric)
+            return _minibatch_kmeans(data, init, batch_size, seed, iterations, rss_tolerance,
+                                     min_cosine, max_iterations, "running", metric)
         raise ValueError(f"unknown method {method!r}; expected 'kmeans' or 'minibatch'")
 
 
