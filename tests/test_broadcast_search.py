@@ -3,6 +3,7 @@
 import dataclasses
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vectag.operators import search
@@ -52,3 +53,16 @@ def test_broadcast_and_cogroup_agree(spark, tmp_path, monkeypatch):
     # Beyond the size limit the co-grouped search is used.
     monkeypatch.setattr(search, "MAX_QUERY_BROADCAST_BYTES", 10)
     assert search.broadcast_plan(route_queries(q, stored, 1), 4) is None
+
+
+def test_many_equal_vectors_give_n_rows_per_query(spark):
+    """Thousands of photos share one placeholder vector; each query still gets n neighbours."""
+    items = spark.range(5000).selectExpr(
+        "id", "array(1.0D, 2.0D) AS vec", "array('t') AS tags", "0 AS cluster_id", "0.0D AS distance").repartition(6)
+    routes = spark.range(50).selectExpr("id AS query_id", "array(1.0D, id * 1.0D) AS vec", "0 AS cluster_id")
+    plan = search.broadcast_plan(routes, 2)
+    found = search._BroadcastTopN(spark.sparkContext.broadcast(plan), 4, "euclidean", 2, pa.int64())
+    batch = items.withColumn("tag_key", F.lit("t")).toArrow().to_batches()
+    assert sum(b.num_rows for b in found(batch)) == 200
+    got = search.search_groups(routes, items, 4, "euclidean", 2).collect()
+    assert sorted((r.query_id, r.rank, r.id) for r in got) == [(q, k + 1, k) for q in range(50) for k in range(4)]

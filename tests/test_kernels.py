@@ -74,3 +74,10 @@ def test_partial_sums():
     assert counts.tolist() == [2, 1]
     assert sums.tolist() == [[6.0, 8.0], [3.0, 4.0]]
     assert rss.tolist() == [10.0, 4.0]
+
+
+def test_very_large_values_keep_their_own_cluster():
+    x = np.array([[1e160, 0.0], [1.0, 1.0], [0.0, -1e160]])
+    c = np.array([[2.0, 2.0], [1e160, 0.0]])
+    idx, dist = kernels.nearest(x, c, "euclidean")
+    assert idx[0] == 1 and dist[0] == 0 and idx[1] == 0 and len(idx) == 3

@@ -92,7 +92,7 @@ class OnnxEncoder:
                 arrays.append(np.asarray(self.decode(content), dtype=np.float32))
                 ready.append(i)
             except Exception as exc:  # a file the decoder rejects gets its error
-                out[i] = (None, f"undecodable: {exc}"[:500])
+                out[i] = (None, f"undecodable: {exc}")
         for s in range(0, len(ready), self.batch_size):
             idx = ready[s:s + self.batch_size]
             batch = np.stack(arrays[s:s + self.batch_size])

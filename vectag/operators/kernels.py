@@ -81,6 +81,11 @@ def _sq_norms(m: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", m, m)
 
 
+def _norms_are_finite(*matrices: np.ndarray) -> bool:
+    """Whether squared lengths fit a double with room to spare, as the matrix product needs."""
+    return all(np.abs(m).max(initial=0.0) < 1e150 for m in matrices)
+
+
 def _approx_sq(x: np.ndarray, c: np.ndarray, xn: np.ndarray, cn: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances through one matrix product (fast, slightly inexact)."""
     d2 = x @ c.T
@@ -160,7 +165,7 @@ def nearest_m(
     m = min(m, c_desc.shape[0])
     if n == 0 or m == 0:
         return np.zeros((n, m), dtype=np.int64), np.zeros((n, m))
-    if metric == "euclidean":
+    if metric == "euclidean" and _norms_are_finite(x, c_desc):
         xi, ci, d = _candidates(x, c_desc, m)
         order = np.lexsort((ci, d, xi))
         xi, ci, d = xi[order], ci[order], d[order]
@@ -195,7 +200,7 @@ def top_n_pairs(
     if nq == 0 or ni == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
-    if metric == "euclidean":
+    if metric == "euclidean" and _norms_are_finite(q, x):
         return _candidates(q, x, min(n, ni), q_exclude, x_ids)
     qi_out, xi_out, d_out = [], [], []
     for s, e in _blocks(nq, ni):

@@ -11,17 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectag.functions import vector_scale
 from vectag.operators import aggregates, search
 from vectag.operators.embed import HistogramEncoder, embed_media as embed
 from vectag.operators.search import ClusterIndex
-from vectag.session import scratch_dir
+from vectag.session import stored
 from vectag.sources import index_store
 from vectag.sources import media as media_src
 
 N_NEIGHBOURS = 4
 N_PROBES = 3
-# Largest table of central items (k x n rows) joined by broadcast.
-_BROADCAST_ROWS = 1_000_000
 
 
 def recommend(queries: DataFrame, index: ClusterIndex, n: int = N_NEIGHBOURS, n_probe: int = 1,
@@ -36,46 +35,55 @@ def recommend(queries: DataFrame, index: ClusterIndex, n: int = N_NEIGHBOURS, n_
     if rank_by == "query":
         neighbours = search.nearest_items(routes, index, n, query_id)
     elif rank_by == "centroid":
-        central = search.central_items(index, n)
-        if index.centroids.k * n <= _BROADCAST_ROWS:
-            central = F.broadcast(central)
-        neighbours = routes.select(query_id, "cluster_id").join(central, "cluster_id")
+        neighbours = routes.select(query_id, "cluster_id").join(search.central_items(index, n), "cluster_id")
     else:
         raise ValueError("rank_by must be 'query' or 'centroid'")
     return aggregates.rank_tags(aggregates.tag_frequencies(neighbours, query_id), query_id)
 
 
+def answer_requests(requests: DataFrame, media: DataFrame, index: ClusterIndex,
+                    encoder_factory: Callable[[], object] = HistogramEncoder,
+                    n: int = N_NEIGHBOURS, scale: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Recommendations for ``(request_id, uri)`` from ``(uri, content, error)``.
+
+    Every medium is encoded once, its vector multiplied by ``scale``, routed and voted on; the
+    answers go back to each request that names it. Returns ``(request_id, rank, tag, freq)``
+    and ``(request_id, error)``; a request whose medium is absent is ``undecodable``.
+    """
+    # Encoding is the expensive step, and both results need it.
+    vectors = stored(embed(media, encoder_factory), "media-vectors")
+    good = vectors.where("vec IS NOT NULL").select("uri", vector_scale("vec", scale).alias("vec"))
+    answers = recommend(good, index, n, query_id="uri")
+    recs = requests.join(answers, "uri").select("request_id", "rank", "tag", "freq")
+    errors = requests.join(vectors.select("uri", "error", F.lit(True).alias("read")), "uri", "left").select(
+        "request_id", F.when(F.col("read").isNull(), "undecodable").otherwise(F.col("error")).alias("error"))
+    return recs, errors.where("error IS NOT NULL")
+
+
 def recommend_for_requests(requests: DataFrame, listing: DataFrame, index: ClusterIndex,
                            encoder_factory: Callable[[], object] = HistogramEncoder,
                            n: int = N_NEIGHBOURS) -> tuple[DataFrame, DataFrame]:
-    """Recommendations for image requests, and the requests that got none with why.
+    """Recommendations for image requests that name listed files, and why others got none.
 
-    Each request is resolved to a listed file; every distinct found file is read and
-    encoded once (the vectors are checkpointed, so no file is encoded twice), routed and
-    voted on; the answers go back to each request naming it.
     Returns ``(request_id, rank, tag, freq)`` and ``(request_id, error)``.
     """
     resolved = media_src.resolve_image_requests(requests, listing)
-    found = resolved.where(F.col("status") == "found").select("request_id", "uri")
-    wanted = found.select(F.col("uri").alias("path")).distinct()
-    files = media_src.media_from_listing(listing.join(wanted, "path", "left_semi"))
-    # Encoding is the expensive step and its result feeds the search and the error
-    # table, so it runs once and is kept in the shared checkpoint folder.
-    scratch_dir(requests.sparkSession)
-    vectors = embed(files, encoder_factory).checkpoint(eager=True)
-    good = vectors.where(F.col("vec").isNotNull()).select(F.col("uri"), "vec")
-    answers = recommend(good, index, n, query_id="uri")
-    recs = found.join(answers, "uri").select("request_id", "rank", "tag", "freq")
-    encoded = vectors.select("uri", F.col("error").alias("encode_error"), F.lit(True).alias("read"))
-    errors = (
-        resolved.join(encoded, "uri", "left")
-        .select("request_id", F.when(F.col("status") != "found", F.col("status"))
-                # A found file that is not an image is never encoded.
-                .when(F.col("read").isNull(), F.lit("undecodable"))
-                .otherwise(F.col("encode_error")).alias("error"))
-        .where(F.col("error").isNotNull())
-    )
-    return recs, errors
+    found = resolved.where("status = 'found'").select("request_id", "uri")
+    files = media_src.media_from_listing(media_src.files_of(listing, found.select(F.col("uri").alias("path"))))
+    recs, errors = answer_requests(found, files, index, encoder_factory, n)
+    return recs, errors.unionByName(
+        resolved.where("status != 'found'").select("request_id", F.col("status").alias("error")))
+
+
+def recommend_for_urls(requests: DataFrame, download: Callable[[DataFrame], DataFrame], index: ClusterIndex,
+                       encoder_factory: Callable[[], object] = HistogramEncoder,
+                       n: int = N_NEIGHBOURS, scale: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Recommendations for ``(request_id, uri)`` that name images on the web.
+
+    ``download`` turns distinct ``uri`` rows into ``(uri, content, error)``, as
+    :func:`vectag.sources.media.fetch_media` does; each address is fetched once.
+    """
+    return answer_requests(requests, download(requests.select("uri").distinct()), index, encoder_factory, n, scale)
 
 
 def recommend_from_saved(queries: DataFrame, path: str, n: int = N_NEIGHBOURS, n_probe: int = 1,
@@ -86,11 +94,11 @@ def recommend_from_saved(queries: DataFrame, path: str, n: int = N_NEIGHBOURS, n
     ids (at most k) then become a partition filter, so only those clusters' item files
     are read.
     """
-    stored = index_store.load_index(queries.sparkSession, path, metric)
-    routes = search.route_queries(queries, stored, n_probe)
+    index = index_store.load_index(queries.sparkSession, path, metric)
+    routes = search.route_queries(queries, index, n_probe)
     probed = [r["cluster_id"] for r in routes.select("cluster_id").distinct().collect()
               if r["cluster_id"] is not None]
-    pruned = ClusterIndex(stored.centroids, stored.sizes, search.cluster_members(stored, probed),
-                          stored.metric, clustered=True)
+    pruned = ClusterIndex(index.centroids, index.sizes, search.cluster_members(index, probed),
+                          index.metric, clustered=True)
     neighbours = search.nearest_items(routes, pruned, n, query_id)
     return aggregates.rank_tags(aggregates.tag_frequencies(neighbours, query_id), query_id)

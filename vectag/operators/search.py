@@ -4,13 +4,14 @@ An index is the final centroid set plus the items, each with the ``cluster_id``
 nearest final centroid and the distance to it. Searching routes each query to its
 nearest non-empty cluster(s) and ranks that cluster's members by distance to the query.
 
-The search is a co-grouped job keyed by ``(cluster_id, item_bucket, query_bucket)``. A
+Queries that fit a checked size are broadcast, and every task ranks its own items for them.
+Beyond that, the search is a co-grouped job keyed by ``(cluster_id, item_bucket, query_bucket)``. A
 cluster with many items is split into item buckets, one with many queries into query
 buckets; each query is sent to every item bucket of its cluster and each item to every
 query bucket. A task therefore sees at most about ``item_bucket_rows`` items and
 ``query_bucket_rows`` queries, however skewed the clusters are. Inside the task the
-distances are computed by blocks in NumPy and only each query's best ``n`` candidates
-(plus exact ties) are emitted; a final ranking per query merges the buckets.
+distances are computed by blocks in NumPy and only each query's best ``n`` items are
+emitted; a final ranking per query merges the tasks.
 """
 
 from __future__ import annotations
@@ -166,11 +167,10 @@ def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
     ``query_id, rank, id, distance, tags``.
 
     A query side within ``MAX_QUERY_BROADCAST_BYTES`` is broadcast and the items are
-    searched where they lie, without a shuffle, when the candidates this emits stay
-    small: each item task emits at most n candidates (plus ties) per query of the
-    clusters it holds, so for items not grouped by cluster the bound is queries x item
-    tasks x n (``MAX_BROADCAST_CANDIDATES``). Otherwise queries and items meet in the
-    bucketed co-grouped search.
+    searched where they lie, without a shuffle, when the rows this emits stay few: each
+    item task emits n items at most per query of the clusters it holds
+    (``MAX_BROADCAST_CANDIDATES`` bounds them all). Otherwise queries and items meet in
+    the bucketed co-grouped search.
     """
     return search_groups(routes, index.items, n, index.metric, index.centroids.dim,
                          index.size_of(), index.clustered, query_id, exclude_col,
@@ -185,7 +185,9 @@ def search_groups(routes: DataFrame, items: DataFrame, n: int, metric, dim: int,
     """Exact top-n of queries against the items sharing their ``cluster_id``, choosing the
     in-place broadcast search when its output is bounded, else the co-grouped grid."""
     if not callable(metric):
-        tasks = 1 if clustered else items.rdd.getNumPartitions()
+        if item_counts is None:
+            item_counts = _rows_per_cluster(items)
+        tasks = _tasks_per_query(items.sparkSession, item_counts, dim, clustered)
         plan = broadcast_plan(routes, dim, query_id, exclude_col,
                               MAX_BROADCAST_CANDIDATES // max(1, tasks * n))
         if plan is not None:
@@ -194,6 +196,21 @@ def search_groups(routes: DataFrame, items: DataFrame, n: int, metric, dim: int,
                           item_bucket_rows, query_bucket_rows)
 
 
+# Items read by one task at least; Spark's usual splits are larger.
+_SPLIT_BYTES = 16 << 20
+
+
+def _rows_per_cluster(rows: DataFrame) -> dict[int, int]:
+    return {r["cluster_id"]: r["count"] for r in rows.groupBy("cluster_id").count().collect()
+            if r["cluster_id"] is not None}
+
+
+def _tasks_per_query(spark, item_counts: dict[int, int], dim: int, clustered: bool) -> int:
+    """Most tasks that hold items of one cluster, from the items' size."""
+    rows = max(item_counts.values(), default=0) if clustered else sum(item_counts.values())
+    return (1 if clustered else spark.sparkContext.defaultParallelism) + rows * (8 * dim + 64) // _SPLIT_BYTES
+
+
 def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim: int,
                    item_counts: dict[int, int] | None = None, query_id: str = "query_id",
                    exclude_col: str | None = None,
@@ -211,11 +228,8 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     qid_type = routes.schema[query_id].dataType
 
     if item_counts is None:
-        item_counts = {r["cluster_id"]: r["count"]
-                       for r in items.groupBy("cluster_id").count().collect()}
-    query_counts = {r["cluster_id"]: r["count"]
-                    for r in routes.groupBy("cluster_id").count().collect()
-                    if r["cluster_id"] is not None}
+        item_counts = _rows_per_cluster(items)
+    query_counts = _rows_per_cluster(routes)
     # Only clusters that some query probes are searched; their items are split so that a
     # task holds at most a bucket of queries and of items and about PAIRS_PER_TASK pairs.
     plan_rows = []
@@ -245,9 +259,8 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
         items.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("tags").alias("tags"),
                      F.col("cluster_id").cast("int").alias("cluster_id"), tag_key("tags").alias("tag_key"))
         .join(plan_df, "cluster_id")
-        # The row position joins the hash so that exact copies of one item spread too.
-        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", F.monotonically_increasing_id()),
-                                 F.col("item_buckets")).cast("int"))
+        # Made from content alone, so that a recomputed row goes where the lost one went.
+        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", "vec"), F.col("item_buckets")).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("query_buckets") - 1)))
         .drop("item_buckets", "query_buckets")
     )
@@ -267,6 +280,8 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
 
 # Largest routed query side (vectors and ids) broadcast for an in-place search.
 MAX_QUERY_BROADCAST_BYTES = 256 << 20
+# Fewest new candidates that a task ranks together.
+_LEAST_TO_RANK = 50_000
 # Most candidate rows an in-place search may emit before the final per-query ranking.
 MAX_BROADCAST_CANDIDATES = 50_000_000
 
@@ -298,30 +313,26 @@ def broadcast_plan(routes: DataFrame, dim: int, query_id: str = "query_id",
 
 
 class _BroadcastTopN:
-    """Per task: a running top-n (ties kept) of the task's items for every broadcast query
-    of the items' clusters, emitted once the task's items are consumed."""
+    """Per task: a running top-n of the task's items for every broadcast query of the items'
+    clusters, emitted once the task's items are consumed."""
 
     def __init__(self, bc, n: int, metric: str, dim: int, qid_arrow_type):
         self.bc, self.n, self.metric, self.dim = bc, n, metric, dim
         self.qid_arrow_type = qid_arrow_type
 
     def _prune(self, cand: pd.DataFrame) -> pd.DataFrame:
-        cand = cand.sort_values(["query_id", "distance"], kind="stable")
-        pos = cand.groupby("query_id", sort=False).cumcount()
-        nth = cand.loc[pos == self.n - 1, ["query_id", "distance"]].set_index("query_id")["distance"]
-        cut = cand["query_id"].map(nth)
-        return cand[cut.isna() | (cand["distance"] <= cut)]
+        cand = cand.sort_values(["query_id", "distance", "id", "tag_key"], kind="stable")
+        return cand.groupby("query_id", sort=False).head(self.n)
 
     def __call__(self, batches):
         plan = self.bc.value
-        kept = None
+        kept, waiting, n_waiting = None, [], 0
         for batch in batches:
             cids = batch.column("cluster_id").to_numpy(zero_copy_only=False)
             mat, _ok = kernels.list_to_matrix(batch.column("vec"), self.dim)
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             keys = np.array(batch.column("tag_key").to_pylist(), dtype=object)
             tags = np.array(batch.column("tags").to_pylist() + [None], dtype=object)[:-1]
-            parts = []
             for cid in np.unique(cids):
                 if int(cid) not in plan:
                     continue
@@ -329,13 +340,16 @@ class _BroadcastTopN:
                 rows = np.nonzero(cids == cid)[0]
                 qi, xi, dist = kernels.top_n_pairs(q, mat[rows], self.n, self.metric, excl,
                                                    ids[rows] if excl is not None else None)
-                parts.append(pd.DataFrame({
+                waiting.append(pd.DataFrame({
                     "query_id": qids[qi],
                     "id": ids[rows][xi], "distance": dist, "tag_key": keys[rows][xi],
                     "tags": tags[rows][xi]}))
-            if parts:
-                kept = self._prune(pd.concat(([kept] if kept is not None else []) + parts,
-                                             ignore_index=True))
+                n_waiting += len(qi)
+            # Ranked anew only when the new rows outnumber those kept.
+            if n_waiting > max(_LEAST_TO_RANK, 0 if kept is None else len(kept)):
+                kept, waiting, n_waiting = self._prune(pd.concat([kept, *waiting])), [], 0
+        if waiting:
+            kept = self._prune(pd.concat([kept, *waiting]))
         if kept is None or len(kept) == 0:
             return
         yield pa.RecordBatch.from_pandas(

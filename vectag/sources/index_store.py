@@ -57,8 +57,8 @@ def save_index(index: ClusterIndex, path: str, rows_per_file: int = ROWS_PER_FIL
     items = (
         index.items.select("id", "vec", "tags", "distance", "cluster_id")
         .join(plan, "cluster_id")
-        # The row position joins the hash so that exact copies of one item spread too.
-        .withColumn("part", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.col("files")))
+        # Made from content alone, so that a recomputed row goes where the lost one went.
+        .withColumn("part", F.pmod(F.xxhash64("id", "tags", "vec"), F.col("files")))
     )
     # Several small clusters share a write task; a large cluster spreads over many.
     n_files = max(1, sum(f for _, f in files))

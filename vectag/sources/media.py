@@ -7,13 +7,14 @@ failing the job.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectag.session import ship_package
+from vectag.session import ship_package, stored
 
 # File name endings read as images (compared case-insensitively).
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png")
@@ -55,6 +56,22 @@ def read_media(spark: SparkSession, path: str) -> DataFrame:
     return media_from_listing(listing)
 
 
+# Most paths broadcast to the tasks that read a listing.
+PATHS_PER_BLOCK = 1_000_000
+
+
+def files_of(listing: DataFrame, paths: DataFrame) -> DataFrame:
+    """The rows of ``listing`` whose path is in ``paths`` (path), without moving their content.
+
+    The paths are counted and, in blocks of bounded size, sent to where the files are read.
+    """
+    paths = stored(paths.select("path").distinct(), "wanted-paths")
+    blocks = max(1, -(-paths.count() // PATHS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("path"), F.lit(blocks))
+    return reduce(DataFrame.unionByName, (
+        listing.join(F.broadcast(paths.where(block == i)), "path", "left_semi") for i in range(blocks)))
+
+
 def resolve_image_requests(requests: DataFrame, listing: DataFrame,
                            ref_col: str = "image_ref") -> DataFrame:
     """Classify each request's image reference: ``request_id, uri, status, length``.
@@ -76,7 +93,9 @@ def resolve_image_requests(requests: DataFrame, listing: DataFrame,
     kind = F.when(is_invalid, "invalid").when(is_remote, "remote").otherwise("local")
     req = requests.select("request_id", uri.alias("uri"), kind.alias("kind"))
     files = listing.select(F.col("path").alias("uri"), F.col("length").alias("file_length"))
-    joined = req.join(files, "uri", "left")
+    # Only local references can match a file; hot web addresses stay out of the join.
+    joined = req.where("kind = 'local'").join(files, "uri", "left").unionByName(
+        req.where("kind != 'local'").withColumn("file_length", F.lit(None).cast("long")))
     status = (
         F.when(F.col("kind") != "local", F.col("kind"))
         .when(F.col("file_length").isNotNull(), "found")
@@ -104,7 +123,7 @@ def _fetch_one(fetch, url: str) -> tuple[bytes | None, str | None]:
         data = fetch(url)
         return data, ("empty" if len(data) == 0 else None)
     except Exception as exc:  # every failure becomes this row's error
-        return None, f"{type(exc).__name__}: {exc}"[:500]
+        return None, f"{type(exc).__name__}: {exc}"
 
 
 class _Fetch:

@@ -20,14 +20,15 @@ The id must be a plain integer within the bigint range; tags are kept exactly.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain integer id of a tag line.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 @dataclass
@@ -42,6 +43,12 @@ class Parsed:
         return self.rejects.groupBy("file").agg(F.count(F.lit(1)).alias("dropped"))
 
 
+def write_dropped(parsed: list[Parsed], path: str) -> None:
+    """Write how many malformed lines each file had, ``file, dropped``, to a new folder."""
+    counts = reduce(DataFrame.unionByName, (p.rejects_per_file() for p in parsed))
+    counts.coalesce(1).write.mode("errorifexists").parquet(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file, line_no, line`` rows, numbered from 1 within each file.
 
