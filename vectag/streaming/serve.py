@@ -29,32 +29,27 @@ RECOMMENDATION_SCHEMA = "rank int, tag string, freq bigint, batch_id bigint"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` as they appear."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """Stream the table stored as ``<folder>/<name>.parquet``: one file, or a folder whose files
+    are read as they appear."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    # As a pattern, because a stream refuses the plain path of a single file.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{path[:-1]}[t]")
 
 
 def _batch_writer(sink: str, answer: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]],
                   errors_sink: str | None = None):
     """Write each micro-batch's answers (and errors) to its own ``batch_id=N`` folder.
 
-    When ``answer`` returns two tables (answers, errors) the batch is cached for the
-    two writes so its rows are read once.
+    The batch is cached, as answering it takes several jobs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if errors_sink is None:
-            answer(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            return
         batch = batch.persist()
         try:
-            answers, errors = answer(batch)
+            answers, errors = answer(batch) if errors_sink else (answer(batch), None)
             answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            errors.write.mode("overwrite").parquet(f"{errors_sink}/batch_id={batch_id}")
+            if errors_sink:
+                errors.write.mode("overwrite").parquet(f"{errors_sink}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
