@@ -2,6 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from vectag.plans import text_import, training
+from vectag.sources import text_dumps
 from vectag.sources.text_dumps import parse_feature_lines, parse_tag_lines, read_lines
 
 
@@ -74,3 +76,26 @@ def test_line_numbers_across_splits(spark, tmp_path):
             parts = parts[:-1]
         want += [(name, i + 1, line) for i, line in enumerate(parts)]
     assert got == sorted(want)
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    lines = spark.createDataFrame([("f", 1, "1,2.5\r"), ("f", 2, "1,2.5\r\r"), ("f", 3, "7 a\r")],
+                                  "file string, line_no bigint, line string")
+    parsed = text_dumps.parse_feature_lines(lines.where("line_no < 3"), 1)
+    assert [tuple(r) for r in parsed.rows.collect()] == [(1, [2.5])]
+    assert [tuple(r) for r in parsed.rejects_per_file().collect()] == [("f", 1)]
+    ids = spark.createDataFrame([("f", 1, "7\r\r"), ("f", 2, "7\r")], lines.schema)
+    assert text_dumps.parse_tag_lines(ids).rows.count() == 1
+
+
+def test_jobs_store_what_they_dropped(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    features = text_import.read_feature_lines(spark, folder, dropped_path=str(tmp_path / "f"))
+    tags = text_import.read_tag_lines(spark, folder, dropped_path=str(tmp_path / "t"))
+    assert features.count() and tags.count()
+    stored = {name: sorted(map(tuple, spark.read.parquet(str(tmp_path / name)).collect())) for name in "ft"}
+    assert stored["f"] == sorted(map(tuple, text_import.feature_lines_dropped(spark, folder).collect())) != []
+    assert stored["t"] == sorted(map(tuple, text_import.tag_lines_dropped(spark, folder).collect())) != []
+    training.train_index_from_text(spark, folder, str(tmp_path / "index"))
+    both = sorted(map(tuple, spark.read.parquet(str(tmp_path / "index" / "dropped")).collect()))
+    assert both == sorted(stored["f"] + stored["t"])

@@ -55,6 +55,11 @@ def cosine_similarity(a: ColumnOrName, b: ColumnOrName) -> Column:
     )
 
 
+def cosine_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """One minus the cosine similarity, to 12 decimal places; 1 when either vector is all zeros."""
+    return F.round(1 - F.coalesce(cosine_similarity(a, b), F.lit(0.0)), 12)
+
+
 def vector_add(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Element-wise sum."""
     return F.zip_with(_col(a), _col(b), lambda x, y: x + y)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectag.operators.items import distinct_queries, join_items, valid_vectors
 from vectag.operators.model import Centroids
+from vectag.session import stored
 from vectag.sources.tables import read_table
 
 # Length of the photo feature vectors.
@@ -18,13 +19,20 @@ def valid_features(spark: SparkSession, folder: str) -> DataFrame:
     return valid_vectors(read_table(spark, folder, "photo_features"), DIM)
 
 
-def items(spark: SparkSession, folder: str) -> DataFrame:
-    """The items: usable photo vectors joined with their hashtag lists."""
-    feats = valid_features(spark, folder).select(F.col("photo_id").alias("id"), "vec")
+def items(spark: SparkSession, folder: str, crawled: Column | None = None) -> DataFrame:
+    """The items: usable photo vectors joined with their hashtag lists. ``crawled`` is a
+    condition on ``crawled_at`` that narrows the photo rows."""
+    feats = valid_features(spark, folder)
+    feats = (feats if crawled is None else feats.where(crawled)).select(F.col("photo_id").alias("id"), "vec")
     tags = read_table(spark, folder, "photo_tags").select(F.col("photo_id").alias("id"), "tags")
     return join_items(feats, tags)
 
 
+def stored_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The items, joined once and kept in the shared scratch folder for several passes."""
+    return stored(items(spark, folder), "items")
+
+
 def queries(spark: SparkSession, folder: str) -> DataFrame:
     """Query vectors: usable rows of ``query_photos``, one per query id."""
     q = valid_vectors(read_table(spark, folder, "query_photos"), DIM)

@@ -23,16 +23,23 @@ from vectag.sources import index_store
 STANDARD_ROUNDS = 3
 
 
-def standard_model(spark: SparkSession, folder: str) -> TrainingResult:
+def standard_model(spark: SparkSession, folder: str, items: DataFrame | None = None,
+                   metric="euclidean") -> TrainingResult:
     """Three Lloyd rounds from the initial centroids over the catalog items."""
-    return kmeans(catalog.items(spark, folder), catalog.initial_centroids(spark, folder),
-                  iterations=STANDARD_ROUNDS)
+    items = catalog.items(spark, folder) if items is None else items
+    return kmeans(items, catalog.initial_centroids(spark, folder), iterations=STANDARD_ROUNDS, metric=metric)
 
 
-def standard_index(spark: SparkSession, folder: str) -> ClusterIndex:
-    """The items assigned to the final centroids of :func:`standard_model`."""
-    model = standard_model(spark, folder)
-    return build_index(catalog.items(spark, folder), model.centroids, model.sizes)
+def standard_index(spark: SparkSession, folder: str, items: DataFrame | None = None,
+                   metric="euclidean") -> ClusterIndex:
+    """The items assigned to the final centroids of :func:`standard_model`.
+
+    They are joined once, for training, assignment and search alike; ``items`` takes the place
+    of the catalog's and ``metric`` that of the Euclidean distance.
+    """
+    items = catalog.stored_items(spark, folder) if items is None else items
+    model = standard_model(spark, folder, items, metric)
+    return build_index(items, model.centroids, model.sizes, metric)
 
 
 def kmeans_fixed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectag.operators.embed import HistogramEncoder, embed_media as embed
-from vectag.operators.recommend import recommend_for_requests
+from vectag.operators.recommend import recommend_for_requests, recommend_for_urls
 from vectag.plans.index import standard_index
+from vectag.session import new_scratch_path
 from vectag.sources import media as media_src
 from vectag.sources.tables import read_table
 
@@ -37,18 +38,56 @@ def embed_media(spark: SparkSession, folder: str,
     return embed(read_media(spark, folder), encoder_factory)
 
 
-def recommend_from_media(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashtags for every image request whose file is found and decodable."""
-    recs, _errors = recommend_for_requests(
+def recommend_from_media(spark: SparkSession, folder: str, errors_path: str | None = None) -> DataFrame:
+    """Hashtags for every image request whose file is found and decodable.
+
+    The other requests are written to a new folder as ``request_id, error``.
+    """
+    recs, errors = recommend_for_requests(
         read_table(spark, folder, "image_requests"), read_table(spark, folder, "media_files"),
         standard_index(spark, folder))
+    errors.write.mode("errorifexists").parquet(errors_path or new_scratch_path(spark, "request-errors"))
     return recs
 
 
 def image_request_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every image request that gets no recommendation, with why: ``invalid``, ``remote``,
     ``missing``, ``empty`` or ``undecodable``: ``request_id, error``."""
-    _recs, errors = recommend_for_requests(
-        read_table(spark, folder, "image_requests"), read_table(spark, folder, "media_files"),
-        standard_index(spark, folder))
-    return errors
+    path = new_scratch_path(spark, "request-errors")
+    recommend_from_media(spark, folder, path)
+    return spark.read.parquet(path)
+
+
+def served_images(served: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A download function that answers from a table of responses: ``url, status, content``.
+
+    Only status 200 is a success. Other answers, timeouts and unknown addresses are errors.
+    """
+    def download(uris: DataFrame) -> DataFrame:
+        wanted = media_src.files_of(served.withColumnRenamed("url", "path"), uris.select(F.col("uri").alias("path")))
+        ok = F.col("status").eqNullSafe(200)
+        answers = wanted.select(
+            F.col("path").alias("uri"), F.when(ok, F.coalesce("content", F.lit(b""))).alias("content"),
+            F.when(~ok, F.coalesce(F.concat(F.lit("status "), "status"), F.lit("timeout"))).alias("error"))
+        unknown = uris.join(served.select(F.col("url").alias("uri")), "uri", "left_anti")
+        return answers.unionByName(unknown.select(
+            "uri", F.lit(None).cast("binary").alias("content"), F.lit("unreachable").alias("error")))
+
+    return download
+
+
+# Encoded images times this match the scale of the catalog's vectors.
+IMAGE_SCALE = 40.0
+
+
+def recommend_from_urls(spark: SparkSession, folder: str, errors_path: str | None = None) -> DataFrame:
+    """Hashtags for every request that names an image on the web.
+
+    The table ``served_images`` answers for the web. Requests whose download or encoding fails are
+    written to a new folder as ``request_id, error``.
+    """
+    remote = resolve_image_requests(spark, folder).where("status = 'remote'").select("request_id", "uri")
+    recs, errors = recommend_for_urls(remote, served_images(read_table(spark, folder, "served_images")),
+                                      standard_index(spark, folder), scale=IMAGE_SCALE)
+    errors.write.mode("errorifexists").parquet(errors_path or new_scratch_path(spark, "request-errors"))
+    return recs

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectag.functions.vectors import cosine_distance
 from vectag.operators import aggregates, search
 from vectag.operators.recommend import N_NEIGHBOURS, N_PROBES, recommend
 from vectag.plans import catalog
@@ -38,6 +39,12 @@ def recommend_tags_multi_probe(spark: SparkSession, folder: str) -> DataFrame:
                      n_probe=N_PROBES)
 
 
+def recommend_with_own_metric(spark: SparkSession, folder: str, metric=cosine_distance) -> DataFrame:
+    """Hashtags for every query where a distance of the user's choice, any function of two vector
+    columns, drives training, routing and the choice of neighbours."""
+    return recommend(catalog.queries(spark, folder), standard_index(spark, folder, metric=metric))
+
+
 def route_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Every query's nearest non-empty cluster and the distance to its centroid."""
     idx = standard_index(spark, folder)
@@ -97,7 +104,7 @@ def exact_neighbours(queries: DataFrame, items: DataFrame, dim: int, n: int = N_
 
 def exact_nearest_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each query's four nearest catalog items, searching the whole catalog."""
-    return exact_neighbours(catalog.queries(spark, folder), catalog.items(spark, folder),
+    return exact_neighbours(catalog.queries(spark, folder), catalog.stored_items(spark, folder),
                             catalog.DIM)
 
 
@@ -140,9 +147,10 @@ def search_recall(spark: SparkSession, folder: str) -> DataFrame:
     item id) that the indexed search returns with one probe and with three probes;
     one row: ``queries, recall_one_probe, recall_three_probes`` (means over queries).
     """
-    idx = standard_index(spark, folder)
+    items = catalog.stored_items(spark, folder)
+    idx = standard_index(spark, folder, items)
     queries = catalog.queries(spark, folder)
-    exact = exact_neighbours(queries, catalog.items(spark, folder), catalog.DIM)
+    exact = exact_neighbours(queries, items, catalog.DIM)
     truth = exact.select("query_id", "id").distinct()
     found = []
     for probes in (1, N_PROBES):

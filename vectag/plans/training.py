@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vectag.operators import sampling
 from vectag.operators.assign import mean_silhouette
+from vectag.operators.recommend import recommend
 from vectag.operators.search import build_index
 from vectag.operators.training import (
     TrainingResult,
@@ -17,10 +18,16 @@ from vectag.operators.training import (
     mllib_kmeans_trainer,
 )
 from vectag.plans import catalog
-from vectag.session import new_scratch_path
+from vectag.session import new_scratch_path, path_exists, stored
 from vectag.sources import index_store
 from vectag.sources.tables import read_table
-from vectag.sources.text_dumps import parse_feature_lines, parse_tag_lines
+from vectag.sources.text_dumps import (
+    parse_feature_lines,
+    parse_tag_lines,
+    read_tags,
+    read_vectors,
+    write_dropped,
+)
 
 SEED = 42
 BATCH_SIZE = 1000
@@ -115,7 +122,7 @@ def fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_clusterer(spark: SparkSession, folder: str) -> DataFrame:
     """An index built from MLlib's k-means (k-means||) centroids, heuristic k."""
-    items = catalog.items(spark, folder)
+    items = catalog.stored_items(spark, folder)
     k = sampling.estimate_k(items.count())
     _centroids, assigned = build_with_trainer(items, mllib_kmeans_trainer(k, SEED))
     return assigned.select("id", "cluster_id", "distance")
@@ -134,7 +141,7 @@ def train_index(spark: SparkSession, folder: str, path: str | None = None) -> Da
 
     Returns the stored assignment ``id, cluster_id, distance``.
     """
-    items = catalog.items(spark, folder)
+    items = catalog.stored_items(spark, folder)
     res = fit_model(items, method="kmeans", seed=SEED, min_cosine=MIN_COSINE,
                     max_iterations=MAX_ITERATIONS)
     return _save_and_read(spark, items, res, path)
@@ -142,28 +149,53 @@ def train_index(spark: SparkSession, folder: str, path: str | None = None) -> Da
 
 def train_minibatch_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Mini-batch training (20 rounds of 10,000 items, running counts), saved as an index."""
-    items = catalog.items(spark, folder)
+    items = catalog.stored_items(spark, folder)
     res = fit_model(items, method="minibatch", iterations=20, batch_size=10_000, seed=SEED)
     return _save_and_read(spark, items, res, path)
 
 
 def train_index_with_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Default training graded by the mean simplified silhouette: ``n, k, silhouette, band``."""
-    items = catalog.items(spark, folder)
+    items = catalog.stored_items(spark, folder)
     res = fit_model(items, method="kmeans", seed=SEED, min_cosine=MIN_COSINE,
                     max_iterations=MAX_ITERATIONS)
-    return mean_silhouette(items.select("vec"), res.centroids)
+    return mean_silhouette(items.select("vec"), res.centroids, sizes=res.sizes)
 
 
 def train_index_from_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Parse the raw dumps, join them, train from the initial centroids with the cosine
-    rule and save the index. Returns ``id, cluster_id, distance``."""
+    rule and save the index. Returns ``id, cluster_id, distance``.
+
+    The folder ``dropped`` of the index holds the number of malformed lines per file.
+    """
     feats = parse_feature_lines(read_table(spark, folder, "feature_lines"), catalog.DIM, "drop")
     tags = parse_tag_lines(read_table(spark, folder, "tag_lines"), "drop")
-    items = feats.rows.join(tags.rows, "id").select("id", "vec", "tags")
+    items = stored(feats.rows.join(tags.rows, "id").select("id", "vec", "tags"), "items")
     res = kmeans(items, catalog.initial_centroids(spark, folder), min_cosine=MIN_COSINE,
                  max_iterations=MAX_ITERATIONS)
-    return _save_and_read(spark, items, res, path)
+    path = path or new_scratch_path(spark, "index")
+    found = _save_and_read(spark, items, res, path)
+    write_dropped([feats, tags], f"{path}/dropped")
+    return found
+
+
+def recommend_from_dumps(queries: DataFrame, feature_path: str, tag_path: str,
+                         path: str | None = None) -> DataFrame:
+    """The whole run from text dumps on disk: parse both, train with the default options, save
+    the index to the new folder ``path`` and recommend hashtags for ``(query_id, vec)``.
+
+    The folder ``dropped`` of the index holds the number of malformed lines per file.
+    """
+    spark = queries.sparkSession
+    path = path or new_scratch_path(spark, "index")
+    if path_exists(spark, path):
+        raise FileExistsError(f"index path already exists: {path}")
+    feats, tags = read_vectors(spark, feature_path, catalog.DIM), read_tags(spark, tag_path)
+    items = stored(feats.rows.join(tags.rows, "id").select("id", "vec", "tags"), "items")
+    res = fit_model(items, method="kmeans", seed=SEED, min_cosine=MIN_COSINE, max_iterations=MAX_ITERATIONS)
+    index_store.save_index(build_index(items, res.centroids, res.sizes), path)
+    write_dropped([feats, tags], f"{path}/dropped")
+    return recommend(queries, index_store.load_index(spark, path))
 
 
 def minibatch_history(spark: SparkSession, folder: str) -> DataFrame:
