@@ -89,7 +89,7 @@ def test_only_one_carriage_return_is_dropped(spark):
 
 
 def test_jobs_store_what_they_dropped(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/sf0.001"
+    folder = f"{data_dir}/sf0.01"
     features = text_import.read_feature_lines(spark, folder, dropped_path=str(tmp_path / "f"))
     tags = text_import.read_tag_lines(spark, folder, dropped_path=str(tmp_path / "t"))
     assert features.count() and tags.count()
