@@ -230,7 +230,8 @@ def _minibatch_kmeans(data, init, batch_size, seed, iterations, rss_tolerance, m
                 batches.unpersist()
             drawn = list(range(r, min(limit, r + 9) + 1))
             batches = sample_batches(data, batch_size, seed, drawn, n)
-        bstats = cluster_stats(batches.where(F.col("round") == r), current, "vec", metric)
+        # The rows of a round lie in one partition; the others would be empty tasks.
+        bstats = cluster_stats(batches.where(F.col("round") == r).coalesce(1), current, "vec", metric)
         new = minibatch_update(current, bstats, update)
         rss = None
         if rule == "rss":
