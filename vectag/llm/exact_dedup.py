@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectag.llm.common import SPACES, stored
+from vectag.llm.common import SPACES
+from vectag.session import stored
 
 # Runs that meet in one merge, and merge rounds: 8 ** 3 = 512 runs at the leaves.
 FAN_IN_BITS = 3

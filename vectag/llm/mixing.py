@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from vectag.llm.common import WORDS, stored
-from vectag.session import ship_package
+from vectag.llm.common import WORDS
+from vectag.session import ship_package, stored
 
 # Draws of one source and length are ranked within this many parts, so that a very common
 # length does not end in one task.

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectag.llm.common import Folding, labelled_sample, map_arrow, slices, stored
+from vectag.llm.common import Folding, labelled_sample, map_arrow, slices
 from vectag.llm.logistic import fit_logistic, probability
-from vectag.session import ship_package
+from vectag.session import ship_package, stored
 
 # Insults known beforehand; labels add others, in any language.
 INSULTS = ("disgusting", "dumb", "fool", "freak", "idiot", "imbecile", "jerk", "loser", "moron",
