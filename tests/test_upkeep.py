@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from test_training_brute_force import _lloyd, _nearest, _tables
+from test_job_laws import _init
+from test_training_brute_force import _lloyd, _minibatch, _nearest, _tables
 from vectag.operators.embed import HistogramEncoder
 from vectag.plans import media, recommend, training, upkeep
 
@@ -223,3 +224,15 @@ def test_minibatch_history_and_custom_clusterer(spark, folder):
     # Whoever makes the centroids, every item goes to one, and none is nearer than its own.
     rows = training.custom_clusterer(spark, folder).collect()
     assert Counter(r.id for r in rows) == Counter(i for i, *_ in _items(folder))
+
+
+def test_train_minibatch_index(spark, data_dir):
+    """With fewer items than a batch holds, every round folds all of them in."""
+    ids, x, *_ = _tables(os.path.join(data_dir, "sf0.001"))
+    assert len(ids) <= 1000
+    cids, start = _init(ids, x)
+    c, *_ = _minibatch(ids, x, cids, start, "fixed", "running", rounds=20)
+    pick, distance = _nearest(x, cids, c)
+    got = training.train_minibatch_index(spark, os.path.join(data_dir, "sf0.001")).collect()
+    want = sorted(zip(ids.tolist(), cids[pick].tolist(), distance.tolist()))
+    assert sorted((r.id, r.cluster_id, r.distance) for r in got) == [pytest.approx(w) for w in want]
