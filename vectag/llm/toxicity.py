@@ -18,19 +18,20 @@ from vectag.llm.common import Folding, labelled_sample, map_arrow, slices
 from vectag.llm.logistic import fit_logistic, probability
 from vectag.session import ship_package, stored
 
-# Insults known beforehand; labels add others, in any language.
-INSULTS = ("disgusting", "dumb", "fool", "freak", "idiot", "imbecile", "jerk", "loser", "moron",
-           "pathetic", "pig", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
-# Phrases in which such a word is harmless.
-EXCEPTIONS = ("clown fish", "dumb bell", "fool proof", "guinea pig", "pig iron", "trash bag",
-              "trash bin", "trash can", "trash collection")
+# Insults known beforehand, none of which begins a harmless word; labels add others, in any language.
+INSULTS = ("disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash",
+           "vermin", "worthless")
+# Phrases in which such a word, or one that labels may add, is harmless.
+EXCEPTIONS = ("clown fish", "trash bag", "trash bin", "trash can", "trash collection")
 
 # Characters that stand in for a Latin letter: digits and signs, Cyrillic, then Greek.
 LOOKALIKES = str.maketrans({
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
     "а": "a", "в": "b", "е": "e", "ё": "e", "і": "i", "к": "k", "м": "m", "н": "h", "о": "o",
-    "р": "p", "с": "c", "т": "t", "у": "y", "х": "x", "ѕ": "s", "ј": "j", "ԁ": "d", "ԛ": "q", "ԝ": "w",
-    "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
+    "р": "p", "с": "c", "т": "t", "у": "y", "х": "x", "ѕ": "s", "ј": "j", "ԁ": "d", "ԛ": "q",
+    "ԝ": "w",
+    "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
+    "υ": "u", "χ": "x",
 })
 
 # Soft hyphen, zero-width space and joiners, word joiner, byte-order mark.
