@@ -39,8 +39,9 @@ INVISIBLE = (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)
 
 # Stems are beginnings of words of so many letters.
 STEM_LETTERS = range(3, 11)
-# A stem must begin at least this share of the words of toxic texts, and three of them.
+# A stem must begin at least this share of the words of toxic texts, in so many of them.
 LEAST_SHARE = 5e-5
+LEAST_TEXTS = 2
 # ... and be this many times likelier there than in other texts.
 LEAST_RATIO = 6.0
 # ... by evidence (log-likelihood) that thousands of stems don't reach by chance.
@@ -122,25 +123,34 @@ def choose_stems(toxic: Counter, clean: Counter, toxic_words: int, clean_words:
 
 def count_stems(batches: Iterator[pa.RecordBatch], only: frozenset[str] | None = None
                 ) -> Iterator[pa.RecordBatch]:
-    """Count by stem the words it begins, each once a text; the empty stem counts all words."""
-    counts: Counter = Counter()
+    """Count by stem the words it begins, each once a text, and the texts with such words.
+
+    The empty stem stands for all words. With ``only``, other stems are left out.
+    """
+    counts, texts = Counter(), Counter()
     for batch in slices(batches, "text"):
         for text in batch.column("text").to_pylist():
             words = set(fold(text or "").split())
-            counts[""] += len(words)
-            stems = (word[:n] for word in words for n in STEM_LETTERS if n <= len(word))
-            counts.update(stems if only is None else filter(only.__contains__, stems))
-    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
-                                      pa.array(counts.values(), pa.int64())], ["stem", "n"])
+            stems = Counter(word[:n] for word in words for n in STEM_LETTERS if n <= len(word))
+            if only is not None:
+                stems = Counter({stem: stems[stem] for stem in stems.keys() & only})
+            stems[""] = len(words)
+            counts.update(stems)
+            texts.update(stems.keys())
+    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()),
+               pa.array(map(texts.__getitem__, counts), pa.int64())]
+    yield pa.RecordBatch.from_arrays(columns, ["stem", "n", "texts"])
 
 
 def _stem_totals(texts: DataFrame, only: frozenset[str] | None = None) -> Counter:
-    counts = map_arrow(texts, partial(count_stems, only=only), "stem string, n long")
-    totals = counts.groupBy("stem").agg(F.sum("n").alias("n"))
-    n_words = totals.where("stem = ''").first()
-    least = max(3, LEAST_SHARE * (n_words.n if n_words else 0)) if only is None else 0
-    # A word has few stems, so those above the least share are few, whatever the corpus.
-    return Counter({row.stem: row.n for row in totals.where(F.col("n") >= least).collect()})
+    counts = map_arrow(texts, partial(count_stems, only=only), "stem string, n long, texts long")
+    totals = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    if only is None:
+        # A word has few stems, so those above the least share are few, whatever the corpus.
+        n_words = totals.where("stem = ''").first()
+        least = LEAST_SHARE * (n_words.n if n_words else 0)
+        totals = totals.where((F.col("n") >= least) & (F.col("texts") >= LEAST_TEXTS) | (F.col("stem") == ""))
+    return Counter({row.stem: row.n for row in totals.collect()})
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Lexicon:
@@ -154,7 +164,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
     sample = stored(labelled_sample(docs, labels, "toxic", most_rows), "toxicity-sample")
     toxic = _stem_totals(sample.where("label = 1").select("text"))
     clean = _stem_totals(sample.where("label = 0").select("text"), frozenset(toxic))
-    if not toxic or not clean:
+    if not toxic[""] or not clean[""]:
         return Lexicon(weights)
     lexicon = Lexicon(weights | choose_stems(
         Counter({stem: n for stem, n in toxic.items() if stem}), clean, toxic[""], clean[""]))
