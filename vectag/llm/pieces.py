@@ -53,8 +53,8 @@ class Pieces:
             raise ValueError("the vocabulary has too many different characters")
         self.codes = np.full(0x110000, OTHER, np.int64)
         self.codes[[ord(c) for c in characters]] = np.arange(len(characters)) + 2
-        self.known = np.array([i for i, piece in enumerate(self.pieces) if piece])
-        self.lengths = np.array([len(piece) for piece in self.pieces] + [1])  # the last is OTHER's
+        self.known = np.array([i for i, piece in enumerate(self.pieces) if piece], np.int32)
+        self.lengths = np.array([len(piece) for piece in self.pieces] + [1], np.int32)  # the last is OTHER's
         self.depth = -(-int(self.lengths.max()) // 4)  # keys that cover the longest piece
         low = np.zeros((len(self.known), self.depth * 4), np.int64)
         for row, i in enumerate(self.known):
@@ -134,8 +134,9 @@ class Pieces:
                 low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
             bounds.append(low)
         counts = bounds[1] - bounds[0]
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return suffixes[np.repeat(bounds[0], counts) + within], np.repeat(self.known, counts)
+        at = np.arange(counts.sum(), dtype=np.int32)
+        at += np.repeat((bounds[0] - np.cumsum(counts) + counts).astype(np.int32), counts)
+        return suffixes.astype(np.int32)[at], np.repeat(self.known, counts)
 
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units in order, and how many each has.
@@ -154,14 +155,15 @@ class Pieces:
         codes[starts + sizes] = SEPARATOR
         n = len(self.pieces)
         place, piece = self._matches(codes)
-        others = np.flatnonzero(codes == OTHER)
-        place, piece = np.concatenate([place, others]), np.concatenate([piece, np.full(len(others), n)])
-        unit = np.repeat(np.arange(len(units)), sizes + 1)
+        others = np.flatnonzero(codes == OTHER).astype(np.int32)
+        place = np.concatenate([place, others])
+        piece = np.concatenate([piece, np.full(len(others), n, np.int32)])
+        unit = np.repeat(np.arange(len(units), dtype=np.int32), sizes + 1)
         end = place + self.lengths[piece]
-        depth = end - starts[unit[place]]
+        depth = end - starts.astype(np.int32)[unit[place]]
         order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
         place, piece, end = place[order], piece[order], end[order]
-        last = np.full(len(codes) + 1, n + 1)  # n + 1 marks a start
+        last = np.full(len(codes) + 1, n + 1, np.int32)  # n + 1 marks a start
         cuts = np.cumsum(np.bincount(depth))
         for a, b in zip(cuts, cuts[1:]):
             fits = a + np.flatnonzero(self._neighbours(last[place[a:b]], piece[a:b]))
