@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from vectag.llm import jobs
 from vectag.llm.chat import format_chats
 from vectag.llm.cover_tree import largest_products
 from vectag.llm.mixing import fit_budget, mix_sources
@@ -151,6 +152,19 @@ def test_vector_search(spark, monkeypatch, spread):
     assert largest_products(few.limit(0), few).count() == largest_products(few, few.limit(0)).count() == 0
 
 
+def test_similar_vectors_leave_out_unusable_ones(spark, scratch):
+    good = [(i, [0.5 * i - 60, 1.0]) for i in (0, 1, 2, 3, 100, 200)]
+    # Made up for the test: vectors with components that are no numbers, also among the queries.
+    nan, inf = float("nan"), float("inf")
+    odd = [(4, [nan, 1.0]), (5, [inf, 1.0]), (6, [-inf, 1.0]), (7, [None, 1.0]), (8, None), (300, [inf, 1.0]), (400, [nan, 1.0])]
+    found = []
+    for name, rows in (("good", good), ("all", good + odd)):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+        table.write.parquet(f"{scratch}/{name}/embeddings.parquet")
+        found.append(sorted(map(tuple, jobs.similar_vectors(spark, f"{scratch}/{name}").collect())))
+    assert found[0] == found[1] and len(found[0]) == 15
+
+
 def test_pipeline(spark, data_dir):
     import corpus_pipeline
 

@@ -110,7 +110,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return top
 
 
-def _valid(vector) -> F.Column:
+def usable(vector) -> F.Column:
+    """Whether a vector can be searched: neither null nor with a null, NaN or infinite component."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vector.isNotNull() & finite
 
@@ -131,7 +132,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Dat
     sides = []
     for table, size in ((queries, QUERY_BLOCK), (vectors, VECTOR_BLOCK)):
         table = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-        table = table.where(_valid(F.col("embedding")) & F.col("vec_id").isNotNull())
+        table = table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         sides.append((table.withColumn("dim", F.size("embedding")), max(1, -(-table.count() // size))))
     (queries, n_query), (vectors, n_vector) = sides
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectag.llm.chat import format_chats
 from vectag.llm.common import remainder
-from vectag.llm.cover_tree import largest_products
+from vectag.llm.cover_tree import largest_products, usable
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.language import identify_languages, learn_languages
 from vectag.llm.mixing import mix_sources
@@ -79,7 +79,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most similar vectors for every hundredth, by products of 1024ths."""
+    """The ten most similar vectors for every hundredth, by products of 1024ths.
+
+    Unusable vectors are left out before rounding, which would turn NaN and infinity into numbers.
+    """
     whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole.alias("embedding"))
+    vectors = read_table(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
+        "vec_id", whole.alias("embedding"))
     return largest_products(vectors.where("vec_id % 100 = 0"), vectors).withColumn("score", F.col("score").cast("long"))
