@@ -152,6 +152,14 @@ def test_vector_search(spark, monkeypatch, spread):
     assert largest_products(few.limit(0), few).count() == largest_products(few, few.limit(0)).count() == 0
 
 
+def test_repeated_queries(spark):
+    schema = "vec_id long, embedding array<double>"
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 31)], schema)
+    asked = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [-1.0, 0.0])], schema)
+    got = sorted((r["rank"], r.vec_id, r.score) for r in largest_products(asked, vectors).collect())
+    assert got == sorted([(i, 31 - i, 31.0 - i) for i in range(1, 11)] + [(i, i, -float(i)) for i in range(1, 11)])
+
+
 def test_similar_vectors_leave_out_unusable_ones(spark, scratch):
     good = [(i, [0.5 * i - 60, 1.0]) for i in (0, 1, 2, 3, 100, 200)]
     # Made up for the test: vectors with components that are no numbers, also among the queries.

@@ -15,10 +15,10 @@ WITH vectors AS (
     WHERE embedding IS NOT NULL
       AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
 ), pairs AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
-    FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id != c.vec_id
+    SELECT q.vec_id AS query_id, q.v AS asked, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM (SELECT DISTINCT vec_id, v FROM vectors WHERE vec_id % 100 = 0) q JOIN vectors c ON q.vec_id != c.vec_id
 )
 SELECT query_id, rank, vec_id, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank FROM pairs
+    SELECT *, row_number() OVER (PARTITION BY query_id, asked ORDER BY score DESC, vec_id)::INTEGER AS rank FROM pairs
 ) WHERE rank <= 10
 """

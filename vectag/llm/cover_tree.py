@@ -126,7 +126,9 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Dat
     Returns query_id, rank (from 1), vec_id and score (double), with all candidates if there are
     fewer than ``k``. Equal scores go to the smaller vec_id. Rows with the query's own id are no
     candidates. Vectors that are null or hold a null, NaN or infinite component take no part, and
-    only vectors of equal length are compared. Repeated rows are candidates of their own.
+    only vectors of equal length are compared. Repeated rows are candidates of their own, but a
+    repeated query is answered once. Queries that share a vec_id and differ in their vectors are
+    answered one by one, so each rank then occurs once per vector.
     """
     ship_package(vectors.sparkSession)
     sides = []
@@ -135,6 +137,8 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Dat
         table = table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         sides.append((table.withColumn("dim", F.size("embedding")), max(1, -(-table.count() // size))))
     (queries, n_query), (vectors, n_vector) = sides
+    # Tells queries with the same vec_id apart.
+    queries = queries.dropDuplicates(["vec_id", "embedding"]).withColumn("asked", F.xxhash64("embedding"))
 
     def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")).withColumn(
@@ -142,16 +146,17 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Dat
 
     def best(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []})
         query_ids = asked.vec_id.to_numpy()
         top = search(np.stack(asked.embedding), query_ids, np.stack(block.embedding), block.vec_id.to_numpy(), k)
-        return pd.DataFrame({"query_id": query_ids[top.query], "vec_id": top.id, "score": top.score})
+        return pd.DataFrame({"query_id": query_ids[top.query], "asked": asked.asked.to_numpy()[top.query],
+                             "vec_id": top.id, "score": top.score})
 
     cell = ["dim", "query_block", "vector_block"]
     found = (
         dealt(queries, "query_block", n_query, "vector_block", n_vector).groupBy(*cell)
         .cogroup(dealt(vectors, "vector_block", n_vector, "query_block", n_query).groupBy(*cell))
-        .applyInPandas(best, "query_id long, vec_id long, score double")
+        .applyInPandas(best, "query_id long, asked long, vec_id long, score double")
     )
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(W.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
