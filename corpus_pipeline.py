@@ -2,7 +2,8 @@
 
 Toxic documents go, then exact and near duplicates but for one of each group; what is left is mixed
 to the sources' target weights and encoded. Every stage is written to the shared scratch folder
-and read back before the next, so a lost executor never costs more than one stage.
+and read back before the next, so a lost executor never costs more than one stage. Stages decide
+row by row: identifiers may repeat or be null.
 """
 
 from __future__ import annotations
@@ -29,27 +30,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity(lexicon, F.col("text")) < TOXIC_FROM)
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``gone``, whose identifiers are stored first: if they turn
-    out to be few, Spark sends them to the texts rather than moving all texts."""
-    return docs.join(stored(gone.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different ``row_id`` in every row, stored so that every reader sees the same."""
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Numbered rows with a unique ``rank``: by doc_id, null last, then by row."""
+    return rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id"))
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Numbered rows without those whose ranks are in ``gone``. Their numbers are stored first: if they
+    turn out to be few, Spark sends them to the texts rather than moving all texts."""
+    return rows.join(stored(gone.select("rank.row_id"), "dropped"), "row_id", "left_anti").drop("row_id")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group whose texts are equal up to white space."""
-    return _without(docs, deduplicate_exact(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, deduplicate_exact(_ranked(rows), "rank").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with linked SimHash fingerprints."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(_ranked(rows), "rank").where("rank != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix of sources takes it: not at all, once or twice."""
-    taken = mix_sources(docs).where("repeats > 0")
-    copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select("doc_id")
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = _numbered(docs)
+    taken = mix_sources(rows, row_col="row_id").where("repeats > 0")
+    copies = taken.select("row_id", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select("row_id")
+    return rows.join(copies, "row_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

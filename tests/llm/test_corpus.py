@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -173,6 +174,28 @@ def test_similar_vectors_leave_out_unusable_ones(spark, scratch):
     assert found[0] == found[1] and len(found[0]) == 15
 
 
+def test_pipeline_with_repeated_and_null_identifiers(spark):
+    import corpus_pipeline
+
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(900)}" for _ in range(80)) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (None, d), (3, e)]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted([(1, a), (2, b), (0, c), (0, d), (3, e)])
+
+    rows = [(i % 9 or None, "w " * (1 + i % 5), "ab"[i % 2]) for i in range(180)]
+    docs = spark.createDataFrame(rows, docs.schema)
+    wanted, found = Counter(), Counter()
+    for r in mix_sources(docs).collect():
+        wanted[r.doc_id, r.source, r.size] += r.repeats
+    for r in corpus_pipeline.mix(spark, docs, "").collect():
+        found[r.doc_id, r.source, len(r.text.split())] += 1
+    assert found == +wanted
+
+
 def test_pipeline(spark, data_dir):
     import corpus_pipeline
 

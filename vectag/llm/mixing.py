@@ -109,7 +109,7 @@ def word_count(text: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-                most_repeats: int = 2, seed: int = 7) -> DataFrame:
+                most_repeats: int = 2, seed: int = 7, row_col: str | None = None) -> DataFrame:
     """Decide how often each document enters a mix whose sources follow target weights.
 
     Documents are counted by exact length for every source. A source's target is made of whole
@@ -119,14 +119,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     Reads doc_id, text and source. Returns one row per input row: doc_id, source, size, source_size,
     target, repeats (times the document enters the mix) and taken = repeats * size. Documents
     without words are never taken. A null source is a source of its own. Repeated rows are drawn
-    independently; an empty input gives an empty result.
+    independently; an empty input gives an empty result. ``row_col`` names a column that differs in
+    every row; if given, it is returned as well, to tell which of the repeated rows are drawn.
     """
     ship_package(docs.sparkSession)
+    row = [row_col] if row_col else []
     # Named so that a null source is a key like any other and sorts last.
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("~"))
     sizes = stored(docs.select(
         "doc_id", "source", key.alias("key"), word_count(F.col("text")).alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw")), "document-sizes")
+        F.xxhash64("doc_id", F.lit(seed)).alias("draw"), *row), "document-sizes")
     sizes = sizes.withColumn("part", F.pmod("draw", F.lit(DRAW_PARTS)).cast("int"))
     lengths = sizes.groupBy("key", "size").agg(F.count("*").alias("n"))
     totals = lengths.groupBy("key").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -138,9 +140,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     before = W.partitionBy("key", "size").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = parts.select("key", "size", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     rows = sizes.join(parts.join(chosen, ["key", "size"]), ["key", "size", "part"], "left")
-    rank = F.row_number().over(W.partitionBy("key", "size", "part").orderBy("draw", "doc_id"))
+    rank = F.row_number().over(W.partitionBy("key", "size", "part").orderBy("draw", "doc_id", *row))
     drawn = (F.col("earlier") + rank <= F.col("draws")).cast("long")
     rows = rows.withColumn("repeats", F.coalesce(F.col("passes") + drawn, F.lit(0)))
     return rows.join(targets, "key").select(
         "doc_id", "source", "size", "source_size", "target", "repeats",
-        (F.col("repeats") * F.col("size")).alias("taken"))
+        (F.col("repeats") * F.col("size")).alias("taken"), *row)
