@@ -50,6 +50,25 @@ def test_announced_spans():
         ("url", "https://example.org/a?b=1"), ("account", "abc123def456")]
 
 
+# Published example numbers and made-up ones; none belongs to anybody.
+@pytest.mark.parametrize("before, value, after", [
+    ("IBAN: ", "DE89 3704 0044 0532 0130 00", " is mine"),
+    ("IBAN ", "DE89370400440532013000", "."),
+    ("iban no. ", "GB82-WEST-1234-5698-7654-32", ""),
+    ("Iban=", "BE68 5390 0754 7034", " and more words"),
+    ("account number ", "12345678", ", please"),
+    ("Account No: ", "1234 5678 9012", " x"),
+    ("SSN ", "123-45-6789", ""),
+    ("account: ", "12345678abcd", ""),
+    ("account ", None, "of 12345678 users"),
+    ("account ", None, "1234567"),
+    ("IBAN ", None, "DE89 3704 0044 0532 0130 01"),
+])
+def test_announced_numbers(before, value, after):
+    found = [(before + (value or "") + after)[a:b] for k, a, b in find_spans(before + (value or "") + after) if k == "account"]
+    assert found == ([value] if value else [])
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "p"), (3, "a@b.c " * 20_000, "s", "p")], DOCS)
     got = {r.doc_id: r for r in find_personal_data(docs).collect()}

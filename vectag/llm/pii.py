@@ -29,7 +29,22 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL = re.compile(r"[^\x00-\x20\"'<>\\^`{|}]+")
-_VALUE = re.compile(r"(?:\s?(?:number|no\.?|id))?\s?[:=]\s?[\"']?([A-Za-z0-9_+/=-]{8,})")
+_NAMED = r"(?:\s?(?i:number|no\.?|id))?"
+_VALUE = re.compile(_NAMED + r"\s?[:=]\s?[\"']?([A-Za-z0-9_+/=-]{8,})")
+
+# Account numbers may also follow their cue after a space alone, and be written in groups.
+NUMBER_CUES = ("account", "iban", "passport", "ssn")
+MOST_DIGITS = 30
+_AFTER_CUE = _NAMED + r"(?:\s?[:=]\s?|\s)[\"']?"
+_NUMBER = re.compile(_AFTER_CUE + r"([0-9](?:[\x20-]?[0-9]){7,})(?![A-Za-z0-9])")
+_IBAN = re.compile(_AFTER_CUE + r"([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]){11,30})")
+
+# Characters of an IBAN by country; elsewhere any length from 15 to 34 may be right.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS", 23: "AE GI IL", 24: "AD CZ ES MD PK RO SA SE SK", 26: "IS TR",
+    27: "FR GR IT MC SM", 28: "AL AZ CY HU LB PL", 29: "BR", 31: "MT",
+}.items() for country in countries.split()}
 
 
 def luhn(digits: str) -> bool:
@@ -38,6 +53,35 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def iban_end(text: str, start: int, stop: int) -> int | None:
+    """Where the IBAN ends that begins at ``start`` and reaches to ``stop`` at most, if it is valid.
+
+    It has its country's length, ends with a word and leaves 1 when divided by 97.
+    """
+    places = [i for i in range(start, stop) if text[i] not in " -"]
+    known = IBAN_SIZES.get(text[start:start + 2].upper())
+    for size in [known] if known else range(len(places), 14, -1):
+        if size <= len(places) and not text[places[size - 1] + 1:places[size - 1] + 2].isalnum():
+            code = "".join(text[i] for i in places[:size])
+            if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return places[size - 1] + 1
+    return None
+
+
+def announced(cue: str, text: str, start: int) -> tuple[int, int] | None:
+    """The span of the secret or number that ``cue`` announces, which ends before ``start``."""
+    if cue == "iban" and (m := _IBAN.match(text, start)) and (end := iban_end(text, *m.span(1))):
+        return m.start(1), end
+    spans = []
+    if cue in NUMBER_CUES and (m := _NUMBER.match(text, start)):
+        if sum(map(str.isdigit, m[1])) <= MOST_DIGITS:
+            spans.append(m.span(1))
+    # Any other value must hold a digit, or it is likely an ordinary word.
+    if (m := _VALUE.match(text, start)) and any(map(str.isdigit, m[1])):
+        spans.append(m.span(1))
+    return max(spans, default=None)
+
+
 @cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -95,11 +139,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 if stop > end + 1 and "." in text[start + 4:stop]:
                     done["url"] = stop
                     found["url"].append((start, stop))
-        elif start >= done["account"] and (m := _VALUE.match(text, end + 1)):
-            # The value after a cue must hold a digit, or it is likely an ordinary word.
-            if any(map(str.isdigit, m[1])):
-                done["account"] = m.end(1)
-                found["account"].append(m.span(1))
+        elif start >= done["account"] and (span := announced(text[start:end + 1].lower(), text, end + 1)):
+            done["account"] = span[1]
+            found["account"].append(span)
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
