@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from vectag.session import ship_package
+from vectag.session import ship_package, stored
 
 # The six ASCII white-space characters; a word is a run of anything else.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -78,3 +79,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def ranked(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``rows`` with their place in the given order, from 1, as column ``name``.
+
+    The rows are sorted in ranges, one a task, and stored. Adding up the ranges' sizes, one row each,
+    gives the place of every range's first row; no task sees all rows.
+    """
+    number = F.monotonically_increasing_id()  # the task in the upper bits, the row within it in the lower 33
+    table = stored(rows.orderBy(*order).withColumn(name, number), "ranked")
+    task = F.shiftright(name, 33).alias("task")
+    sizes = table.groupBy(task).agg(F.count("*").alias("n"))
+    earlier = W.orderBy("task").rowsBetween(W.unboundedPreceding, -1)
+    starts = sizes.select("task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    return (table.withColumn("task", task).join(F.broadcast(starts), "task")
+            .withColumn(name, F.col("before") + within + 1).drop("task", "before"))

@@ -9,13 +9,17 @@ from vectag.llm.chat import format_chats
 from vectag.llm.common import remainder
 from vectag.llm.cover_tree import largest_products, usable
 from vectag.llm.exact_dedup import deduplicate_exact
+from vectag.llm.importance import resample
 from vectag.llm.language import identify_languages, learn_languages
 from vectag.llm.mixing import mix_sources
 from vectag.llm.pieces import encode_texts
 from vectag.llm.pii import find_personal_data
 from vectag.llm.quality import learn_quality, score_quality
+from vectag.llm.repeats import remove_repeats
 from vectag.llm.simhash import near_duplicates
 from vectag.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from vectag.llm.vector_codes import compress_vectors
+from vectag.session import stored
 from vectag.sources.tables import read_table
 
 
@@ -87,3 +91,25 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").where(usable(F.col("embedding"))).select(
         "vec_id", whole.alias("embedding"))
     return largest_products(vectors.where("vec_id % 100 = 0"), vectors).withColumn("score", F.col("score").cast("long"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as eight codes of four bits, with the error per vector and per label."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"), ["label"])
+    coded = stored(coded, "codes")
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    numbers = "" if books is None else ",".join(map(str, books.ravel().tolist()))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
