@@ -5,8 +5,9 @@ every pair of neighbours of which the first falls on the left and the second on
 division of all symbols. A new symbol's name is a hash of what it replaces. Names are thus global without any
 exchange: wherever the same words stand, the same symbols arise, but for a few near the edges.
 
-Symbols of late rounds are long. If one occurs in two documents, so does the whole passage below it. Passages that
-don't line up with such symbols are found window by window, but only where a short symbol is shared.
+One such symbol inside a window of words stands for the window. Neighbouring windows mostly share it and form a
+stretch. Stretches with the same symbol in several documents reveal what repeats: mostly whole stretches are equal, and only
+those that differ, at the ends of a repeated passage, are compared window by window.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 from vectag.llm.common import map_arrow, numbered, slices
 from vectag.session import stored
 
-# After this round symbols have about three words; one of them stands for each window.
-SHORT = 4
-# After these rounds symbols have about 75, 240 and 750 words.
-LONG = (15, 19, 23)
+# After so many rounds symbols have about four words, and about 14 words determine each.
+ROUNDS = 5
 
 # Odd factors of rolling hashes, one for each half of a digest.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+WINDOW = "a long, b long, place long, text_key long, span long"
+STRETCH = "name long, " + WINDOW
+
 
 def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of two numbers in order."""
@@ -116,84 +118,74 @@ def replace_pairs(s: Symbols, words: Words, round_: int) -> Symbols:
     return Symbols(name, start, end, low, high)
 
 
-def recompress(words: Words) -> Iterator[Symbols]:
-    """The symbols after every round."""
+def recompress(words: Words, rounds: int = ROUNDS) -> Symbols:
+    """The symbols that are left after the given number of rounds."""
     at = np.arange(len(words.text))
     s = Symbols(words.names[:-1], at, at + 1, at, at + 1)
-    for round_ in range(1, max(LONG) + 1):
+    for round_ in range(1, rounds + 1):
         s = replace_pairs(replace_runs(s, words), words, round_)
-        yield s
+    return s
+
 
+def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The least of ``values[start:end]`` for each range; ranges must not be empty."""
+    return np.minimum.reduceat(np.append(values, NONE), np.column_stack([start, end]).ravel())[::2]
 
-def read(texts: list[bytes | None], window: int):
-    """The words of texts, where their windows start, each window's name, and long passages.
 
-    A window is named after the smallest symbol that its own words determine, so equal windows have
-    equal names; ``NONE`` if there is no such symbol. Passages are (start, end) of long symbols and whole texts.
+def stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(name, start, end) of all stretches: words covered by neighbouring windows of one name.
+
+    A window's name is the smallest digest of the words that determine a symbol, among the symbols that its own words
+    determine. Without any, as in a text that repeats few words, it is the smallest name of a word. Either
+    way equal windows have equal names.
     """
-    words = Words(texts)
     n_windows = np.maximum(words.sizes - window + 1, 0)
-    skipped = np.cumsum(n_windows) - n_windows
-    at = np.arange(n_windows.sum()) + np.repeat(words.starts - skipped, n_windows)
-    whole = words.sizes >= window
-    names, passages = np.zeros(0, np.uint64), [np.stack([words.starts[whole], words.ends[whole]])]
-    if len(at):
-        for round_, s in enumerate(recompress(words), 1):
-            if round_ == SHORT:
-                a, b = np.searchsorted(s.low, at), np.searchsorted(s.high, at + window, "right")
-                bounds = np.column_stack([a, np.maximum(a, b)]).ravel()
-                names = np.where(a < b, np.minimum.reduceat(np.append(s.name, NONE), bounds)[::2], NONE)
-            elif round_ in LONG:
-                long = s.end - s.start >= window
-                passages.append(np.stack([s.start[long], s.end[long]]))
-    return words, at, names, np.unique(np.concatenate(passages, axis=1), axis=1)
+    at = np.arange(n_windows.sum()) + np.repeat(words.starts - np.cumsum(n_windows) + n_windows, n_windows)
+    if not len(at):
+        return np.zeros(0, np.uint64), at, at
+    s = recompress(words)
+    roots = words.digests(np.maximum(s.low, 0), np.minimum(s.high, len(words.text)))[0].view(np.uint64)
+    first, end = np.searchsorted(s.low, at), np.searchsorted(s.high, at + window, "right")
+    names, some = np.empty(len(at), np.uint64), first < end
+    names[some] = smallest(roots, first[some], end[some])
+    names[~some] = smallest(words.names[:-1], at[~some], at[~some] + window)
+    new = (names[1:] != names[:-1]) | (words.text[at[1:]] != words.text[at[:-1]])
+    first = np.flatnonzero(np.append(True, new))
+    last = np.append(first[1:], len(at)) - 1
+    return names[first], at[first], at[last] + window
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
-def _symbols(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A digest of every long passage, and the name of every window with 0 as its second half."""
-    for batch in slices(batches, "text"):
-        words, at, names, (start, end) = read(_texts(batch), window)
-        text = words.text[at]
-        new = np.append(True, (names[1:] != names[:-1]) | (text[1:] != text[:-1]))[: len(at)] & (names != NONE)
-        names, text = names[new].view(np.int64), text[new]
-        a, b = words.digests(start, end)
-        row = pa.array(np.concatenate([text, words.text[start]]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(names, a)), pa.array(np.append(np.zeros(len(names), np.int64), b)),
-             batch.column("place").take(row), batch.column("text_key").take(row)], ["a", "b", "place", "text_key"])
+def _spans(words: Words, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Where passages start in their text and how many words they have, in one number."""
+    return pa.array(start - words.starts[words.text[start]] << 32 | end - start)
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, value) of all elements of a column of lists."""
-    sizes = column.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(column)), sizes), column.flatten().to_numpy().astype(np.int64)
+def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        words = Words(_texts(batch))
+        names, start, end = stretches(words, window)
+        row = pa.array(words.text[start])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names.view(np.int64)), *map(pa.array, words.digests(start, end)), batch.column("place").take(row),
+             batch.column("text_key").take(row), _spans(words, start, end)], STRETCH.replace(" long", "").split(", "))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Passages known to repeat, with digest 0, and the windows that may repeat outside them."""
+    """All windows of the given spans."""
     for batch in slices(batches, "text"):
-        words, at, names, (start, end) = read(_texts(batch), window)
-        row, shared = _lists(batch.column("shared_names"))
-        may = (names == NONE) | np.isin(mixed(names, words.text[at]), mixed(shared.view(np.uint64), row))
-        row, earlier = _lists(batch.column("earlier_passages"))
-        digest = words.digests(start, end)[0].view(np.uint64)
-        known = np.isin(mixed(digest, words.text[start]), mixed(earlier.view(np.uint64), row))
-        start, end = start[known], end[known]
-        inside = np.zeros(len(words.edge) + 1, np.int64)
-        np.add.at(inside, start, 1)
-        np.add.at(inside, end - window + 1, -1)
-        at = at[may & (np.cumsum(inside)[at] == 0)]
-        a, b = words.digests(at, at + window)
-        row, zero = np.append(words.text[start], words.text[at]), np.zeros(len(start), np.int64)
-        first, size = np.append(start, at) - words.starts[row], np.append(end - start, np.full(len(at), window))
+        words, spans = Words(_texts(batch)), batch.column("spans")
+        span = spans.flatten().to_numpy()
+        start = (span >> 32) + np.repeat(words.starts, spans.value_lengths().to_numpy())
+        n = (span & 0xFFFFFFFF) - window + 1
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        row = pa.array(words.text[at])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(zero, a)), pa.array(np.append(zero, b)), batch.column("place").take(pa.array(row)),
-             batch.column("text_key").take(pa.array(row)), pa.array(first << 32 | size)],
-            ["a", "b", "place", "text_key", "span"])
+            [*map(pa.array, words.digests(at, at + window)), batch.column("place").take(row),
+             batch.column("text_key").take(row), _spans(words, at, at + window)], WINDOW.replace(" long", "").split(", "))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,21 +222,20 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select("doc_id", "text", place.alias("place"), F.xxhash64("text").alias("text_key"))
     texts, row = docs.select("text", "place", "text_key"), ["place", "text_key"]
 
-    def repeated(found: DataFrame) -> DataFrame:
-        """Found passages that occur in several documents, with the smallest of these."""
-        documents = found.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        return found.join(documents.where("first < last").drop("last"), ["a", "b"])
-
-    symbols = stored(map_arrow(texts, partial(_symbols, window=window), "a long, b long, place long, text_key long"),
-                     "symbols")
-    known = repeated(symbols).groupBy(*row).agg(
-        F.collect_set(F.when(F.col("b") == 0, F.col("a"))).alias("shared_names"),
-        F.collect_set(F.when((F.col("b") != 0) & (F.col("first") < F.col("place")), F.col("a"))).alias("earlier_passages"))
-    windows = stored(map_arrow(texts.join(known, row, "left"), partial(_windows, window=window),
-                               "a long, b long, place long, text_key long, span long"), "windows")
-    certain = (F.col("a") == 0) & (F.col("b") == 0)
-    spans = windows.where(certain).select(*row, "span").unionByName(
-        repeated(windows.where(~certain)).where("first < place").select(*row, "span"))
+    found = stored(map_arrow(texts, partial(_stretches, window=window), STRETCH), "stretches")
+    equal = found.groupBy("name", "a", "b").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+    names = equal.groupBy("name").agg(F.min("earliest").alias("first"), F.max("latest").alias("last"),
+                                      F.count("*").alias("variants")).where("first < last")
+    shared = equal.join(names, "name").select("name", "a", "b", "earliest", "variants")
+    # The first document with a stretch must show its windows only if others have variants of it.
+    shared = stored(found.join(shared, ["name", "a", "b"]).where("place > earliest or variants > 1").select(
+        *row, "span", (F.col("place") > F.col("earliest")).alias("repeats")), "shared-stretches")
+
+    unsure = shared.where("not repeats").groupBy(*row).agg(F.collect_set("span").alias("spans"))
+    windows = stored(map_arrow(texts.join(unsure, row), partial(_windows, window=window), WINDOW), "windows")
+    earliest = windows.groupBy("a", "b").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+    repeated = windows.join(earliest.where("earliest < latest"), ["a", "b"]).where("place > earliest")
+    spans = shared.where("repeats").select(*row, "span").unionByName(repeated.select(*row, "span"))
     spans = spans.groupBy(*row).agg(F.collect_set("span").alias("spans"))
     kept = map_arrow(docs.join(spans, row, "left").select("doc_id", "text", "spans"), _kept,
                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept binary")
