@@ -128,6 +128,15 @@ def test_encoding_equals_the_library():
     assert pieces.decode(ids, sizes) == [text.replace("▁", " ") for text in texts]
 
 
+def test_encoding_with_little_memory(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), Pieces.load(path)
+    monkeypatch.setattr("vectag.llm.pieces.REMEMBERED", 30)
+    for texts in (["one two three"], ["three two four", "", "five"], ["a new start of longer words", "two"], ["one two"]):
+        ids, sizes = vocabulary.encode(texts)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == library.encode(texts)
+
+
 def test_encoding_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "p"), (3, "a b", "s", "p"), (3, "a b", "s", "p")], DOCS)
     assert sorted((r.doc_id, r.n_pieces, r.decoded) for r in encode_texts(docs).collect()) == [

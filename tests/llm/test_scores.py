@@ -100,3 +100,13 @@ def test_languages_of_odd_texts(spark):
     nothing = learn_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {UNKNOWN}
     assert words_of("L'Été 2x\U0001F600y") == ["l", "été", "x", "y"]
+
+
+def test_a_rare_language_is_learned(spark):
+    german, english = "der hund und die katze sind nicht hier", "the dog and the cat are not here"
+    docs = spark.range(10_000).selectExpr(
+        "id as doc_id", f"if(id = 77, '{german}', '{english}') as text", "if(id = 77, 'de', 'en') as lang", "'x' as chars")
+    model = learn_languages(docs, 50)
+    assert model.languages == ["de", "en"]
+    got = {r.lang_pred: r["count"] for r in identify_languages(docs, model).groupBy("lang_pred").count().collect()}
+    assert got == {"de": 1, "en": 9_999}

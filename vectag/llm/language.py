@@ -9,6 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from vectag.llm.common import Folding, map_arrow, numbered, slices
@@ -20,7 +21,7 @@ UNKNOWN = "und"
 MOST_LETTERS = 5
 TABLE_BITS = 18
 
-# Training reads so many words of each sampled text, and strings together so many such spans.
+# Training cuts whole texts into spans of so many words, and strings so many of them together.
 SPAN_WORDS = 24
 SPANS = 4
 
@@ -175,24 +176,36 @@ def fit_languages(spans: list[tuple[str, list[str]]], steps: int = 50, rate: flo
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = []
-        for text in batch.column("text").to_pylist():
+        languages, spans = [], []
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             words = words_of(text or "")
-            start = len(text or "") * 7919 % max(1, len(words) - SPAN_WORDS + 1)
-            texts.append(" ".join(words[start : start + SPAN_WORDS]))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(texts, pa.string())], ["lang", "words"])
+            cut = [" ".join(words[i : i + SPAN_WORDS]) for i in range(0, len(words), SPAN_WORDS)]
+            languages += [language] * len(cut)
+            spans += cut
+        yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(spans, pa.string())],
+                                         ["lang", "words"])
 
 
-def learn_languages(docs: DataFrame, most_rows: int = 6_000) -> LanguageModel:
-    """Learn from the documents whose ``lang`` is known.
+def learn_languages(docs: DataFrame, most_rows: int = 900, most_chars: int = 250_000) -> LanguageModel:
+    """Learn from whole documents whose ``lang`` is known, drawn for each language alone.
 
-    At most ``most_rows`` of them are used, those whose hashed doc_id is smallest; each gives the
-    driver a span of a few words. Without any, the model knows no language.
+    A language is learned from at most ``most_rows`` of its documents, in the order of their hashed doc_id and
+    only until they hold ``most_chars`` characters, but from one document at least; so rare
+    languages are learned as well. Without any, the model knows no language.
     """
-    chosen = (docs.where("lang is not null and doc_id is not null").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    sample = docs.where("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-    rows = map_arrow(sample.select("lang", "text"), _spans, "lang string, words string").collect()
+    known = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang", "text")
+    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "chars")
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        earlier = F.coalesce(F.sum("chars").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+        return (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_rows)
+                .withColumn("earlier", earlier).where(F.col("earlier") < most_chars))
+
+    # Identifiers are drawn first, then their rows, which may be more if identifiers repeat.
+    sized = known.withColumn("chars", F.length("text"))
+    chosen = drawn(sized.drop("text")).select("doc_id", "lang").distinct()
+    sample = drawn(sized.join(F.broadcast(chosen), ["doc_id", "lang"])).select("lang", "text")
+    rows = map_arrow(sample, _spans, "lang string, words string").collect()
     return fit_languages([(row.lang, row.words.split()) for row in rows])
 
 

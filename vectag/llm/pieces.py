@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vectag.llm.common import map_arrow, numbered, slices
+from vectag.llm.common import map_arrow, slices
 
 SPACE = "▁"  # stands for a space in pieces
 MODEL_FILE = "piece_bpe_32k.model"
@@ -23,6 +23,15 @@ SEPARATOR, OTHER = 0, 1
 # Whether two pieces can be neighbours is remembered for about this many pairs.
 PAIR_SLOTS = 1 << 20
 
+# Encoded words are remembered until a process knows so many characters of them.
+REMEMBERED = 3_000_000
+
+
+@lru_cache(maxsize=1)
+def _of_process(pieces: tuple[str, ...], scores: tuple[float, ...], byte_ids: tuple[int, ...]) -> Pieces:
+    """One object per vocabulary and worker process, so that tasks build on what earlier ones have learned."""
+    return Pieces(pieces, scores, byte_ids)
+
 
 class Pieces:
     """A byte-pair vocabulary with byte fallback: encodes and decodes lists of texts."""
@@ -33,7 +42,7 @@ class Pieces:
         self._prepare()
 
     def __reduce__(self):
-        return Pieces, (self.pieces, self.scores, self.byte_ids)
+        return _of_process, (tuple(self.pieces), tuple(self.scores), tuple(self.byte_ids))
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -63,11 +72,31 @@ class Pieces:
         self.ranges = [self._packed(bound)[:, ::4].T for bound in (low, high)]
         self.pair_keys = np.full(PAIR_SLOTS, -1, np.int64)
         self.pair_apart = np.zeros(PAIR_SLOTS, bool)
+        self._forget()
         as_text = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
         for byte, i in enumerate(self.byte_ids):
             as_text[i] = bytes([byte])
         self.as_text = as_text
 
+    def _forget(self) -> None:
+        """Start with no encoded word: the place of each, its pieces' ids and where these end."""
+        self.place, self.characters = {}, 0
+        self.word_ids, self.word_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _places(self, units: list[str]) -> np.ndarray:
+        """Where the encoding of every unit is remembered; new ones are encoded together."""
+        distinct = dict.fromkeys(units)
+        new = [unit for unit in distinct if unit not in self.place]
+        if self.characters + sum(map(len, new)) > REMEMBERED:
+            self._forget()
+            new = list(distinct)
+        ids, n = self._encode_units(new)
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.characters += sum(map(len, new))
+        self.word_ends = np.append(self.word_ends, self.word_ends[-1] + np.cumsum(n))
+        self.word_ids = np.append(self.word_ids, ids)
+        return np.fromiter(map(self.place.__getitem__, units), np.int64, len(units))
+
     @staticmethod
     def _packed(codes: np.ndarray) -> np.ndarray:
         """Sort keys of the four characters from each place on; zeros follow the last."""
@@ -195,17 +224,16 @@ class Pieces:
         """Piece ids of all texts one after the other, and the number of pieces of each.
 
         A space is put before each text that isn't empty. No piece has a space after another
-        character, so what stands between two such places is encoded once, however often it occurs.
+        character, so what stands between two such places is encoded once and then remembered.
         """
         split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         units = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        which, distinct = numbered([u for row in units for u in row])
-        ids, n = self._encode_units(distinct)
-        sizes = n[which]
-        first = (np.cumsum(n) - n)[which]
+        which = self._places([u for row in units for u in row])
+        first = self.word_ends[which]
+        sizes = self.word_ends[which + 1] - first
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         before = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, units)])]
-        return ids[np.repeat(first, sizes) + within], np.diff(before)
+        return self.word_ids[np.repeat(first, sizes) + within], np.diff(before)
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
         """The texts of piece ids as ``encode`` returns them, without the space put before each."""
