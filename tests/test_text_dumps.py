@@ -89,13 +89,21 @@ def test_only_one_carriage_return_is_dropped(spark):
 
 
 def test_jobs_store_what_they_dropped(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/sf0.01"
+    folder = str(tmp_path / "tables")
+    # Deliberately corrupted lines, made up for the test, join those of the tables.
+    broken = {"feature_lines": "12,x,1.5", "tag_lines": "twelve sea sun", "initial_centroids": None}
+    for name, line in broken.items():
+        table = spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet")
+        if line:
+            table = table.unionByName(spark.createDataFrame([("made-up.txt", 1, line)], table.schema))
+        table.write.parquet(f"{folder}/{name}.parquet")
     features = text_import.read_feature_lines(spark, folder, dropped_path=str(tmp_path / "f"))
     tags = text_import.read_tag_lines(spark, folder, dropped_path=str(tmp_path / "t"))
     assert features.count() and tags.count()
     stored = {name: sorted(map(tuple, spark.read.parquet(str(tmp_path / name)).collect())) for name in "ft"}
-    assert stored["f"] == sorted(map(tuple, text_import.feature_lines_dropped(spark, folder).collect())) != []
-    assert stored["t"] == sorted(map(tuple, text_import.tag_lines_dropped(spark, folder).collect())) != []
+    assert stored["f"] == sorted(map(tuple, text_import.feature_lines_dropped(spark, folder).collect()))
+    assert stored["t"] == sorted(map(tuple, text_import.tag_lines_dropped(spark, folder).collect()))
+    assert ("made-up.txt", 1) in stored["f"] and ("made-up.txt", 1) in stored["t"]
     training.train_index_from_text(spark, folder, str(tmp_path / "index"))
     both = sorted(map(tuple, spark.read.parquet(str(tmp_path / "index" / "dropped")).collect()))
     assert both == sorted(stored["f"] + stored["t"])
