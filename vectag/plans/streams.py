@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vectag.functions.hashtags import photo_hashtags
+from vectag.operators.hashtags import rising
 from vectag.operators.search import ClusterIndex
 from vectag.plans import catalog
 from vectag.plans.index import standard_index
 from vectag.session import new_scratch_path, path_exists
 from vectag.sources import index_store
 from vectag.sources.tables import read_table
-from vectag.streaming import serve
+from vectag.streaming import serve, trending
 
 
 def _open(spark: SparkSession, folder: str, state: str | None) -> tuple[str, ClusterIndex]:
@@ -49,3 +51,18 @@ def recommend_requests_stream(spark: SparkSession, folder: str, state: str | Non
                                read_table(spark, folder, "media_files"), index, f"{state}/answers",
                                f"{state}/errors", f"{state}/checkpoint").awaitTermination()
     return serve.read_answers(spark, f"{state}/answers", "request_id bigint, " + serve.RECOMMENDATION_SCHEMA)
+
+
+def trending_hashtags_stream(spark: SparkSession, folder: str, state: str | None = None,
+                             close: bool = True) -> DataFrame:
+    """The ten fastest rising hashtags of every week, counted as newly crawled photos stream in.
+
+    Rows up to 30 days late count at once. Later ones are set aside, and the closing run adds them;
+    with ``close=False`` the report is what is known without them.
+    """
+    state = (state or new_scratch_path(spark, "stream")).rstrip("/")
+    photos = serve.table_stream(spark, folder, "photo_features")
+    trending.count_on_time(photos, f"{state}/on-time", f"{state}/checkpoint").awaitTermination()
+    trending.set_late_aside(photos, f"{state}/aside", f"{state}/checkpoint-late").awaitTermination()
+    weeks = trending.photo_weeks(spark, f"{state}/on-time", f"{state}/aside" if close else None)
+    return rising(weeks, photo_hashtags(read_table(spark, folder, "photo_tags")))

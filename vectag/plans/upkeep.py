@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectag.functions.hashtags import clean_tag
 from vectag.operators import aggregates, search
 from vectag.operators.assign import assign_clusters, mean_silhouette
 from vectag.operators.items import join_items, valid_vectors
@@ -24,14 +24,6 @@ from vectag.sources.tables import read_table
 SINCE = "2026-08-01T00:00:00Z"
 
 
-def clean_tag(tag: str) -> str:
-    """A hashtag without case, outer white space, leading # and differences of Unicode form."""
-    tag = tag.lower().strip()
-    while tag[:1] == "#" or tag[:1].isspace():
-        tag = tag[1:]
-    return unicodedata.normalize("NFC", tag)
-
-
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One item per photo: its latest usable vector, and its hashtags merged across spellings."""
     ship_package(spark)
