@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from vectag.llm.components import connected_components
+from vectag.operators.components import connected_components
 from vectag.llm.exact_dedup import deduplicate_exact
 from vectag.llm.simhash import fingerprint, link_groups, near_duplicates, near_pairs
 

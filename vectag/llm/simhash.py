@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectag.llm.common import map_arrow, slices
-from vectag.llm.components import connected_components
+from vectag.operators.components import connected_components
 from vectag.session import stored
 
 SEED = 42
