@@ -163,3 +163,17 @@ def test_tree_with_passes_over_large_groups(spark):
     assert sorted(paths) == sorted(tuple(r.path) for r in nodes.collect())
     assert [tuple(r.path) for r in build_tree(table.limit(5))[0].collect()] == [()] * 5
     assert build_tree(table.limit(0))[0].count() == 0
+
+
+def test_shorter_vectors(spark, folder, tmp_path):
+    rows = pq.read_table(f"{folder}/photo_features.parquet").to_pylist()
+    x = np.array([r["vec"] for r in rows if usable(r["vec"])])
+    variances = np.sort(np.linalg.eigvalsh(np.cov(x.T, bias=True)))[::-1]
+    got = sorted(similarity.shorten_vectors(spark, folder, str(tmp_path / "s")).collect())
+    assert np.allclose([r.variance for r in got], variances, atol=1e-8) and [r.component for r in got] == list(range(1, 65))
+    share = np.cumsum(variances) / variances.sum()
+    assert np.allclose([r.cumulative_share for r in got], share)
+    kept = int((share < 0.9).sum()) + 1
+    assert [r.kept for r in got] == [i < kept for i in range(64)]
+    short = np.array([r.short for r in spark.read.parquet(str(tmp_path / "s" / "vectors")).collect()])
+    assert short.shape == (len(x), kept) and np.allclose(short.var(0), variances[:kept]) and np.allclose(short.mean(0), 0)

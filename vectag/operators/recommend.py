@@ -67,7 +67,8 @@ def recommend_for_requests(requests: DataFrame, listing: DataFrame, index: Clust
 
     Returns ``(request_id, rank, tag, freq)`` and ``(request_id, error)``.
     """
-    resolved = media_src.resolve_image_requests(requests, listing)
+    # The wanted files, the answers and the errors all start from here.
+    resolved = stored(media_src.resolve_image_requests(requests, listing), "resolved-requests")
     found = resolved.where("status = 'found'").select("request_id", "uri")
     files = media_src.media_from_listing(media_src.files_of(listing, found.select(F.col("uri").alias("path"))))
     recs, errors = answer_requests(found, files, index, encoder_factory, n)

@@ -108,6 +108,16 @@ def _threshold_hex(fraction: float) -> str:
     return format(min(0xFFFFFFFF, int(math.ceil(fraction * 0x100000000))), "08x")
 
 
+# Rows of one mini-batch that a task folds.
+BATCH_ROWS_PER_TASK = 5_000
+
+
+def _spread(batches: DataFrame, size: int) -> DataFrame:
+    """Deal the rows of every batch to as many tasks as its size asks for, in an order that never varies."""
+    tasks = max(1, math.ceil(size / BATCH_ROWS_PER_TASK))
+    return batches.repartition(tasks, "id").sortWithinPartitions("round", "id", "vec")
+
+
 def sample_batches(vectors: DataFrame, size: int, seed: int, rounds: list[int], n: int,
                    id_col: str = "id", vec_col: str = "vec") -> DataFrame:
     """The batches of several mini-batch rounds at once: ``(round, id, vec)``, persisted.
@@ -127,10 +137,8 @@ def sample_batches(vectors: DataFrame, size: int, seed: int, rounds: list[int],
     if fraction < 1:
         keyed = keyed.where(F.substring("h", 1, 8) < F.lit(_threshold_hex(fraction)))
     w = Window.partitionBy("round").orderBy("h", "id", "vec")
-    batches = (
-        keyed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= size)
-        .select("round", "id", "vec")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    drawn = keyed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= size).select("round", "id", "vec")
+    batches = _spread(drawn, want).persist(StorageLevel.MEMORY_AND_DISK)
     got = {r["round"]: r["count"] for r in batches.groupBy("round").count().collect()}
     short = [r for r in rounds if got.get(r, 0) < want]
     if short:
@@ -139,7 +147,7 @@ def sample_batches(vectors: DataFrame, size: int, seed: int, rounds: list[int],
             b = sample_batch(vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")),
                              size, seed, r)
             redrawn = redrawn.unionByName(b.select(F.lit(r).alias("round"), "id", "vec"))
-        redrawn = redrawn.persist(StorageLevel.MEMORY_AND_DISK)
+        redrawn = _spread(redrawn, want).persist(StorageLevel.MEMORY_AND_DISK)
         redrawn.count()
         batches.unpersist()
         batches = redrawn

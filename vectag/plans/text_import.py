@@ -24,6 +24,7 @@ def _tags(spark: SparkSession, folder: str, on_error: str = "drop") -> Parsed:
 
 def _counted(spark: SparkSession, parsed: Parsed, on_error: str, dropped_path: str | None) -> DataFrame:
     if on_error == "drop":
+        parsed = parsed.stored()
         write_dropped([parsed], dropped_path or new_scratch_path(spark, "dropped-lines"))
     return parsed.rows
 

@@ -168,8 +168,8 @@ def train_index_from_text(spark: SparkSession, folder: str, path: str | None = N
 
     The folder ``dropped`` of the index holds the number of malformed lines per file.
     """
-    feats = parse_feature_lines(read_table(spark, folder, "feature_lines"), catalog.DIM, "drop")
-    tags = parse_tag_lines(read_table(spark, folder, "tag_lines"), "drop")
+    feats = parse_feature_lines(read_table(spark, folder, "feature_lines"), catalog.DIM, "drop").stored()
+    tags = parse_tag_lines(read_table(spark, folder, "tag_lines"), "drop").stored()
     items = stored(feats.rows.join(tags.rows, "id").select("id", "vec", "tags"), "items")
     res = kmeans(items, catalog.initial_centroids(spark, folder), min_cosine=MIN_COSINE,
                  max_iterations=MAX_ITERATIONS)
@@ -190,7 +190,7 @@ def recommend_from_dumps(queries: DataFrame, feature_path: str, tag_path: str,
     path = path or new_scratch_path(spark, "index")
     if path_exists(spark, path):
         raise FileExistsError(f"index path already exists: {path}")
-    feats, tags = read_vectors(spark, feature_path, catalog.DIM), read_tags(spark, tag_path)
+    feats, tags = read_vectors(spark, feature_path, catalog.DIM).stored(), read_tags(spark, tag_path).stored()
     items = stored(feats.rows.join(tags.rows, "id").select("id", "vec", "tags"), "items")
     res = fit_model(items, method="kmeans", seed=SEED, min_cosine=MIN_COSINE, max_iterations=MAX_ITERATIONS)
     index_store.save_index(build_index(items, res.centroids, res.sizes), path)

@@ -7,7 +7,6 @@ failing the job.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,20 +55,18 @@ def read_media(spark: SparkSession, path: str) -> DataFrame:
     return media_from_listing(listing)
 
 
-# Most paths broadcast to the tasks that read a listing.
-PATHS_PER_BLOCK = 1_000_000
+# Most paths sent to the tasks that read a listing.
+MOST_PATHS = 1_000_000
 
 
 def files_of(listing: DataFrame, paths: DataFrame) -> DataFrame:
-    """The rows of ``listing`` whose path is in ``paths`` (path), without moving their content.
+    """The rows of ``listing`` whose path is in ``paths`` (path), from one scan of it.
 
-    The paths are counted and, in blocks of bounded size, sent to where the files are read.
+    The paths are counted. Up to ``MOST_PATHS`` go to where the files are read, so that no content moves;
+    beyond that, both sides meet in a join.
     """
     paths = stored(paths.select("path").distinct(), "wanted-paths")
-    blocks = max(1, -(-paths.count() // PATHS_PER_BLOCK))
-    block = F.pmod(F.xxhash64("path"), F.lit(blocks))
-    return reduce(DataFrame.unionByName, (
-        listing.join(F.broadcast(paths.where(block == i)), "path", "left_semi") for i in range(blocks)))
+    return listing.join(F.broadcast(paths) if paths.count() <= MOST_PATHS else paths, "path", "left_semi")
 
 
 def resolve_image_requests(requests: DataFrame, listing: DataFrame,

@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vectag.session import stored
+
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain integer id of a tag line.
@@ -33,10 +35,23 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 @dataclass
 class Parsed:
-    """Parsed rows, and rejected lines with ``file, line_no, reason``."""
+    """Parsed lines: ``file, line_no, reason`` (null for good ones), ``id`` and their value."""
+
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The good lines as ``id`` and value."""
+        return self.lines.where("reason IS NULL").drop("file", "line_no", "reason")
 
-    rows: DataFrame
-    rejects: DataFrame
+    @property
+    def rejects(self) -> DataFrame:
+        """Rejected lines with ``file, line_no, reason``."""
+        return self.lines.where("reason IS NOT NULL").select("file", "line_no", "reason")
+
+    def stored(self) -> Parsed:
+        """The same, parsed once and kept for several readers."""
+        return Parsed(stored(self.lines, "parsed-lines"))
 
     def rejects_per_file(self) -> DataFrame:
         """Dropped lines counted per file: ``file, dropped``."""
@@ -104,13 +119,10 @@ def parse_feature_lines(lines: DataFrame, dim: int | None = 64, on_error: str =
             F.raise_error(F.concat(F.lit("malformed feature line "), F.col("file"), F.lit(":"),
                                    F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"),
                                    F.lit(")")))).cast("string"))
-    rows = staged.where(F.col("reason").isNull()).select(
-        id_value.alias("id"),
-        F.transform(F.slice("fields", 2, F.greatest(n_values, F.lit(0))),
-                    lambda f: f.cast("double")).alias("vec"),
-    )
-    rejects = staged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
-    return Parsed(rows, rejects)
+    values = F.transform(F.slice("fields", 2, F.greatest(n_values, F.lit(0))), lambda f: f.try_cast("double"))
+    good = F.col("reason").isNull()
+    return Parsed(staged.select("file", "line_no", "reason", F.when(good, id_value).alias("id"),
+                                F.when(good, values).alias("vec")))
 
 
 def parse_tag_lines(lines: DataFrame, on_error: str = "drop") -> Parsed:
@@ -134,12 +146,10 @@ def parse_tag_lines(lines: DataFrame, on_error: str = "drop") -> Parsed:
             F.col("reason").isNotNull(),
             F.raise_error(F.concat(F.lit("malformed tag line "), F.col("file"), F.lit(":"),
                                    F.col("line_no").cast("string")))).cast("string"))
-    rows = staged.where(F.col("reason").isNull()).select(
-        id_value.alias("id"),
-        F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0))).alias("tags"),
-    )
-    rejects = staged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
-    return Parsed(rows, rejects)
+    tags = F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0)))
+    good = F.col("reason").isNull()
+    return Parsed(staged.select("file", "line_no", "reason", F.when(good, id_value).alias("id"),
+                                F.when(good, tags).alias("tags")))
 
 
 def read_vectors(spark: SparkSession, path: str, dim: int | None = 64, on_error: str = "drop") -> Parsed:
