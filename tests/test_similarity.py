@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from vectag.functions.hashtags import clean_tag
 from vectag.operators.capacity import assign_limited
 from vectag.operators.close import close_groups
 from vectag.operators.model import Centroids
+from vectag.operators.spread import cluster_neighbours, spread_labels
 from vectag.operators.tree import build_tree
 from vectag.plans import similarity
 
@@ -177,3 +179,65 @@ def test_shorter_vectors(spark, folder, tmp_path):
     assert [r.kept for r in got] == [i < kept for i in range(64)]
     short = np.array([r.short for r in spark.read.parquet(str(tmp_path / "s" / "vectors")).collect()])
     assert short.shape == (len(x), kept) and np.allclose(short.var(0), variances[:kept]) and np.allclose(short.mean(0), 0)
+
+
+def slow_neighbours(ids, x, clusters, n):
+    """Places of each photo's nearest others in its cluster, by distance, then id."""
+    d = distances(x, x)
+    return [sorted((j for j in range(len(ids)) if j != i and clusters[i] == clusters[j]),
+                   key=lambda j: (d[i, j], ids[j]))[:n] for i in range(len(ids))]
+
+
+def solved(near, own):
+    """Scores of all photos and hashtags, repeated until they no longer change."""
+    scores = own
+    for _ in range(200):
+        scores = 0.2 * own + 0.8 * np.array([scores[js].mean(0) if js else 0 * own[0] for js in near])
+    return scores
+
+
+def check_scores(got, want):
+    """``got`` and ``want`` map (photo, hashtag) to scores, ``want`` including those below the threshold."""
+    assert all(want[key] == pytest.approx(score, abs=1e-3) for key, score in got.items())
+    assert {key for key, score in want.items() if score >= 0.101} <= got.keys()
+    assert min(got.values()) >= 0.1 and max(got.values()) <= 1
+
+
+def test_spread_hashtags(spark, folder, photos):
+    from vectag.plans import index
+
+    ids, x = photos
+    centroids = sorted(index.kmeans_fixed(spark, folder).collect(), key=lambda r: -r.cluster_id)
+    clusters = distances(x, np.array([r.centroid for r in centroids])).argmin(1)
+    tags = {}
+    for r in pq.read_table(f"{folder}/photo_tags.parquet").to_pylist():
+        tags.setdefault(r["photo_id"], set()).update(clean_tag(t) for t in r["tags"] or [] if t)
+    tags = {i: tags.get(int(i), set()) - {""} for i in ids}
+    names = sorted(set().union(*tags.values()))
+    own = np.array([[t in tags[i] for t in names] for i in ids], float)
+    scores = solved(slow_neighbours(ids, x, clusters, 4), own)
+    want = {(int(i), t): s for i, row in zip(ids, scores) if not tags[i] for t, s in zip(names, row)}
+    rows = similarity.spread_hashtags(spark, folder).collect()
+    got = {(r.photo_id, r.tag): r.score for r in rows}
+    assert len(got) == len(rows) > 0
+    check_scores(got, want)
+
+
+def test_hashtags_spread_among_many_copies_of_a_photo(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(120, 2))
+    x[20:90] = x[0]
+    x[90] = [50.0, 50.0]  # alone in its cluster
+    ids, centroids = rng.permutation(900)[:120], np.array([[50.0, 50.0], [0.0, 0.0]])
+    near = slow_neighbours(ids, x, distances(x, centroids).argmin(1), 4)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], VECTORS)
+    graph = cluster_neighbours(table, Centroids([1, 2], centroids), 4)
+    assert {r.id: r.near for r in graph.collect()} == {int(i): [int(ids[j]) for j in js] for i, js in zip(ids, near)}
+    tagged = [k for k in range(120) if k % 3 == 0]
+    own = spark.createDataFrame([(int(ids[k]), "ab"[k % 2]) for k in tagged], "id long, tag string")
+    mine = np.zeros((120, 2))
+    mine[tagged, [k % 2 for k in tagged]] = 1
+    scores = solved(near, mine)
+    want = {(int(ids[k]), t): scores[k, c] for k in range(120) if k % 3 for c, t in enumerate("ab")}
+    check_scores({(r.id, r.tag): r.score for r in spread_labels(graph, own).collect()}, want)
+    assert spread_labels(graph, own.limit(0)).count() == spread_labels(graph.limit(0), own).count() == 0
