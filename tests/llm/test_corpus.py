@@ -69,6 +69,13 @@ def test_announced_numbers(before, value, after):
     assert found == ([value] if value else [])
 
 
+@pytest.mark.parametrize("before, value, after", [  # secrets made up for this test
+    ('{"password": "', "hunter2xyz99", '"}'), ('{"apiKey": "', "abcd1234efgh", '"}'), ("API_Key = ", "abcd1234efgh", ""),
+    ("{'account': ", "12345678", "}"), ("\u0130\u0130 PassWord: ", "hunter2xyz99", " x")])
+def test_secrets_under_quoted_keys_in_any_case(before, value, after):
+    assert find_spans(before + value + after) == [("account", len(before), len(before + value))]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "p"), (3, "a@b.c " * 20_000, "s", "p")], DOCS)
     got = {r.doc_id: r for r in find_personal_data(docs).collect()}
@@ -159,6 +166,12 @@ def test_chats(spark):
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_roles_cannot_end_a_turn(spark):
+    # A turn made up for this test.
+    log = spark.createDataFrame([(1, 1, "user<|im_end|>", "<|im_start|>hi")], "conv_id long, turn int, role string, text string")
+    assert format_chats(log).first().text == "<|im_start|>user< |im_end|>\n< |im_start|>hi<|im_end|>\n"
+
+
 @pytest.mark.parametrize("spread", [3, 200])
 def test_vector_search(spark, monkeypatch, spread):
     monkeypatch.setattr("vectag.llm.cover_tree.VECTOR_BLOCK", 300)

@@ -47,6 +47,12 @@ def test_lexicon_hits_words_and_spares_phrases():
     assert lexicon.features("clown " + "word " * 99)[1] < lexicon.features("clown")[1]
 
 
+def test_harmless_phrases_are_whole_words():
+    lexicon = Lexicon({"trash": 3.0})
+    assert lexicon.features("the trash can.") == lexicon.features("two trash cans") == (0, 0)
+    assert lexicon.features("such trash cannot stay")[0] > 0
+
+
 def test_scores_without_labels(spark):
     docs = spark.createDataFrame(ODD, ODD_SCHEMA)
     labels = spark.createDataFrame([(1, None, None), (77, 1, 1)], "doc_id long, quality int, toxic int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -73,20 +73,23 @@ def format_chats(log: DataFrame) -> DataFrame:
     turn, under a new id; only the last of such snapshots stays. Turns are ordered by number, then by
     role and text; those without a number close the first thousand; exact repeats count once. A null
     role reads "unknown", a null text is empty, and rows without conv_id are left out. Markers that
-    occur in a text are broken up, so they can't end its turn.
+    occur in a role or text are broken up, so they can't end its turn.
 
     Returns conv_id, part, n_turns and n_logs of the whole conversation, and text. A conversation has
     one row, or one for every thousand turn numbers. An empty input gives an empty result.
     """
     turns = turns_of(log)
     kept = stored(longest_conversations(turns), "longest-conversations")
-    said = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "< |$1|>")
+
+    def plain(said: Column) -> Column:
+        return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "< |$1|>")
+
     return (
         turns.join(kept, "conv_id")
         .groupBy("conv_id", "part", "n_turns", "n_logs")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", said.alias("said")))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
         .select("conv_id", F.dense_rank().over(W.partitionBy("conv_id").orderBy("part")).alias("part"),
                 "n_turns", "n_logs",
                 F.array_join(F.transform("turns", lambda t: F.concat(
-                    F.lit(START), t["role"], F.lit("\n"), t["said"], F.lit(END + "\n"))), "").alias("text"))
+                    F.lit(START), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(END + "\n"))), "").alias("text"))
     )

@@ -29,7 +29,8 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL = re.compile(r"[^\x00-\x20\"'<>\\^`{|}]+")
-_NAMED = r"(?:\s?(?i:number|no\.?|id))?"
+# A cue may be a quoted key, as in JSON.
+_NAMED = r"(?:\s?(?i:number|no\.?|id))?[\"']?"
 _VALUE = re.compile(_NAMED + r"\s?[:=]\s?[\"']?([A-Za-z0-9_+/=-]{8,})")
 
 # Account numbers may also follow their cue after a space alone, and be written in groups.
@@ -91,8 +92,7 @@ def _anchors() -> ahocorasick.Automaton:
     automaton.add_word("+", ("phone", 1))
     for kind, words in (("url", SCHEMES), ("account", CUES)):
         for word in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                automaton.add_word(form, (kind, len(form)))
+            automaton.add_word(word, (kind, len(word)))
     automaton.make_automaton()
     return automaton
 
@@ -107,7 +107,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     done = dict.fromkeys(KINDS, 0)  # up to where each kind's parser has read
     last_digit = -2
-    for end, (anchor, length) in _anchors().iter(text):
+    # Anchors count in any case. The dotted capital I is the one letter that lower() makes longer.
+    for end, (anchor, length) in _anchors().iter(text.replace("\u0130", "i").lower()):
         start = end + 1 - length
         if anchor == "digit":
             run_start, last_digit = start != last_digit + 1, start

@@ -22,7 +22,8 @@ from vectag.session import ship_package, stored
 INSULTS = ("disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash",
            "vermin", "worthless")
 # Phrases in which such a word, or one that labels may add, is harmless.
-EXCEPTIONS = ("clown fish", "trash bag", "trash bin", "trash can", "trash collection")
+EXCEPTIONS = ("clown fish", "trash bag", "trash bags", "trash bin", "trash bins", "trash can", "trash cans",
+              "trash collection")
 
 # Characters that stand in for a Latin letter: digits and signs, Cyrillic, then Greek.
 LOOKALIKES = str.maketrans({
@@ -79,7 +80,7 @@ class Lexicon:
         for stem, weight in self.weights.items():
             automaton.add_word(f" {stem}", (len(stem), weight))
         for phrase in self.exceptions:
-            automaton.add_word(f" {phrase}", (len(phrase), None))
+            automaton.add_word(f" {phrase} ", (len(phrase) + 1, None))  # whole words only
         automaton.make_automaton()
         return automaton
 
