@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from test_job_laws import _init
 from test_training_brute_force import _lloyd, _minibatch, _nearest, _tables
 from vectag.operators.embed import HistogramEncoder
-from vectag.plans import media, recommend, training, upkeep
+from vectag.plans import catalog, media, recommend, training, upkeep
+from vectag.sources import index_store
 
 SINCE = datetime.datetime(2026, 8, 1)
 
@@ -236,3 +238,26 @@ def test_train_minibatch_index(spark, data_dir):
     got = training.train_minibatch_index(spark, os.path.join(data_dir, "sf0.001")).collect()
     want = sorted(zip(ids.tolist(), cids[pick].tolist(), distance.tolist()))
     assert sorted((r.id, r.cluster_id, r.distance) for r in got) == [pytest.approx(w) for w in want]
+
+
+def test_publish_better_index(spark, data_dir, tmp_path):
+    folder, path = f"{data_dir}/sf0.001", str(tmp_path / "indexes")
+    rows = {r.version: r for r in upkeep.publish_better_index(spark, folder, path=path).collect()}
+    new, old = rows["candidate"], rows["current"]
+    for row, until in ((new, upkeep.SINCE), (old, "2026-07-01T00:00:00Z")):
+        index = index_store.load_index(spark, f"{path}/{row.version}")
+        assert row["items"] == index.items.count() == catalog.items(spark, folder, F.col("crawled_at") < until).count()
+    same = upkeep.recommendation_accuracy(spark, folder, neighbours=(4,)).first()
+    assert (new.recall_at_5, new.accuracy_at_5) == pytest.approx((same.recall_at_5, same.accuracy_at_5))
+    assert new.published == (new.recall_at_5 >= old.recall_at_5 - 1e-9) != old.published
+    assert index_store.published_version(spark, path) == ("candidate" if new.published else "current")
+    index_store.publish(spark, path, "current")
+    assert index_store.published_version(spark, path) == "current"
+
+
+def test_nothing_is_published_without_later_photos(spark, data_dir, tmp_path):
+    late, early, path = "2100-01-01T00:00:00Z", "1900-01-01T00:00:00Z", str(tmp_path / "indexes")
+    rows = {r.version: r for r in upkeep.publish_better_index(spark, f"{data_dir}/sf0.001", late, early, path).collect()}
+    assert rows["current"].published and not rows["candidate"].published and rows["current"]["items"] == 0
+    assert rows["candidate"].recall_at_5 is None
+    assert index_store.load_index(spark, f"{path}/current").items.count() == 0

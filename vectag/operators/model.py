@@ -35,7 +35,9 @@ class Centroids:
 
     def __post_init__(self):
         self.ids = np.asarray(self.ids, dtype=np.int64)
-        self.matrix = np.asarray(self.matrix, dtype=np.float64).reshape(len(self.ids), -1)
+        matrix = np.asarray(self.matrix, dtype=np.float64)
+        # Without centroids, the dimension can only be that of the empty matrix.
+        self.matrix = matrix.reshape(len(self.ids), -1 if len(self.ids) else matrix.shape[-1])
         if self.weights is None:
             self.weights = np.zeros(len(self.ids), dtype=np.int64)
         self.weights = np.asarray(self.weights, dtype=np.int64)

@@ -107,34 +107,68 @@ def index_drift(spark: SparkSession, folder: str, since: str = SINCE) -> DataFra
     )
 
 
-def recommendation_accuracy(spark: SparkSession, folder: str, since: str = SINCE,
-                            neighbours: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
-    """How well recommendations from earlier photos match the hashtags of later ones, per number
-    of neighbours: precision of the first tag, and recall and hits among the first five."""
-    earlier = stored(catalog.items(spark, folder, F.col("crawled_at") < since), "items")
-    index = standard_index(spark, folder, earlier)
+def _later_photos(spark: SparkSession, folder: str, since: str, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tagged photos crawled since then that are not among ``earlier`` items: ``(query_id, vec)`` and, stored,
+    their own hashtags as ``(query_id, tag)``."""
     later = catalog.valid_features(spark, folder).where(F.col("crawled_at") >= since)
     tags = read_table(spark, folder, "photo_tags").select("photo_id", "tags")
     own = later.select("photo_id").distinct().join(tags, "photo_id").select(
         F.col("photo_id").alias("query_id"), F.explode("tags").alias("tag")).where("tag IS NOT NULL").distinct()
     own = stored(own.join(earlier.select(F.col("id").alias("query_id")), "query_id", "left_anti"), "own-tags")
-    photos = own.groupBy("query_id").agg(F.count("*").alias("n_own"))
     queries = later.groupBy(F.col("photo_id").alias("query_id")).agg(F.max_by("vec", "crawled_at").alias("vec"))
-    queries = queries.join(photos.select("query_id"), "query_id")
+    return queries.join(own.select("query_id").distinct(), "query_id"), own
+
+
+def _accuracy(nearest: DataFrame, own: DataFrame, n: int) -> DataFrame:
+    """One row on how well the hashtags of each query's ``n`` nearest items match its own."""
+    ranked = aggregates.rank_tags(aggregates.tag_frequencies(nearest.where(F.col("rank") <= n)), limit=5)
+    hits = ranked.join(own, ["query_id", "tag"]).groupBy("query_id").agg(
+        F.min("rank").alias("first"), F.count("*").alias("found"))
+    first, found = F.coalesce("first", F.lit(99)), F.coalesce("found", F.lit(0))
+    return own.groupBy("query_id").agg(F.count("*").alias("n_own")).join(hits, "query_id", "left").agg(
+        F.lit(n).alias("neighbours"), F.count("*").alias("photos"),
+        F.avg((first == 1).cast("double")).alias("precision_at_1"),
+        F.avg(found / F.col("n_own")).alias("recall_at_5"),
+        F.avg((found > 0).cast("double")).alias("accuracy_at_5"))
+
+
+def recommendation_accuracy(spark: SparkSession, folder: str, since: str = SINCE,
+                            neighbours: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
+    """How well recommendations from earlier photos match the hashtags of later ones, per number
+    of neighbours: precision of the first tag, and recall and hits among the first five."""
+    earlier = stored(catalog.items(spark, folder, F.col("crawled_at") < since), "items")
+    index = standard_index(spark, folder, earlier)
+    queries, own = _later_photos(spark, folder, since, earlier)
     nearest = stored(search.nearest_items(search.route_queries(queries, index), index, max(neighbours)), "neighbours")
+    return reduce(DataFrame.unionByName, (_accuracy(nearest, own, n) for n in neighbours))
+
+
+def publish_better_index(spark: SparkSession, folder: str, since: str = SINCE, current_until: str = "2026-07-01T00:00:00Z",
+                         path: str | None = None) -> DataFrame:
+    """Compare an index of newer photos with the one in use, and publish it if it recommends at least as well.
 
-    def measured(n: int) -> DataFrame:
-        ranked = aggregates.rank_tags(aggregates.tag_frequencies(nearest.where(F.col("rank") <= n)), limit=5)
-        hits = ranked.join(own, ["query_id", "tag"]).groupBy("query_id").agg(
-            F.min("rank").alias("first"), F.count("*").alias("found"))
-        first, found = F.coalesce("first", F.lit(99)), F.coalesce("found", F.lit(0))
-        return photos.join(hits, "query_id", "left").agg(
-            F.lit(n).alias("neighbours"), F.count("*").alias("photos"),
-            F.avg((first == 1).cast("double")).alias("precision_at_1"),
-            F.avg(found / F.col("n_own")).alias("recall_at_5"),
-            F.avg((found > 0).cast("double")).alias("accuracy_at_5"))
-
-    return reduce(DataFrame.unionByName, map(measured, neighbours))
+    Both are stored in the new folder ``path``, as ``current`` (photos before ``current_until``) and ``candidate`` (before
+    ``since``), and answer the same later photos. Without such photos the current index stays in use. Readers find the
+    published one with ``index_store.published_version``; the other stays, to go back to.
+    """
+    path = path or new_scratch_path(spark, "indexes")
+    found = {}
+    for version, until in (("candidate", since), ("current", current_until)):
+        items = stored(catalog.items(spark, folder, F.col("crawled_at") < until), "items")
+        index = standard_index(spark, folder, items)
+        index_store.save_index(index, f"{path}/{version}")
+        if version == "candidate":
+            queries, own = _later_photos(spark, folder, since, items)
+            queries = stored(queries, "queries")
+        nearest = search.nearest_items(search.route_queries(queries, index), index, 4)
+        found[version] = int(index.sizes.sum()), _accuracy(nearest, own, 4).first()
+    old, new = found["current"][1], found["candidate"][1]
+    better = new.photos > 0 and new.recall_at_5 >= old.recall_at_5 - 1e-9
+    best = "candidate" if better else "current"
+    index_store.publish(spark, path, best)
+    return spark.createDataFrame(
+        [(version, items, row.recall_at_5, row.accuracy_at_5, version == best) for version, (items, row) in found.items()],
+        "version string, items bigint, recall_at_5 double, accuracy_at_5 double, published boolean")
 
 
 def compare_cluster_counts(spark: SparkSession, folder: str, counts: tuple[int, ...] = (8, 16, 32, 64)) -> DataFrame:

@@ -100,6 +100,21 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder, hidden ones excepted; none if it is missing."""
+    fs, hpath = _hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if not name.startswith(".")]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name, failing if that is taken."""
+    fs, hpath = _hadoop_path(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_path)
+    if fs.exists(target) or not fs.rename(hpath, target):
+        raise FileExistsError(f"could not rename {path} to {new_path}")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 

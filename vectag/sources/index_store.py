@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from vectag.operators.model import Centroids
 from vectag.operators.search import ClusterIndex
-from vectag.session import path_exists, read_text_file, write_text_file
+from vectag.session import list_names, path_exists, read_text_file, rename, write_text_file
 
 ITEMS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -92,7 +93,7 @@ def load_index(spark: SparkSession, path: str, metric=None) -> ClusterIndex:
             raise ValueError(f"index metadata lacks {key!r}: {path}")
     cents = spark.read.schema(CENTROIDS_SCHEMA).parquet(f"{base}/centroids").collect()
     ids = np.array([r["cluster_id"] for r in cents], dtype=np.int64)
-    mat = np.array([r["centroid"] for r in cents], dtype=np.float64).reshape(len(cents), -1)
+    mat = np.array([r["centroid"] for r in cents], dtype=np.float64).reshape(len(cents), -1 if cents else meta["dimension"])
     if len(cents) and mat.shape[1] != meta["dimension"]:
         raise ValueError("centroid dimension does not match the index metadata")
     sizes = np.array([r["size"] for r in cents], dtype=np.int64)
@@ -113,3 +114,23 @@ def load_index_items(spark: SparkSession, path: str, cluster_ids: list[int] | No
     if cluster_ids is not None:
         items = items.where(F.col("cluster_id").isin([int(c) for c in cluster_ids]))
     return items
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Point the readers of the indexes in folder ``path`` to ``version``.
+
+    Every publication is a numbered file and the last one counts, so readers switch at once, when the finished file gets
+    its name. Publishing an older version again goes back to it.
+    """
+    folder = f"{path.rstrip('/')}/published"
+    last = max(map(int, list_names(spark, folder)), default=0)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    write_text_file(spark, draft, version)
+    rename(spark, draft, f"{folder}/{last + 1:08d}")
+
+
+def published_version(spark: SparkSession, path: str) -> str | None:
+    """The version last published in folder ``path``; None if there is none."""
+    folder = f"{path.rstrip('/')}/published"
+    last = max(list_names(spark, folder), default=None)
+    return last and read_text_file(spark, f"{folder}/{last}")
