@@ -28,6 +28,9 @@ EMBEDDING_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Files encoded before their vectors leave the Python worker, so that long vectors don't pile up.
+ROWS_AT_ONCE = 256
+
 # File signatures: JPEG start (FF D8 FF) and end (FF D9) markers, and the PNG signature.
 JPEG_START = b"\xff\xd8\xff"
 JPEG_END = b"\xff\xd9"
@@ -66,17 +69,19 @@ class OnnxEncoder:
     """Encoder that runs an ONNX image model on executors.
 
     ``decode(content) -> float32 array`` shaped as the model's input (without the batch
-    axis) must be supplied, since image codecs are outside this library. The output
-    named ``output_name`` (the first by default) is flattened into the vector. Pass it
-    to :func:`embed_media` as ``functools.partial(OnnxEncoder, model_path, decode)`` so
-    that each task loads the model once.
+    axis) must be supplied; :mod:`vectag.operators.pictures` has one for PNG. The output
+    named ``output_name`` (the first by default) is flattened into the vector. ``model`` is
+    the path of an ONNX file or its bytes. Pass it to :func:`embed_media` as
+    ``functools.partial(OnnxEncoder, model, decode)`` so that each task loads the model once.
     """
 
-    def __init__(self, model_path: str, decode: Callable[[bytes], np.ndarray],
+    def __init__(self, model: str | bytes, decode: Callable[[bytes], np.ndarray],
                  output_name: str | None = None, batch_size: int = 32):
         import onnxruntime as ort
 
-        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1  # a task has one core
+        self.session = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         self.input_name = self.session.get_inputs()[0].name
         self.output_name = output_name or self.session.get_outputs()[0].name
         self.decode, self.batch_size = decode, batch_size
@@ -108,7 +113,7 @@ class _Embed:
 
     def __call__(self, batches):
         encoder = self.encoder_factory()
-        for pdf in batches:
+        for pdf in (b.iloc[i:i + ROWS_AT_ONCE] for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             contents = [bytes(c) if c is not None else None for c in pdf["content"]]
             pre = pdf["error"].tolist() if "error" in pdf else [None] * len(pdf)
             todo = [i for i, e in enumerate(pre) if e is None]
@@ -117,14 +122,14 @@ class _Embed:
             errs: list = list(pre)
             for i, (vec, err) in zip(todo, results):
                 vecs[i], errs[i] = vec, err
-            yield pd.DataFrame({"uri": pdf["uri"], "vec": vecs, "error": errs})
+            yield pd.DataFrame({"uri": pdf["uri"].to_numpy(), "vec": vecs, "error": errs})
 
 
 def embed_media(media: DataFrame, encoder_factory: Callable[[], object]) -> DataFrame:
     """Encode ``uri, content[, error]`` rows into ``uri, vec, error`` with the encoder.
 
-    Runs as ``mapInPandas``: the encoder is built once per task and fed whole Arrow
-    batches. Rows that already carry an error are passed through unencoded.
+    Runs as ``mapInPandas``: the encoder is built once per task and fed many files at
+    a time. Rows that already carry an error are passed through unencoded.
     """
     ship_package(media.sparkSession)
     cols = ["uri", "content"] + (["error"] if "error" in media.columns else [])
