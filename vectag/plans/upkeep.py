@@ -12,6 +12,7 @@ from vectag.functions.hashtags import clean_tag
 from vectag.operators import aggregates, search
 from vectag.operators.assign import assign_clusters, mean_silhouette
 from vectag.operators.items import join_items, valid_vectors
+from vectag.operators.predict import hashtag_model, predict_hashtags as predict
 from vectag.operators.search import ClusterIndex
 from vectag.operators.training import fit, kmeans
 from vectag.plans import catalog
@@ -107,7 +108,7 @@ def index_drift(spark: SparkSession, folder: str, since: str = SINCE) -> DataFra
     )
 
 
-def _later_photos(spark: SparkSession, folder: str, since: str, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+def later_photos(spark: SparkSession, folder: str, since: str, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tagged photos crawled since then that are not among ``earlier`` items: ``(query_id, vec)`` and, stored,
     their own hashtags as ``(query_id, tag)``."""
     later = catalog.valid_features(spark, folder).where(F.col("crawled_at") >= since)
@@ -119,26 +120,31 @@ def _later_photos(spark: SparkSession, folder: str, since: str, earlier: DataFra
     return queries.join(own.select("query_id").distinct(), "query_id"), own
 
 
-def _accuracy(nearest: DataFrame, own: DataFrame, n: int) -> DataFrame:
-    """One row on how well the hashtags of each query's ``n`` nearest items match its own."""
-    ranked = aggregates.rank_tags(aggregates.tag_frequencies(nearest.where(F.col("rank") <= n)), limit=5)
+def match_quality(ranked: DataFrame, own: DataFrame) -> DataFrame:
+    """One row on how well each query's first five hashtags (query_id, rank, tag) match its own (query_id, tag)."""
     hits = ranked.join(own, ["query_id", "tag"]).groupBy("query_id").agg(
         F.min("rank").alias("first"), F.count("*").alias("found"))
     first, found = F.coalesce("first", F.lit(99)), F.coalesce("found", F.lit(0))
     return own.groupBy("query_id").agg(F.count("*").alias("n_own")).join(hits, "query_id", "left").agg(
-        F.lit(n).alias("neighbours"), F.count("*").alias("photos"),
+        F.count("*").alias("photos"),
         F.avg((first == 1).cast("double")).alias("precision_at_1"),
         F.avg(found / F.col("n_own")).alias("recall_at_5"),
         F.avg((found > 0).cast("double")).alias("accuracy_at_5"))
 
 
+def _accuracy(nearest: DataFrame, own: DataFrame, n: int) -> DataFrame:
+    """One row on how well the hashtags of each query's ``n`` nearest items match its own."""
+    ranked = aggregates.rank_tags(aggregates.tag_frequencies(nearest.where(F.col("rank") <= n)), limit=5)
+    return match_quality(ranked, own).select(F.lit(n).alias("neighbours"), "*")
+
+
 def recommendation_accuracy(spark: SparkSession, folder: str, since: str = SINCE,
                             neighbours: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
     """How well recommendations from earlier photos match the hashtags of later ones, per number
     of neighbours: precision of the first tag, and recall and hits among the first five."""
     earlier = stored(catalog.items(spark, folder, F.col("crawled_at") < since), "items")
     index = standard_index(spark, folder, earlier)
-    queries, own = _later_photos(spark, folder, since, earlier)
+    queries, own = later_photos(spark, folder, since, earlier)
     nearest = stored(search.nearest_items(search.route_queries(queries, index), index, max(neighbours)), "neighbours")
     return reduce(DataFrame.unionByName, (_accuracy(nearest, own, n) for n in neighbours))
 
@@ -158,7 +164,7 @@ def publish_better_index(spark: SparkSession, folder: str, since: str = SINCE, c
         index = standard_index(spark, folder, items)
         index_store.save_index(index, f"{path}/{version}")
         if version == "candidate":
-            queries, own = _later_photos(spark, folder, since, items)
+            queries, own = later_photos(spark, folder, since, items)
             queries = stored(queries, "queries")
         nearest = search.nearest_items(search.route_queries(queries, index), index, 4)
         found[version] = int(index.sizes.sum()), _accuracy(nearest, own, 4).first()
@@ -171,6 +177,27 @@ def publish_better_index(spark: SparkSession, folder: str, since: str = SINCE, c
         "version string, items bigint, recall_at_5 double, accuracy_at_5 double, published boolean")
 
 
+def predict_hashtags(spark: SparkSession, folder: str, since: str = SINCE, path: str | None = None) -> DataFrame:
+    """Five hashtags for every later photo, from a model of earlier photos that needs no catalog to serve:
+    ``photo_id, rank, tag, score``.
+
+    The model is saved in the folder ``model`` of the new folder ``path``. The folder ``recall`` there compares its
+    ``recall_at_5`` with ``frequent_recall_at_5``, that of giving every photo the five most frequent hashtags.
+    """
+    path = path or new_scratch_path(spark, "hashtag-model")
+    earlier = stored(catalog.items(spark, folder, F.col("crawled_at") < since), "items")
+    hashtag_model(earlier, catalog.DIM).write.mode("errorifexists").parquet(f"{path}/model")
+    model = spark.read.parquet(f"{path}/model")
+    photos, own = later_photos(spark, folder, since, earlier)
+    found = stored(predict(photos, model, id_col="query_id"), "predicted-hashtags")
+    frequent = model.orderBy(F.desc("items"), "tag").limit(5).select("tag", F.lit(1).alias("rank"))
+    recall = match_quality(found, own).select("photos", "recall_at_5").join(
+        match_quality(own.join(F.broadcast(frequent), "tag"), own).select(
+            "photos", F.col("recall_at_5").alias("frequent_recall_at_5")), "photos")
+    recall.write.parquet(f"{path}/recall")
+    return found.withColumnRenamed("query_id", "photo_id")
+
+
 def compare_cluster_counts(spark: SparkSession, folder: str, counts: tuple[int, ...] = (8, 16, 32, 64)) -> DataFrame:
     """Fit, separation and largest cluster of default training with several cluster counts."""
     items = catalog.stored_items(spark, folder)
