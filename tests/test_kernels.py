@@ -81,3 +81,17 @@ def test_very_large_values_keep_their_own_cluster():
     c = np.array([[2.0, 2.0], [1e160, 0.0]])
     idx, dist = kernels.nearest(x, c, "euclidean")
     assert idx[0] == 1 and dist[0] == 0 and idx[1] == 0 and len(idx) == 3
+
+
+def test_outliers_and_exclusions_in_a_search_of_several_blocks():
+    rng = np.random.default_rng(8)
+    q, x = rng.normal(size=(600, 5)) + 1000, rng.normal(size=(5000, 5)) + 1000
+    x[:900], x[-1], q[-1] = x[0], 1e9, -1e7
+    excluded, ids = rng.integers(0, 20, 600), rng.integers(0, 20, 5000)
+    exact = kernels.distance_matrix(q, x)
+    exact[excluded[:, None] == ids] = np.inf
+    row, item, distance = kernels.top_n_pairs(q, x, 4, "euclidean", excluded, ids)
+    order = np.lexsort((item, row))
+    want = np.nonzero(exact <= np.sort(exact, axis=1)[:, 3:4])
+    assert np.array_equal(row[order], want[0]) and np.array_equal(item[order], want[1])
+    assert np.array_equal(distance[order], exact[want])

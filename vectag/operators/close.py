@@ -24,28 +24,18 @@ _BLOCK = 4_000_000
 
 
 class _Cells:
-    """Send every vector to its nearest pivot's cell, and as a guest to each cell within ``radius``.
-
-    A point of another cell is nearer to that cell's pivot, so it lies behind the plane halfway between both
-    pivots; a vector further than the radius from this plane has no neighbour there.
-    """
+    """Send every vector to its nearest pivot's cell, and as a guest to each cell within ``radius``."""
 
     def __init__(self, pivots: np.ndarray, radius: float):
         self.pivots, self.radius = pivots, radius
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = self.pivots
-        square = (p * p).sum(1)
         for batch in batches:
             vectors, _ = kernels.list_to_matrix(batch.column("vec"), p.shape[1])
             for start in range(0, len(vectors), max(1, _BLOCK // len(p))):
                 x = vectors[start : start + max(1, _BLOCK // len(p))]
-                far = square - 2 * x @ p.T  # squared distance but for the vector's own square
-                home = far.argmin(1)
-                apart = np.sqrt(np.maximum(square[home][:, None] + square - 2 * p[home] @ p.T, 0))
-                slack = 1e-9 * ((x * x).sum(1)[:, None] + square)
-                near = far - far[np.arange(len(x)), home][:, None] <= 2 * self.radius * apart + slack
-                near[np.arange(len(x)), home] = True
+                home, near = kernels.reachable_cells(x, p, self.radius)
                 row, cell = np.nonzero(near)
                 rows = batch.take(pa.array(row + start))
                 yield pa.RecordBatch.from_arrays(
