@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vectag.functions.hashtags import clean_tag
+from vectag.operators import close
 from vectag.operators.capacity import assign_limited
 from vectag.operators.close import close_groups
 from vectag.operators.model import Centroids
@@ -241,3 +242,10 @@ def test_hashtags_spread_among_many_copies_of_a_photo(spark):
     want = {(int(ids[k]), t): scores[k, c] for k in range(120) if k % 3 for c, t in enumerate("ab")}
     check_scores({(r.id, r.tag): r.score for r in spread_labels(graph, own).collect()}, want)
     assert spread_labels(graph, own.limit(0)).count() == spread_labels(graph.limit(0), own).count() == 0
+
+
+def test_a_vector_visits_other_cells_only_within_half_the_radius(spark):
+    cells = close._Cells(np.array([[0.0], [10.0]]), 2.0)
+    table = spark.createDataFrame([(1, [3.5]), (2, [4.1]), (3, [5.9])], VECTORS).toArrow()
+    found = [(r["id"], r["cell"]) for batch in cells(table.to_batches()) for r in batch.to_pylist()]
+    assert sorted(found) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1)]

@@ -17,14 +17,17 @@ from vectag.operators.sampling import init_centroids
 from vectag.session import ship_package, stored
 
 # Vectors per pivot, and most vectors of each side that one task compares.
-CELL_ROWS = 4_000
-PART_ROWS = 2_048
+CELL_ROWS = 40_000
+PART_ROWS = 50_000
 # Distances to pivots that a task holds at once.
 _BLOCK = 4_000_000
 
 
 class _Cells:
-    """Send every vector to its nearest pivot's cell, and as a guest to each cell within ``radius``."""
+    """Send every vector to its nearest pivot's cell, and as a guest to each cell within half the ``radius``.
+
+    Of two vectors within the radius, one is at least as near to the plane between their cells: it meets the other there.
+    """
 
     def __init__(self, pivots: np.ndarray, radius: float):
         self.pivots, self.radius = pivots, radius
@@ -35,7 +38,7 @@ class _Cells:
             vectors, _ = kernels.list_to_matrix(batch.column("vec"), p.shape[1])
             for start in range(0, len(vectors), max(1, _BLOCK // len(p))):
                 x = vectors[start : start + max(1, _BLOCK // len(p))]
-                home, near = kernels.reachable_cells(x, p, self.radius)
+                home, near = kernels.reachable_cells(x, p, self.radius / 2)
                 row, cell = np.nonzero(near)
                 rows = batch.take(pa.array(row + start))
                 yield pa.RecordBatch.from_arrays(
@@ -56,6 +59,13 @@ def _stars(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def _connected(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Few links, as two rows of ends, that connect the same identifiers as those from ``a`` to ``b``."""
+    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    star = ids[_stars(*np.split(place, 2), len(ids))]
+    return np.stack([star, ids])[:, star != ids]
+
+
 def close_links(vectors: DataFrame, radius: float, seed: int = 42) -> DataFrame:
     """Links ``(a, b)`` that connect all of the distinct ``(id, vec)`` within ``radius``.
 
@@ -72,24 +82,20 @@ def close_links(vectors: DataFrame, radius: float, seed: int = 42) -> DataFrame:
     id_type = vectors.schema["id"].dataType.simpleString()
     cells = stored(vectors.select("id", "vec").mapInArrow(
         _Cells(pivots.matrix, radius), f"cell long, id {id_type}, vec array<double>, home boolean"), "cells")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    parts = cells.groupBy("cell").agg(F.ceil(F.count_if("home") / PART_ROWS).alias("left_parts"),
+                                      F.ceil(F.count("*") / PART_ROWS).alias("right_parts")).where("left_parts > 0")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.select(*(F.col(c).alias(c) for c in rows.columns))  # both sides come from one table
-        return rows.join(parts, "cell").withColumn(own, F.pmod(F.xxhash64("id"), "parts")).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+        return rows.join(parts, "cell").withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s")).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))).drop("left_parts", "right_parts")
 
     def linked(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"a": left.id[:0], "b": left.id[:0]})
-        x, y = np.stack(left.vec), np.stack(right.vec)
         a, b = left.id.to_numpy(), right.id.to_numpy()
-        squares = (x * x).sum(1)[:, None] + (y * y).sum(1)
-        i, j = np.nonzero((squares - 2 * x @ y.T <= radius**2 + 1e-9 * squares) & (a[:, None] < b))
-        near = np.sqrt(((x[i] - y[j]) ** 2).sum(1)) <= radius
-        ids, place = np.unique(np.concatenate([a[i[near]], b[j[near]]]), return_inverse=True)
-        star = _stars(*np.split(place, 2), len(ids))
-        return pd.DataFrame({"a": ids[star], "b": ids}).query("a != b")
+        links = [_connected(a[i], b[j]) for i, j in kernels.pairs_within(np.stack(left.vec), np.stack(right.vec), radius)]
+        return pd.DataFrame(dict(zip("ab", _connected(*np.concatenate([np.empty((2, 0), a.dtype), *links], axis=1)))))
 
     key = ["cell", "left_part", "right_part"]
     homes = dealt(cells.where("home"), "left_part", "right_part").groupBy(*key)

@@ -14,6 +14,8 @@ order and the first minimum wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -327,3 +329,27 @@ def reachable_cells(x: np.ndarray, pivots: np.ndarray, radius: float | np.ndarra
     near = ~(far - far[row, home][:, None] > 2 * np.reshape(radius, (-1, 1)) * apart + slack)
     near[row, home] = True
     return home, near
+
+
+def pairs_within(x: np.ndarray, y: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of the pairs (row of x, row of y) at a distance of at most ``radius``.
+
+    Products in single precision, unless values are too large for it, leave out most others.
+    """
+    largest = max(np.abs(x).max(initial=0.0), np.abs(y).max(initial=0.0))
+    kind, centre = np.float32 if largest < _LARGEST_SINGLE else np.float64, y.mean(0)
+    a, b = (x - centre).astype(kind), (y - centre).astype(kind)
+    part = (x.shape[1] + 8) * 2.0**-21
+    most = (radius**2 * (1 + 1e-6) + 1e-20 * float(centre @ centre) + 1e-30 - (1 - part) * _sq_norms(a)).astype(kind)
+    least = ((1 - part) * _sq_norms(b)).astype(kind)
+    b *= -2
+    block = np.empty(_QUERY_BLOCK * _ITEM_BLOCK, kind)
+    for s in range(0, len(x), _QUERY_BLOCK):
+        for t in range(0, len(y), _ITEM_BLOCK):
+            p, q = a[s : s + _QUERY_BLOCK], b[t : t + _ITEM_BLOCK]
+            low = np.matmul(p, q.T, out=block[: len(p) * len(q)].reshape(len(p), len(q)))
+            low += least[t : t + _ITEM_BLOCK]
+            i, j = np.divmod(np.flatnonzero(low <= most[s : s + _QUERY_BLOCK, None]), len(q))
+            near = np.sqrt(((x[i + s] - y[j + t]) ** 2).sum(1)) <= radius
+            if near.any():
+                yield i[near] + s, j[near] + t
