@@ -12,6 +12,7 @@ from vectag.operators import close
 from vectag.operators.capacity import assign_limited
 from vectag.operators.close import close_groups
 from vectag.operators.model import Centroids
+from vectag.operators.neighbours import neighbour_graph
 from vectag.operators.spread import cluster_neighbours, spread_labels
 from vectag.operators.tree import build_tree
 from vectag.plans import similarity
@@ -249,3 +250,13 @@ def test_a_vector_visits_other_cells_only_within_half_the_radius(spark):
     table = spark.createDataFrame([(1, [3.5]), (2, [4.1]), (3, [5.9])], VECTORS).toArrow()
     found = [(r["id"], r["cell"]) for batch in cells(table.to_batches()) for r in batch.to_pylist()]
     assert sorted(found) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1)]
+
+
+def test_neighbours_of_a_catalog_that_fits_a_cell_are_all_found(spark):
+    x = np.random.default_rng(6).normal(size=(5000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], VECTORS)
+    graph, share = neighbour_graph(table, 3)
+    d = distances(x[:50], x)
+    d[range(50), range(50)] = np.inf
+    got = sorted((r.photo_id, r.rank, r.neighbour_id) for r in graph.where("photo_id < 50").collect())
+    assert share == 1 and got == [(i, k + 1, int(j)) for i in range(50) for k, j in enumerate(d[i].argsort()[:3])]
