@@ -54,6 +54,17 @@ def test_stream_restarts_without_loss_or_duplicates(spark, example, tmp_path):
     shutil.rmtree(src)
 
 
+def test_many_small_files_are_read_together(spark, tmp_path):
+    (tmp_path / "query_photos.parquet").mkdir()
+    for i in range(6):
+        _write(tmp_path / "query_photos.parquet", f"part-{i}.parquet", [(i, [1.0, 2.0])])
+    batches = []
+    stream = serve.table_stream(spark, str(tmp_path), "query_photos").writeStream
+    stream.foreachBatch(lambda rows, _: batches.append(rows.count())).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert batches == [6]
+
+
 @pytest.mark.parametrize("job, table, batch_job", [
     (streams.recommend_tags_stream, "query_photos", recommend_jobs.recommend_tags),
     (streams.assign_clusters_stream, "photo_features", None),

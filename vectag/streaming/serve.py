@@ -28,13 +28,17 @@ from vectag.operators.search import ClusterIndex
 RECOMMENDATION_SCHEMA = "rank int, tag string, freq bigint, batch_id bigint"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+# Most input of one micro-batch. Each costs several jobs, however few rows it has.
+BATCH_BYTES = 512 << 20
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the table stored as ``<folder>/<name>.parquet``: one file, or a folder whose files
-    are read as they appear."""
+    are read as they appear, about ``batch_bytes`` at a time."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # As a pattern, because a stream refuses the plain path of a single file.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{path[:-1]}[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{path[:-1]}[t]")
 
 
 def _batch_writer(sink: str, answer: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]],
