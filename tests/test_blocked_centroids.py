@@ -1,6 +1,7 @@
 """Centroid sets too large to broadcast are scored block by block with the same results."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vectag.operators import model
@@ -61,3 +62,19 @@ def test_blocked_training_equals_broadcast(spark, data, monkeypatch):
 
     whole, blocked = _both(monkeypatch, train)
     assert whole == blocked
+
+
+@pytest.mark.parametrize("measure", ["manhattan"])
+def test_measures_do_not_repeat_vectors(spark, monkeypatch, measure):
+    """A row is repeated for every centroid, its vector is not."""
+    rows = spark.createDataFrame([(1, [0.5] * 64)], "query_id bigint, vec array<double>")
+    runs = []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, run, schema: runs.append(run) or self)
+    centroid_measures(rows, Centroids(np.arange(32), np.ones((32, 64))), measure)
+    monkeypatch.undo()
+    vectors = pa.FixedSizeListArray.from_arrays(np.ones(5000 * 64), 64).cast(pa.list_(pa.float64()))
+    before = pa.total_allocated_bytes()
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), vectors], ["query_id", "vec"])
+    used = [(out.num_rows, pa.total_allocated_bytes() - before) for out in runs[0]([batch])]
+    assert sum(rows for rows, _ in used) == 5000 * 32
+    assert max(size for _, size in used) < 20_000_000

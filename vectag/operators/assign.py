@@ -40,6 +40,7 @@ def _arrow_map(df: DataFrame, vec_col: str, keep: list[str], out_fields: list[T.
     out_schema = T.StructType(kept_fields + out_fields)
     out_names = [f.name for f in out_schema.fields]
     new_names = [f.name for f in out_fields]
+    kept_names = [f.name for f in kept_fields if f.name not in new_names]
 
     def run(batches):
         for batch in batches:
@@ -51,7 +52,8 @@ def _arrow_map(df: DataFrame, vec_col: str, keep: list[str], out_fields: list[T.
             rows = good[take] if len(good) else np.zeros(0, dtype=np.int64)
             bad = np.nonzero(~ok)[0]
             all_rows = np.concatenate([rows, bad]).astype(np.int64)
-            base = batch.take(pa.array(all_rows))
+            # Rows may repeat many times, so columns that end here stay out of it.
+            base = batch.select(kept_names).take(pa.array(all_rows))
             arrays = []
             for name in out_names:
                 if name in new_names:
