@@ -64,7 +64,7 @@ def test_blocked_training_equals_broadcast(spark, data, monkeypatch):
     assert whole == blocked
 
 
-@pytest.mark.parametrize("measure", ["manhattan", "euclidean"])
+@pytest.mark.parametrize("measure", ["manhattan", "cosine", "euclidean"])
 def test_measures_do_not_repeat_vectors(spark, monkeypatch, measure):
     """A row is repeated for every centroid, its vector is not."""
     rows = spark.createDataFrame([(1, [0.5] * 64)], "query_id bigint, vec array<double>")
