@@ -5,6 +5,7 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from vectag.operators import search
@@ -69,7 +70,8 @@ def test_many_equal_vectors_give_n_rows_per_query(spark):
     assert sorted((r.query_id, r.rank, r.id) for r in got) == [(q, k + 1, k) for q in range(50) for k in range(4)]
 
 
-def test_a_cluster_that_fits_a_task_is_searched_in_one(spark, monkeypatch):
+@pytest.mark.parametrize("rows", [5_000, 80_000])
+def test_a_cluster_that_fits_a_task_is_searched_in_one(spark, monkeypatch, rows):
     """Queries and items are sent once each, not again for many small parts of the other side."""
     class Sizes:
         def __init__(self, *_):
@@ -79,7 +81,7 @@ def test_a_cluster_that_fits_a_task_is_searched_in_one(spark, monkeypatch):
             return pd.DataFrame({"query_id": [len(queries)], "id": [len(items)], "distance": 0.0, "tags": [[]], "tag_key": ""})
 
     monkeypatch.setattr(search, "_GroupTopN", Sizes)
-    items = spark.range(5000).selectExpr("id", "array(1.0D * id) AS vec", "array('t') AS tags", "0 AS cluster_id")
+    items = spark.range(rows).selectExpr("id", "array(1.0D * id) AS vec", "array('t') AS tags", "0 AS cluster_id")
     routes = items.selectExpr("id AS query_id", "vec", "cluster_id")
     found = search.top_n_by_group(routes, items, 9, "euclidean", 1).select("query_id", "id").collect()
-    assert [tuple(r) for r in found] == [(5000, 5000)]
+    assert [tuple(r) for r in found] == [(rows, rows)]

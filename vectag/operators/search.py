@@ -34,8 +34,8 @@ from vectag.session import ship_package
 
 # Most items and queries one search task holds. Every bucket is sent again for each bucket on the other side, so
 # they are as large as a task's memory allows.
-ITEM_BUCKET_ROWS = 50_000
-QUERY_BUCKET_ROWS = 50_000
+ITEM_BUCKET_ROWS = 100_000
+QUERY_BUCKET_ROWS = 100_000
 
 
 @dataclass
