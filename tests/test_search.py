@@ -8,6 +8,7 @@ from vectag.operators.model import Centroids
 from vectag.operators.recommend import recommend
 from vectag.operators.search import build_index
 from vectag.operators.training import kmeans
+from vectag.plans import recommend as recommend_jobs
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,20 @@ def test_tag_counts_are_exact(spark):
         "query_id bigint, rank int, tags array<string>")
     freqs = {r["tag"]: r["freq"] for r in aggregates.tag_frequencies(nb).collect()}
     assert freqs == {"Sea": 1, "sea": 2, "#sea": 1, "café": 1, "café": 1}
+
+
+def test_photos_that_query_themselves_are_found_without_a_join(spark, tmp_path, monkeypatch):
+    """Photo 1 has two vectors and photo 2 two tag rows, so neither is a query."""
+    def save(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    photos = [1, 1, 2, 3, 4, 5]
+    save("photo_features", [(p, [float(i)] * 64) for i, p in enumerate(photos)], "photo_id bigint, vec array<double>")
+    save("photo_tags", [(p, [f"t{p}"]) for p in (1, 2, 2, 3, 4)], "photo_id bigint, tags array<string>")
+    save("initial_centroids", [(0, [0.0] * 64)], "cluster_id int, centroid array<double>")
+    routes, usual = [], search.nearest_items
+    monkeypatch.setattr(search, "nearest_items", lambda q, *args, **kw: routes.append(q) or usual(q, *args, **kw))
+    got = recommend_jobs.recommend_tags_exclude_self(spark, str(tmp_path)).collect()
+    assert {r.query_id for r in got} == {3, 4}
+    assert all(r.tag != f"t{r.query_id}" for r in got)
+    assert "Join" not in routes[0]._jdf.queryExecution().optimizedPlan().toString()

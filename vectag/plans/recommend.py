@@ -6,7 +6,7 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectag.functions.vectors import cosine_distance
@@ -14,6 +14,7 @@ from vectag.operators import aggregates, exact, search
 from vectag.operators.recommend import N_NEIGHBOURS, N_PROBES, recommend
 from vectag.plans import catalog
 from vectag.plans.index import standard_index
+from vectag.session import stored
 from vectag.sources.tables import read_table
 
 def _neighbours(spark: SparkSession, folder: str, n_probe: int = 1) -> DataFrame:
@@ -110,10 +111,11 @@ def recommend_tags_exclude_self(spark: SparkSession, folder: str) -> DataFrame:
     Queries are the items whose id occurs in exactly one item; each searches its own
     item's cluster and skips every item carrying its id.
     """
-    idx = standard_index(spark, folder)
-    once = idx.items.groupBy("id").count().where(F.col("count") == 1).select("id")
-    q = idx.items.join(once, "id", "left_semi").select(
-        F.col("id").alias("query_id"), "vec", "cluster_id")
+    # The join that makes the items has brought equal ids together, so they are counted without moving vectors again.
+    once = F.count(F.lit(1)).over(Window.partitionBy("id")) == 1
+    items = stored(catalog.items(spark, folder).withColumn("once", once), "items")
+    idx = standard_index(spark, folder, items)
+    q = idx.items.where("once").select(F.col("id").alias("query_id"), "vec", "cluster_id")
     neighbours = search.nearest_items(q, idx, N_NEIGHBOURS, exclude_col="query_id")
     return aggregates.rank_tags(aggregates.tag_frequencies(neighbours))
 
