@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectag.functions import euclidean_distance
+from vectag.functions.vectors import cosine_distance
 from vectag.operators.assign import assign_clusters, nearest_clusters, silhouette_scores
 from vectag.operators.items import join_items
+from vectag.operators.kernels import MatrixDistance, cosine_distances
 from vectag.operators.model import Centroids
 from vectag.operators.search import build_index, nearest_items, route_queries
 from vectag.operators.training import kmeans
@@ -59,3 +61,15 @@ def test_weighted_metric_search_matches_numpy(spark, setup):
     for qid, qv in [(1, np.array([3.0, 3.0])), (2, np.array([6.0, 6.0]))]:
         want = sorted(pts, key=lambda i: (dist(pts[i], qv), i))[:3]
         assert [r["id"] for r in got if r["query_id"] == qid] == want
+
+
+def test_a_distance_between_matrices_equals_that_of_columns(spark, setup):
+    items, init = setup
+    q = spark.createDataFrame([(1, [3.0, 3.0]), (2, [0.0, 6.0]), (3, [0.0, 0.0])], "query_id bigint, vec array<double>")
+    found = []
+    for metric in (cosine_distance, MatrixDistance(cosine_distances)):
+        res = kmeans(items, init, iterations=2, metric=metric)
+        index = build_index(items, res.centroids, res.sizes, metric=metric)
+        found.append((res.sizes.tolist(), _rows(index.items.select("id", "cluster_id", "distance")),
+                      _rows(nearest_items(route_queries(q, index, 2), index, 3))))
+    assert found[0] == found[1] and len(found[0][2]) == 9
