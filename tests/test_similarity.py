@@ -1,14 +1,17 @@
 """Similarity jobs against NumPy brute force."""
 
 import itertools
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from vectag.functions.hashtags import clean_tag
-from vectag.operators import close
+from vectag.operators import close, compressed
 from vectag.operators.capacity import assign_limited
 from vectag.operators.close import close_groups
 from vectag.operators.model import Centroids
@@ -98,6 +101,24 @@ def test_compressed_search(spark, folder, tmp_path):
     assert share >= 0.9 and spark.read.parquet(str(tmp_path / "r")).first().share >= 0.9
 
 
+def test_scan_of_codes_ranks_only_what_can_be_among_the_best():
+    rng = np.random.default_rng(0)
+    books, codes = rng.normal(size=(8, 256, 2)), rng.integers(0, 256, (6_000, 8)).astype(np.uint8)
+    vectors = rng.normal(size=(4_096, 16)).astype(np.float32)
+    queries = SimpleNamespace(value=(np.arange(len(vectors)), vectors))
+    batches = [pa.RecordBatch.from_arrays([pa.array(part), pa.array([codes[i].tobytes() for i in part], pa.binary())],
+                                          ["item", "code"]) for part in np.split(np.arange(len(codes)), [100, 3_000])]
+    tracemalloc.start()
+    found = next(compressed._scan(iter(batches), books, queries, 5)).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6  # ranking every code of a block takes over 150 MB
+    x = books[np.arange(8), codes].reshape(-1, 16)
+    for query in range(0, len(vectors), 512):
+        nearest = ((x - vectors[query]) ** 2).sum(1).argsort()[:5]
+        assert set(found.item[found.query_id == query]) == set(nearest)
+
+
 def test_size_limited_clusters(spark, folder, tmp_path):
     rows = similarity.size_limited_clusters(spark, folder, str(tmp_path / "r")).collect()
     from vectag.plans import index
