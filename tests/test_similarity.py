@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vectag.functions.hashtags import clean_tag
-from vectag.operators import close, compressed
+from vectag.operators import close, compressed, spread
 from vectag.operators.capacity import assign_limited
 from vectag.operators.close import close_groups
 from vectag.operators.model import Centroids
@@ -19,6 +19,7 @@ from vectag.operators.neighbours import neighbour_graph
 from vectag.operators.spread import cluster_neighbours, spread_labels
 from vectag.operators.tree import build_tree
 from vectag.plans import similarity
+from vectag.session import stored
 
 VECTORS = "id long, vec array<double>"
 
@@ -266,6 +267,21 @@ def test_hashtags_spread_among_many_copies_of_a_photo(spark):
     assert spread_labels(graph, own.limit(0)).count() == spread_labels(graph.limit(0), own).count() == 0
 
 
+def test_hashtags_spread_by_joins_only_in_clusters_too_large_for_a_task(spark, monkeypatch):
+    rng, joined = np.random.default_rng(7), []
+    near = [rng.choice(50, 3, replace=False) + (50 if i >= 50 else 0) for i in range(130)]
+    graph = spark.createDataFrame([(i, [int(j) for j in js], int(i >= 50)) for i, js in enumerate(near)],
+                                  "id long, near array<long>, cluster_id int")
+    own = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(0, 130, 4)], "id long, tag string")
+    monkeypatch.setattr(spread, "stored", lambda df, name: joined.append(name) or stored(df, name))
+    whole = {(r.id, r.tag): r.score for r in spread_labels(graph, own).collect()}
+    assert not joined
+    monkeypatch.setattr(spread, "CLUSTER_ROWS", 60)
+    parted = {(r.id, r.tag): r.score for r in spread_labels(graph, own).collect()}
+    assert "scores" in joined and len(whole) > 20
+    assert all(abs(whole.get(key, 0.1) - parted.get(key, 0.1)) < 2e-3 for key in whole | parted)
+
+
 def test_a_vector_visits_other_cells_only_within_half_the_radius(spark):
     cells = close._Cells(np.array([[0.0], [10.0]]), 2.0)
     table = spark.createDataFrame([(1, [3.5]), (2, [4.1]), (3, [5.9])], VECTORS).toArrow()
