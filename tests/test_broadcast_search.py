@@ -85,3 +85,34 @@ def test_a_cluster_that_fits_a_task_is_searched_in_one(spark, monkeypatch, rows)
     routes = items.selectExpr("id AS query_id", "vec", "cluster_id")
     found = search.top_n_by_group(routes, items, 9, "euclidean", 1).select("query_id", "id").collect()
     assert [tuple(r) for r in found] == [(rows, rows)]
+
+
+def test_a_cluster_of_many_items_is_sent_to_its_queries_once(spark, monkeypatch):
+    class Sizes:
+        def __init__(self, *_):
+            pass
+
+        def __call__(self, queries, items):
+            return pd.DataFrame({"query_id": [len(queries)], "id": [len(items)], "distance": 0.0, "tags": [[]], "tag_key": ""})
+
+    monkeypatch.setattr(search, "_GroupTopN", Sizes)
+    items = spark.range(150_000).selectExpr("id", "array(1.0D * id) AS vec", "array('t') AS tags", "0 AS cluster_id")
+    routes = items.where("id < 50").selectExpr("id AS query_id", "vec", "cluster_id")
+    found = search.top_n_by_group(routes, items, 9, "euclidean", 1).select("query_id", "id").collect()
+    assert [tuple(r) for r in found] == [(50, 150_000)]
+
+
+def test_queries_pass_by_the_items_of_their_part_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 2)
+    seen = []
+
+    def kernel(queries, items):
+        seen.append((queries["id"].to_pylist(), items["id"].to_pylist()))
+        return pa.table({"id": queries["id"]})
+
+    # Part 0 has two items and three queries, part 1 only an item, part 2 only a query, part 3 one of each.
+    table = pa.table({"place": [0, 0, 1, 1, 1, 2, 5, 6, 7], "id": list(range(9))})
+    parts = search._SearchParts(kernel, pa.schema([("id", pa.int64())]))
+    found = [i for batch in parts(table.to_batches(max_chunksize=4)) for i in batch.column("id").to_pylist()]
+    assert found == [2, 3, 4, 8]
+    assert seen == [([2, 3], [0, 1]), ([4], [0, 1]), ([8], [7])]

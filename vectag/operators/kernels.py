@@ -62,7 +62,7 @@ def list_to_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.ndarra
     if ok.all() and arr.null_count == 0:
         flat = arr.flatten()
         if flat.null_count == 0:
-            return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, dim), ok
+            return flat.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(n, dim), ok
     rows = arr.to_pylist()
     mat = np.zeros((int(ok.sum()), dim))
     j = 0
@@ -220,6 +220,14 @@ def _excluded_pairs(q_exclude: np.ndarray, x_ids: np.ndarray) -> tuple[np.ndarra
     return np.repeat(np.arange(len(q_exclude)), many), order[place]
 
 
+def _set_places(flags: np.ndarray, n: int) -> np.ndarray:
+    """Where the first ``n`` flags are set; eight are looked at together, as few are."""
+    flags[n : -(-n // 8) * 8] = False
+    some = np.flatnonzero(flags[: -(-n // 8) * 8].view(np.uint64) != 0)
+    eight, place = np.nonzero(flags.reshape(-1, 8)[some])
+    return some[eight] * 8 + place
+
+
 def _search(q: np.ndarray, x: np.ndarray, n: int, q_exclude: np.ndarray | None, x_ids: np.ndarray | None):
     """:func:`top_n_pairs` for Euclidean distances.
 
@@ -232,8 +240,9 @@ def _search(q: np.ndarray, x: np.ndarray, n: int, q_exclude: np.ndarray | None,
     part = np.float32((q.shape[1] + 8) * 2.0**-21)
     a_error = part * an + np.float32(1e-20 * float(centre @ centre) + 1e-30)
     b_error = part * bn
-    b *= -2
-    least = bn - b_error
+    # One product gives the whole bound: the last column adds an item's own share.
+    a = np.column_stack([a, np.ones(len(a), np.float32)])
+    b = np.column_stack([-2 * b, bn - b_error])
     found = []
     # All blocks use the same memory, as getting new takes longer than the product.
     block, within = np.empty(_QUERY_BLOCK * _ITEM_BLOCK, np.float32), np.empty(_QUERY_BLOCK * _ITEM_BLOCK, bool)
@@ -245,7 +254,6 @@ def _search(q: np.ndarray, x: np.ndarray, n: int, q_exclude: np.ndarray | None,
         for t in range(0, len(x), _ITEM_BLOCK):
             u = min(len(x), t + _ITEM_BLOCK)
             low = np.matmul(a[s:e], b[t:u].T, out=block[: (e - s) * (u - t)].reshape(e - s, u - t))
-            low += least[t:u]
             if q_exclude is not None:
                 here = (out_col >= t) & (out_col < u)
                 low[out_row[here], out_col[here] - t] = np.inf
@@ -253,8 +261,8 @@ def _search(q: np.ndarray, x: np.ndarray, n: int, q_exclude: np.ndarray | None,
             if n < u - t and np.isinf(cut).any():
                 nth = np.partition(low + 2 * b_error[t:u], n - 1, axis=1)[:, n - 1]
                 limit = np.minimum(limit, nth + 2 * a_error[s:e])
-            near = np.less_equal(low, limit[:, None], out=within[: low.size].reshape(low.shape))
-            near = np.flatnonzero(near)
+            np.less_equal(low, limit[:, None], out=within[: low.size].reshape(low.shape))
+            near = _set_places(within, low.size)
             r, c = np.divmod(near[np.isfinite(low.ravel()[near])], u - t)
             if not len(r):
                 continue

@@ -5,23 +5,25 @@ nearest final centroid and the distance to it. Searching routes each query to it
 nearest non-empty cluster(s) and ranks that cluster's members by distance to the query.
 
 Queries that fit a checked size are broadcast, and every task ranks its own items for them.
-Beyond that, the search is a co-grouped job keyed by ``(cluster_id, item_bucket, query_bucket)``. A
+Beyond that, queries and items meet in parts, one for each ``(cluster_id, item_bucket, query_bucket)``. A
 cluster with many items is split into item buckets, one with many queries into query
 buckets; each query is sent to every item bucket of its cluster and each item to every
-query bucket. A task therefore sees at most about ``item_bucket_rows`` items and
-``query_bucket_rows`` queries, however skewed the clusters are. Inside the task the
-distances are computed by blocks in NumPy and only each query's best ``n`` items are
-emitted; a final ranking per query merges the tasks.
+query bucket. A part therefore has at most about ``item_bucket_rows`` items and
+``query_bucket_rows`` queries, however skewed the clusters are. A task reads a part's items first and
+holds them while the queries pass. The distances are computed by blocks in NumPy and only each query's
+best ``n`` items are emitted; a final ranking per query merges the tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +34,12 @@ from vectag.operators.assign import assign_clusters, metric_expression, nearest_
 from vectag.operators.model import Centroids
 from vectag.session import ship_package
 
-# Most items and queries one search task holds. Every bucket is sent again for each bucket on the other side, so
-# they are as large as a task's memory allows.
-ITEM_BUCKET_ROWS = 100_000
-QUERY_BUCKET_ROWS = 100_000
+# Most items and queries that one part of a search compares. Every bucket is sent again for each bucket on the other
+# side, so they are as large as a task's memory (items) and time (queries) allow.
+ITEM_BUCKET_ROWS = 200_000
+QUERY_BUCKET_ROWS = 250_000
+# Queries that a task holds at once, and rows that it hands on together.
+QUERIES_AT_ONCE, _ROWS_PER_BATCH = 100_000, 10_000
 
 
 @dataclass
@@ -115,38 +119,70 @@ _CAND_FIELDS = [
 ]
 
 
+def _candidate_schema(qid_type: T.DataType) -> pa.Schema:
+    qid = pa.int64() if isinstance(qid_type, T.LongType) else (
+        pa.int32() if isinstance(qid_type, T.IntegerType) else pa.string())
+    return pa.schema([("query_id", qid), ("id", pa.int64()), ("distance", pa.float64()),
+                      ("tags", pa.list_(pa.string())), ("tag_key", pa.string())])
+
+
 class _GroupTopN:
-    """Per (cluster, item bucket, query bucket) group: each query's best n items."""
+    """Each query's best n items, of the queries and items of one part of the search."""
 
     def __init__(self, n: int, metric: str, dim: int, has_exclude: bool):
         self.n, self.metric, self.dim, self.has_exclude = n, metric, dim, has_exclude
 
-    def __call__(self, qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["query_id", "id", "distance", "tags", "tag_key"]
-        if len(qdf) == 0 or len(idf) == 0:
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
-        idf = idf.sort_values(["id", "tag_key"], kind="stable")  # the order among equally distant items
-        q = np.stack(qdf["qvec"].to_numpy()).astype(np.float64).reshape(len(qdf), self.dim)
-        x = np.stack(idf["vec"].to_numpy()).astype(np.float64).reshape(len(idf), self.dim)
-        first = kernels.first_copies(x, idf["id"].to_numpy(), self.n)
-        idf, x = idf.iloc[first], x[first]
-        excl = qdf["exclude_id"].to_numpy() if self.has_exclude else None
-        qi, xi, dist = kernels.top_n_pairs(q, x, self.n, self.metric, excl,
-                                           idf["id"].to_numpy() if self.has_exclude else None)
-        cand = pd.DataFrame({"query_id": qdf["query_id"].to_numpy()[qi], "distance": dist, "item": xi})
-        cand = cand.sort_values(["query_id", "distance", "item"], kind="stable")
-        cand = cand.groupby("query_id", sort=False).head(self.n)
-        found = idf.iloc[cand["item"].to_numpy()][["id", "tags", "tag_key"]].reset_index(drop=True)
-        return pd.concat([cand[["query_id", "distance"]].reset_index(drop=True), found], axis=1)[cols]
-
+    def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        q, x = (kernels.list_to_matrix(side.column("vec"), self.dim)[0] for side in (queries, items))
+        ids = items.column("id").to_numpy()
+        # The order among equally distant items.
+        order = pc.sort_indices(items, sort_keys=[("id", "ascending"), ("tag_key", "ascending")]).to_numpy()
+        order = order[kernels.first_copies(x[order], ids[order], self.n)]
+        x = x[order]
+        excluded = (queries.column("id").to_numpy(), ids[order]) if self.has_exclude else ()
+        row, item, distance = kernels.top_n_pairs(q, x, self.n, self.metric, *excluded)
+        best = np.lexsort((item, distance, row))
+        row = row[best]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < self.n
+        row, best = row[first], best[first]
+        found = items.select(["id", "tags", "tag_key"]).take(order[item[best]])
+        return found.append_column("query_id", queries.column("query_id").take(row)).append_column(
+            "distance", pa.array(distance[best]))
+
+
+class _SearchParts:
+    """Search rows that are sorted by ``place``: each part's items (even), then its queries (odd).
+
+    A part's items are held together, but its queries only ``QUERIES_AT_ONCE`` at a time.
+    """
 
-def _as_function(kernel):
-    """A plain two-argument function, so the co-grouped call passes no grouping key."""
+    def __init__(self, kernel, schema: pa.Schema):
+        self.kernel, self.schema = kernel, schema
 
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return kernel(left, right)
+    def _found(self, queries: list[pa.RecordBatch], items: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if queries and items:
+            found = self.kernel(pa.Table.from_batches(queries), pa.Table.from_batches(items))
+            table = pa.table({name: found[name] for name in self.schema.names}, self.schema)
+            yield from table.to_batches(max_chunksize=_ROWS_PER_BATCH)
 
-    return run
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, items, queries, waiting = None, [], [], 0
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                here, asks = divmod(int(place[start]), 2)
+                if here != part:
+                    yield from self._found(queries, items)
+                    part, items, queries, waiting = here, [], [], 0
+                (queries if asks else items).append(batch.slice(start, end - start))
+                waiting += asks * (end - start)
+                if waiting >= QUERIES_AT_ONCE:
+                    yield from self._found(queries, items)
+                    queries, waiting = [], 0
+        yield from self._found(queries, items)
 
 
 def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
@@ -165,7 +201,7 @@ def nearest_items(routes: DataFrame, index: ClusterIndex, n: int = 4,
     searched where they lie, without a shuffle, when the rows this emits stay few: each
     item task emits n items at most per query of the clusters it holds
     (``MAX_BROADCAST_CANDIDATES`` bounds them all). Otherwise queries and items meet in
-    the bucketed co-grouped search.
+    the bucketed search.
     """
     return search_groups(routes, index.items, n, index.metric, index.centroids.dim,
                          index.size_of(), index.clustered, query_id, exclude_col,
@@ -178,7 +214,7 @@ def search_groups(routes: DataFrame, items: DataFrame, n: int, metric, dim: int,
                   item_bucket_rows: int = ITEM_BUCKET_ROWS,
                   query_bucket_rows: int = QUERY_BUCKET_ROWS) -> DataFrame:
     """Exact top-n of queries against the items sharing their ``cluster_id``, choosing the
-    in-place broadcast search when its output is bounded, else the co-grouped grid."""
+    in-place broadcast search when its output is bounded, else the bucketed one."""
     if not callable(metric):
         if item_counts is None:
             item_counts = _rows_per_cluster(items)
@@ -232,42 +268,43 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     if item_counts is None:
         item_counts = _rows_per_cluster(items)
     query_counts = _rows_per_cluster(routes)
-    # Only clusters that some query probes are searched.
-    plan_rows = []
+    # Only clusters that some query probes are searched. Their parts are numbered through.
+    plan_rows, parts = [], 0
     for cid, nq in query_counts.items():
         ni = int(item_counts.get(cid, 0))
         if ni == 0:
             continue
-        plan_rows.append((int(cid), math.ceil(ni / item_bucket_rows), math.ceil(nq / query_bucket_rows)))
+        item_buckets, query_buckets = math.ceil(ni / item_bucket_rows), math.ceil(nq / query_bucket_rows)
+        plan_rows.append((int(cid), item_buckets, query_buckets, parts))
+        parts += item_buckets * query_buckets
     plan_df = F.broadcast(spark.createDataFrame(
-        plan_rows, "cluster_id int, item_buckets int, query_buckets int"))
+        plan_rows, "cluster_id int, item_buckets int, query_buckets int, first_part long"))
+    part = F.col("first_part") + F.col("ib") * F.col("query_buckets") + F.col("qb")
 
     # Fresh column identities: both sides may derive from the same items table.
-    q_cols = [F.col(query_id).alias("query_id"), F.col("vec").alias("qvec"),
-              F.col("cluster_id").cast("int").alias("cluster_id")]
-    if exclude_col:
-        q_cols.append(F.col(exclude_col).cast("long").alias("exclude_id"))
     q = (
-        routes.select(*q_cols).join(plan_df, "cluster_id")
-        .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("query_buckets")).cast("int"))
+        routes.select(F.col(query_id).alias("query_id"), F.col("vec").alias("vec"),
+                      (F.col(exclude_col) if exclude_col else F.lit(None)).cast("long").alias("id"),
+                      F.col("cluster_id").cast("int").alias("cluster_id"))
+        .join(plan_df, "cluster_id")
+        .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("query_buckets")))
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.col("item_buckets") - 1)))
-        .drop("item_buckets", "query_buckets")
+        .select((2 * part + 1).alias("place"), "query_id", "id", "vec",
+                F.lit(None).cast("array<string>").alias("tags"), F.lit(None).cast("string").alias("tag_key"))
     )
     it = (
         items.select(F.col("id").alias("id"), F.col("vec").alias("vec"), F.col("tags").alias("tags"),
                      F.col("cluster_id").cast("int").alias("cluster_id"), tag_key("tags").alias("tag_key"))
         .join(plan_df, "cluster_id")
         # Made from content alone, so that a recomputed row goes where the lost one went.
-        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", "vec"), F.col("item_buckets")).cast("int"))
+        .withColumn("ib", F.pmod(F.xxhash64("id", "tag_key", "vec"), F.col("item_buckets")))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("query_buckets") - 1)))
-        .drop("item_buckets", "query_buckets")
+        .select((2 * part).alias("place"), F.lit(None).cast(qid_type).alias("query_id"), "id", "vec", "tags", "tag_key")
     )
-    out_schema = T.StructType([T.StructField("query_id", qid_type)] + _CAND_FIELDS)
+    search = _SearchParts(_GroupTopN(n, metric, dim, bool(exclude_col)), _candidate_schema(qid_type))
     cands = (
-        q.groupBy("cluster_id", "ib", "qb")
-        .cogroup(it.groupBy("cluster_id", "ib", "qb"))
-        .applyInPandas(_as_function(_GroupTopN(n, metric, dim, bool(exclude_col))),
-                       out_schema)
+        it.unionByName(q).repartition(F.shiftright("place", 1)).sortWithinPartitions("place")
+        .mapInArrow(search, T.StructType([T.StructField("query_id", qid_type)] + _CAND_FIELDS))
     )
     w = Window.partitionBy("query_id").orderBy("distance", "id", "tag_key")
     return (
