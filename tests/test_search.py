@@ -114,3 +114,11 @@ def test_photos_that_query_themselves_are_found_without_a_join(spark, tmp_path,
     assert {r.query_id for r in got} == {3, 4}
     assert all(r.tag != f"t{r.query_id}" for r in got)
     assert "Join" not in routes[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_search_answers_for_one_probe_and_for_three(spark, data_dir, monkeypatch):
+    calls, usual = [], search.nearest_items
+    monkeypatch.setattr(search, "nearest_items", lambda *args, **kw: calls.append(1) or usual(*args, **kw))
+    row = recommend_jobs.search_recall(spark, data_dir).first()
+    assert row.queries > 0 and 0 < row.recall_one_probe <= row.recall_three_probes <= 1
+    assert len(calls) == 1

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vectag.functions import tag_key
 from vectag.operators import aggregates, exact, search
 from vectag.operators.kernels import MatrixDistance, cosine_distances
 from vectag.operators.recommend import N_NEIGHBOURS, N_PROBES, recommend
@@ -143,16 +144,19 @@ def search_recall(spark: SparkSession, folder: str) -> DataFrame:
     idx = standard_index(spark, folder, items)
     queries = catalog.queries(spark, folder)
     truth = exact_neighbours(queries, items, catalog.DIM).select("query_id", "id").distinct()
-    found = []
-    for probes in (1, N_PROBES):
-        nb = search.nearest_items(search.route_queries(queries, idx, probes), idx, N_NEIGHBOURS)
-        found.append(nb.select("query_id", "id").distinct().withColumn(f"hit{probes}", F.lit(1)))
-    per_query = (
-        truth.join(found[0], ["query_id", "id"], "left").join(found[1], ["query_id", "id"], "left")
-        .groupBy("query_id").agg(
-            (F.count("hit1") / F.count(F.lit(1))).alias("r1"),
-            (F.count(f"hit{N_PROBES}") / F.count(F.lit(1))).alias("r3"))
+    # Each probe asks for itself, so that one search answers for one probe as well as for three.
+    asked = search.route_queries(queries, idx, N_PROBES).withColumn("asked", F.concat_ws(" ", "probe", "query_id"))
+    probe, query = (F.split("asked", " ")[i] for i in (0, 1))
+    closest = Window.partitionBy("query_id").orderBy("distance", "id", tag_key("tags"))
+    found = (
+        search.nearest_items(asked, idx, N_NEIGHBOURS, "asked")
+        .withColumn("query_id", query.cast(queries.schema["query_id"].dataType))
+        .withColumn("of_all", F.row_number().over(closest))
+        .groupBy("query_id", "id").agg(F.max(F.when(probe == "1", 1)).alias("hit1"),
+                                       F.max(F.when(F.col("of_all") <= N_NEIGHBOURS, 1)).alias("hit3"))
     )
+    per_query = truth.join(found, ["query_id", "id"], "left").groupBy("query_id").agg(
+        (F.count("hit1") / F.count(F.lit(1))).alias("r1"), (F.count("hit3") / F.count(F.lit(1))).alias("r3"))
     return per_query.agg(
         F.count(F.lit(1)).alias("queries"),
         F.avg("r1").alias("recall_one_probe"),
