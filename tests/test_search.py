@@ -122,3 +122,14 @@ def test_one_search_answers_for_one_probe_and_for_three(spark, data_dir, monkeyp
     row = recommend_jobs.search_recall(spark, data_dir).first()
     assert row.queries > 0 and 0 < row.recall_one_probe <= row.recall_three_probes <= 1
     assert len(calls) == 1
+
+
+def test_coverage_uses_the_recommendations_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "sea"), (1, "sun"), (2, "sea"), (3, "sea")], "photo_id bigint, crawl_tag string").write.parquet(
+        f"{tmp_path}/photo_features.parquet")
+    recs = spark.createDataFrame([(1, 1, "sea", 2), (1, 2, "sky", 1), (2, 1, "sun", 1)],
+                                 "query_id bigint, rank int, tag string, freq bigint")
+    monkeypatch.setattr(recommend_jobs, "recommend_tags_exclude_self", lambda *_: recs)
+    got = recommend_jobs.tag_coverage(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [("sea", 2, 1, 0.5), ("sun", 1, 0, 0.0)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
