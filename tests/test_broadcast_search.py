@@ -116,3 +116,19 @@ def test_queries_pass_by_the_items_of_their_part_a_few_at_a_time(monkeypatch):
     found = [i for batch in parts(table.to_batches(max_chunksize=4)) for i in batch.column("id").to_pylist()]
     assert found == [2, 3, 4, 8]
     assert seen == [([2, 3], [0, 1]), ([4], [0, 1]), ([8], [7])]
+
+
+def test_a_cluster_with_most_of_the_work_is_shared_among_tasks(spark, monkeypatch):
+    class Sizes:
+        def __init__(self, *_):
+            pass
+
+        def __call__(self, queries, items):
+            return pd.DataFrame({"query_id": [len(queries)], "id": [len(items)], "distance": 0.0, "tags": [[]], "tag_key": ""})
+
+    monkeypatch.setattr(search, "_GroupTopN", Sizes)
+    monkeypatch.setattr(search, "LEAST_PAIRS", 1_000)
+    items = spark.range(1_000).selectExpr("id", "array(1.0D * id) AS vec", "array('t') AS tags", "0 AS cluster_id")
+    found = search.top_n_by_group(items.selectExpr("id AS query_id", "vec", "cluster_id"), items, 99, "euclidean", 1).collect()
+    assert len(found) == 2 * spark.sparkContext.defaultParallelism
+    assert sum(r.query_id for r in found) == 1_000 and {r.id for r in found} == {1_000}

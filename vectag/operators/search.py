@@ -40,6 +40,8 @@ ITEM_BUCKET_ROWS = 200_000
 QUERY_BUCKET_ROWS = 250_000
 # Queries that a task holds at once, and rows that it hands on together.
 QUERIES_AT_ONCE, _ROWS_PER_BATCH = 100_000, 10_000
+# Pairs that one part may always compare. Larger parts are split if they would keep others waiting.
+LEAST_PAIRS = 10_000_000_000
 
 
 @dataclass
@@ -270,11 +272,14 @@ def top_n_by_group(routes: DataFrame, items: DataFrame, n: int, metric: str, dim
     query_counts = _rows_per_cluster(routes)
     # Only clusters that some query probes are searched. Their parts are numbered through.
     plan_rows, parts = [], 0
+    pairs = sum(nq * int(item_counts.get(cid, 0)) for cid, nq in query_counts.items())
+    fair = max(LEAST_PAIRS, pairs // (2 * spark.sparkContext.defaultParallelism))
     for cid, nq in query_counts.items():
         ni = int(item_counts.get(cid, 0))
         if ni == 0:
             continue
-        item_buckets, query_buckets = math.ceil(ni / item_bucket_rows), math.ceil(nq / query_bucket_rows)
+        item_buckets = math.ceil(ni / item_bucket_rows)
+        query_buckets = math.ceil(max(nq / query_bucket_rows, nq * ni / item_buckets / fair))
         plan_rows.append((int(cid), item_buckets, query_buckets, parts))
         parts += item_buckets * query_buckets
     plan_df = F.broadcast(spark.createDataFrame(
